@@ -99,7 +99,22 @@ def filter_all(df: DataFrame, predicates: Iterable[Column | str]) -> DataFrame:
     return df.filter(F.coalesce(cond, F.lit(False)))
 
 
+#: One CSV field followed by its comma: a double-quoted field (quotes doubled inside) or plain text.
+#: Possessive quantifiers keep the Java matcher from recursing once per character on long fields.
+CSV_FIELD_PATTERN = r'("(?:[^"]++|"")*+"|[^,]*+),'
+
+
+def split_fields(value="value") -> Column:
+    """All CSV fields of a line as an array of raw text (quoted fields unquoted, ``""`` -> ``"``).
+
+    Unlike :func:`parse_fields` this keeps every field, so extra fields can be counted or kept.
+    """
+    raw = F.regexp_extract_all(F.concat(_c(value), F.lit(",")), F.lit(CSV_FIELD_PATTERN), 1)
+    return F.transform(raw, lambda x: F.when(
+        x.startswith('"') & x.endswith('"') & (F.length(x) >= 2),
+        F.replace(F.substring(x, 2, 1 << 30).substr(F.lit(1), F.length(x) - 2), F.lit('""'), F.lit('"'))).otherwise(x))
+
+
 def field_count(value="value") -> Column:
     """Number of CSV fields in a line: commas inside double-quoted fields do not split."""
-    unquoted = F.regexp_replace(_c(value), r'"(?:[^"]|"")*"', "")
-    return F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1
+    return F.size(F.regexp_extract_all(F.concat(_c(value), F.lit(",")), F.lit(CSV_FIELD_PATTERN), 1))
