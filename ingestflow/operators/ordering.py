@@ -18,11 +18,11 @@ def top_k(df: DataFrame, order_by: Sequence[Column], k: int = 1) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order_by)))
 
 
-def ranked_desc(df: DataFrame, order_by: Sequence[Column]) -> DataFrame:
-    """Every row with a dense 1-based position under ``order_by`` (ties take consecutive ranks).
+def global_rank(df: DataFrame, order_by: Sequence[Column]) -> DataFrame:
+    """Every row with its 1-based position under ``order_by`` (ties take consecutive ranks).
 
-    Uses ``zipWithIndex``-free global ordering: a range-partitioned sort and per-partition counts,
-    so no single task holds the whole table.
+    A range-partitioned sort, per-partition row numbers and a broadcast of per-partition offsets
+    (one small row per partition), so no single task holds the whole table.
     """
     ordered = df.orderBy(*order_by)
     with_pid = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(

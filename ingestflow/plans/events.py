@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestflow.functions.json import json_members, json_valid
-from ingestflow.operators.ordering import ranked_desc
+from ingestflow.operators.ordering import global_rank
 from ingestflow.storage import read_table
 
 FLOW_PROGRESS = "flow_progress"
@@ -49,7 +49,7 @@ def recent_run_events(spark: SparkSession, root: str) -> DataFrame:
     """All events newest first (ties by id, descending) with a global rank and the kind of their details."""
     ev = read_table(spark, root, "event_log")
     kind = F.get(F.transform(F.coalesce(json_members("details"), F.array()), lambda m: m["key"]), 0)
-    ranked = ranked_desc(ev.withColumn("detail_kind", kind),
+    ranked = global_rank(ev.withColumn("detail_kind", kind),
                          [F.col("timestamp").desc_nulls_last(), F.col("id").desc_nulls_last()])
     return ranked.select("rank", "id", "timestamp", "event_type", "level", "flow_name", "detail_kind")
 
