@@ -156,10 +156,14 @@ def expectation_entries(row, rules: Sequence[Rule]) -> list[dict]:
              "failed_records": row[f"{r.name}_failed"]} for r in rules]
 
 
-def flow_progress_details(row, rules: Sequence[Rule], status: str = "COMPLETED") -> str:
+def flow_progress_details(row, rules: Sequence[Rule], status: str = "COMPLETED", source_files=None) -> str:
     """The ``details`` JSON of a flow_progress event for one batch's metrics row."""
-    return json.dumps({"flow_progress": {
+    body = {
         "status": status,
-        "metrics": {"num_output_records": row["output_records"]},
-        "data_quality": {"dropped_records": row["dropped_records"], "expectations": expectation_entries(row, rules)},
-    }}, separators=(",", ":"))
+        "metrics": {"num_output_records": row["output_records"], "num_input_records": row["input_records"]},
+        "data_quality": {"dropped_records": row["dropped_records"], "warned_records": row["warned_records"],
+                         "expectations": expectation_entries(row, rules)},
+    }
+    if source_files is not None:
+        body["source_files"] = list(source_files)
+    return json.dumps({"flow_progress": body}, separators=(",", ":"))

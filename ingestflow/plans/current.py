@@ -142,6 +142,37 @@ def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def encounters_batch_history(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the encounter upsert batch by batch (one batch per ingest time, in order).
+
+    After each batch: its rows, keys newly inserted, keys whose kept row changed, and silver size.
+    Computed without materialising each state: per key and batch the best version is reduced with
+    a partial aggregate, a running maximum over the key's batches gives its state after each batch,
+    and a change is a difference from the state after the key's previous batch.
+    """
+    from pyspark.sql import Window
+
+    from ingestflow.operators.quality import any_failed
+
+    spec = bundled_spec("encounters")
+    staged = read_table(spark, root, "encounters")
+    batches = staged.groupBy(F.col("ingest_time").alias("batch_time")).agg(F.count(F.lit(1)).alias("batch_rows"))
+    valid = staged.filter(~any_failed(spec.rules_for("drop")))
+    version = F.struct(F.col("file_metadata.file_modification_time").alias("t"), F.col("file_metadata.file_path").alias("f"),
+                       F.col("ingest_time").alias("i"), F.struct(*spec.column_names).alias("row"))
+    per_batch = valid.groupBy("encounter_id", F.col("ingest_time").alias("batch_time")).agg(F.max(version).alias("best"))
+    by_key = Window.partitionBy("encounter_id").orderBy("batch_time")
+    state = per_batch.withColumn("state", F.max("best").over(by_key.rowsBetween(Window.unboundedPreceding, 0)))
+    state = state.withColumn("prev", F.lag("state").over(by_key))
+    changes = state.groupBy("batch_time").agg(
+        F.count_if(F.col("prev").isNull()).alias("inserted_keys"),
+        F.count_if(F.col("prev").isNotNull() & ~F.col("prev.row").eqNullSafe(F.col("state.row"))).alias("updated_keys"))
+    out = batches.join(changes, "batch_time", "left").na.fill(0, ["inserted_keys", "updated_keys"])
+    running = Window.orderBy("batch_time").rowsBetween(Window.unboundedPreceding, 0)
+    return out.select("batch_time", "batch_rows", "inserted_keys", "updated_keys",
+                      F.sum("inserted_keys").over(running).cast("bigint").alias("silver_rows"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating the same results, used by the tests.
 # ---------------------------------------------------------------------------------------------
@@ -212,3 +243,28 @@ def _dup_sql(e: str) -> str:
 
 DUPLICATE_KEY_REPORT_SQL = " UNION ALL ".join(_dup_sql(e) for e in
                                               ("patients", "encounters", "conditions", "medications", "claims_transactions"))
+
+
+def _batch_history_sql() -> str:
+    cols = bundled_spec("encounters").column_names
+    order = ", ".join(["file_metadata.file_modification_time DESC NULLS LAST", "file_metadata.file_path DESC NULLS LAST",
+                       "ingest_time DESC NULLS LAST"] + [f'v."{c}" DESC NULLS LAST' for c in cols])
+    differs = " OR ".join(f'c."{c}" IS DISTINCT FROM p."{c}"' for c in cols)
+    return f"""
+WITH b AS (SELECT DISTINCT ingest_time AS bt FROM encounters),
+     v AS (SELECT * FROM encounters WHERE patient_id IS NOT NULL AND encounter_id IS NOT NULL),
+     s AS (SELECT b.bt, v.*, row_number() OVER (PARTITION BY b.bt, v.encounter_id ORDER BY {order}) AS rn
+           FROM b JOIN v ON v.ingest_time <= b.bt),
+     cur AS (SELECT * FROM s WHERE rn = 1),
+     bo AS (SELECT bt, lag(bt) OVER (ORDER BY bt) AS pbt FROM b)
+SELECT bo.bt AS batch_time,
+       (SELECT count(*) FROM encounters e WHERE e.ingest_time = bo.bt) AS batch_rows,
+       (SELECT count(*) FROM cur c WHERE c.bt = bo.bt AND NOT EXISTS
+            (SELECT 1 FROM cur p WHERE p.bt = bo.pbt AND p.encounter_id = c.encounter_id)) AS inserted_keys,
+       (SELECT count(*) FROM cur c JOIN cur p ON p.bt = bo.pbt AND p.encounter_id = c.encounter_id
+         WHERE c.bt = bo.bt AND ({differs})) AS updated_keys,
+       (SELECT count(*) FROM cur c WHERE c.bt = bo.bt) AS silver_rows
+FROM bo"""
+
+
+ENCOUNTERS_BATCH_HISTORY_SQL = _batch_history_sql()

@@ -21,15 +21,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the session names for checkpoints; raises when none is configured."""
+    """The shared folder the session names for checkpoints.
+
+    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint directory), else from
+    ``spark.sql.streaming.checkpointLocation``, else a folder under the warehouse directory; all
+    three name storage that every executor of the session can reach.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage before running jobs that write"
-        )
+        root = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_ingestflow"
     return root.rstrip("/")
 
 

@@ -12,6 +12,7 @@ CASES = [
     (current.encounters_change_feed, current.ENCOUNTERS_CHANGE_FEED_SQL),
     (current.late_file_report, current.LATE_FILE_REPORT_SQL),
     (current.duplicate_key_report, current.DUPLICATE_KEY_REPORT_SQL),
+    (current.encounters_batch_history, current.ENCOUNTERS_BATCH_HISTORY_SQL),
 ]
 
 
