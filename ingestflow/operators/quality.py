@@ -74,7 +74,8 @@ def quarantine_split(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, D
             flagged.filter(F.col("_dropped")).drop("_dropped"))
 
 
-def rule_metrics(df: DataFrame, rules: Sequence[Rule], group_by: Sequence[Column | str] = ()) -> DataFrame:
+def rule_metrics(df: DataFrame, rules: Sequence[Rule], group_by: Sequence[Column | str] = (),
+                 extra: Sequence[Column] = ()) -> DataFrame:
     """One aggregate: input, per-rule failures, dropped, warned and output counts.
 
     Columns: ``input_records``, ``<rule>_failed`` per rule, ``warned_records`` (failing some warn
@@ -86,7 +87,7 @@ def rule_metrics(df: DataFrame, rules: Sequence[Rule], group_by: Sequence[Column
     aggs = [F.count(F.lit(1)).alias("input_records")]
     aggs += [F.count_if(failed(r)).alias(f"{r.name}_failed") for r in rules]
     aggs += [F.count_if(any_failed(warns)).alias("warned_records"),
-             F.count_if(any_failed(drops)).alias("dropped_records")]
+             F.count_if(any_failed(drops)).alias("dropped_records"), *extra]
     grouped = df.groupBy(*group_by) if group_by else df.groupBy()
     return grouped.agg(*aggs).withColumn("output_records", F.col("input_records") - F.col("dropped_records"))
 

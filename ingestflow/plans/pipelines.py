@@ -187,8 +187,8 @@ def land_lines(spark: SparkSession, root: str, path: str, entities=None) -> list
     return sorted({g[0] for g in groups})
 
 
-def _line_streams(spark: SparkSession, landed: str, names) -> dict[str, DataFrame]:
-    return {n: stream_arrivals(spark, f"{landed}/_entity={n}", RAW_LINES).drop("_arrival") for n in names}
+def _line_streams(spark: SparkSession, landed: str, names, files_per_batch: int | None = None) -> dict[str, DataFrame]:
+    return {n: stream_arrivals(spark, f"{landed}/_entity={n}", RAW_LINES, files_per_batch).drop("_arrival") for n in names}
 
 
 def _bronze_rows(spark: SparkSession, bronze: str, names) -> DataFrame:

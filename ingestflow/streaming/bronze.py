@@ -47,13 +47,19 @@ def refresh_entity(stream: DataFrame, table_path: str, checkpoint: str, max_batc
 
 
 def ingest_resources(spark: SparkSession, sources: dict[str, DataFrame], names: str | Iterable[str], bronze_root: str,
-                     max_batches: int | None = None) -> list[str]:
-    """Refresh one bronze table per name in ``names`` (a comma-separated list) from its stream."""
-    done = []
-    for name in resource_list(names):
-        refresh_entity(sources[name], f"{bronze_root}/{name}", f"{bronze_root}/_checkpoints/{name}", max_batches)
-        done.append(name)
-    return done
+                     prefixes: Sequence[str] = DEFAULT_HEADER_PREFIXES) -> list[str]:
+    """Refresh one bronze table per name in ``names`` (a comma-separated list) from its stream.
+
+    The entities' streams run concurrently (one query and checkpoint each) and the call returns
+    when every one of them has taken all unseen files.
+    """
+    todo = resource_list(names)
+    queries = [(sources[n].writeStream.foreachBatch(bronze_batch_writer(f"{bronze_root}/{n}", prefixes))
+                          .option("checkpointLocation", f"{bronze_root}/_checkpoints/{n}")
+                          .queryName(f"bronze_{n}").trigger(availableNow=True).start()) for n in todo]
+    for q in queries:
+        q.awaitTermination()
+    return todo
 
 
 def read_bronze(spark: SparkSession, bronze_root: str, name: str) -> DataFrame:

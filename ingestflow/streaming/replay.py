@@ -56,13 +56,16 @@ def _stamp(spark: SparkSession, path: str, folders) -> None:
                 return
 
 
-def stream_arrivals(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A file stream over arrival folders, ``files_per_batch`` arrival files per micro-batch."""
+def stream_arrivals(spark: SparkSession, path: str, schema, files_per_batch: int | None = 1) -> DataFrame:
+    """A file stream over arrival folders, ``files_per_batch`` arrival files per micro-batch
+    (``None``: everything unseen in one batch)."""
     from pyspark.sql import types as T
 
     full = T.StructType(list(schema.fields) + [T.StructField(ARRIVAL, T.StringType())])
-    return (spark.readStream.schema(full).option("maxFilesPerTrigger", files_per_batch)
-                 .option("maxFileAge", "3650d").parquet(path))
+    reader = spark.readStream.schema(full).option("maxFileAge", "3650d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def utc_now_run_id() -> str:
