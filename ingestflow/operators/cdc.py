@@ -35,13 +35,16 @@ def version_order(entity_columns: Sequence[str]) -> list[Column]:
     return [F.col(f"`{c}`").desc_nulls_last() for c in cols]
 
 
-def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                  partition_by: Sequence[str] = ()) -> DataFrame:
     """Keep the first row per key under ``order`` (the newest version wins whole, NULLs included).
 
     ``row_number() == 1`` lets Spark insert a partial ``WindowGroupLimit`` before the shuffle, so
     each task forwards at most one row per key it holds: a hot key costs one row per task.
+    ``partition_by`` names columns the input is already hash-partitioned on (a function of the
+    key), so the window reuses that partitioning instead of shuffling again.
     """
-    w = Window.partitionBy(*[F.col(f"`{k}`") for k in keys]).orderBy(*order)
+    w = Window.partitionBy(*[F.col(f"`{c}`") for c in partition_by], *[F.col(f"`{k}`") for k in keys]).orderBy(*order)
     return df.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
 
 

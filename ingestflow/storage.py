@@ -83,3 +83,14 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)
     return bool(fs.rename(s, d))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file (markers, manifests) through the Hadoop file system."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        jvm = spark.sparkContext._jvm
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
