@@ -30,20 +30,15 @@ def bronze_batch_writer(table_path: str, prefixes: Sequence[str] = DEFAULT_HEADE
 
 def refresh_entity(stream: DataFrame, table_path: str, checkpoint: str, max_batches: int | None = None,
                    prefixes: Sequence[str] = DEFAULT_HEADER_PREFIXES) -> None:
-    """Append unseen lines of one entity to its bronze table, then stop."""
+    """Append unseen lines of one entity to its bronze table, then stop (or after ``max_batches``)."""
+    from ingestflow.streaming.control import run_available, run_batches
+
     writer = (stream.writeStream.foreachBatch(bronze_batch_writer(table_path, prefixes))
                     .option("checkpointLocation", checkpoint))
     if max_batches is None:
-        writer.trigger(availableNow=True).start().awaitTermination()
-        return
-    query = writer.trigger(processingTime="0 seconds").start()
-    try:
-        while len([p for p in query.recentProgress if p.get("numInputRows", 0) > 0]) < max_batches:
-            if query.exception() is not None or not query.isActive:
-                break
-            query.awaitTermination(0.2)
-    finally:
-        query.stop()
+        run_available(writer)
+    else:
+        run_batches(writer, max_batches)
 
 
 def ingest_resources(spark: SparkSession, sources: dict[str, DataFrame], names: str | Iterable[str], bronze_root: str,
