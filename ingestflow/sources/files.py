@@ -64,18 +64,23 @@ def infer_csv_schema(spark: SparkSession, path: str, sample_files: int | None =
 
 
 def ingest_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, mode: str = "FAILFAST",
-               streaming: bool = True) -> DataFrame:
+               streaming: bool = True, corrupt_column: str | None = None) -> DataFrame:
     """CSV files by header with a fixed (inferred once) schema, strict parsing and trimming.
 
     ``enforceSchema=False`` checks each file's header against the schema, so a file whose columns
-    are reordered fails instead of silently swapping values.
+    are reordered fails instead of silently swapping values. With ``mode="PERMISSIVE"`` and a
+    ``corrupt_column`` in the schema, malformed rows keep their raw text there.
     """
     schema = schema or infer_csv_schema(spark, path)
     reader = spark.readStream if streaming else spark.read
-    df = (reader.schema(schema).option("header", True).option("enforceSchema", False).option("mode", mode)
-                .option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True)
-                .option("escape", '"').option("multiLine", False).csv(path))
-    return file_lineage(df)
+    reader = (reader.schema(schema).option("header", True).option("enforceSchema", False).option("mode", mode)
+                    .option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True)
+                    .option("escape", '"').option("multiLine", False))
+    if corrupt_column:
+        reader = reader.option("columnNameOfCorruptRecord", corrupt_column)
+    if streaming:
+        reader = reader.option("maxFileAge", "3650d")
+    return file_lineage(reader.csv(path))
 
 
 def stream_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
