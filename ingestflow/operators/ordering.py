@@ -24,12 +24,14 @@ def global_rank(df: DataFrame, order_by: Sequence[Column]) -> DataFrame:
     A range-partitioned sort, per-partition row numbers and a broadcast of per-partition offsets
     (one small row per partition), so no single task holds the whole table.
     """
-    ordered = df.orderBy(*order_by)
+    # Identical rows tie on every column; the row id lets the range partitioner split such runs.
+    full = [*order_by, F.col("_rid")]
+    ordered = df.withColumn("_rid", F.monotonically_increasing_id()).orderBy(*full)
     with_pid = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_pos", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_by)))
+        "_pos", F.row_number().over(Window.partitionBy("_pid").orderBy(*full)))
     counts = with_pid.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn("_offset", F.coalesce(
         F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     return (with_pid.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
                     .withColumn("rank", (F.col("_offset") + F.col("_pos")).cast("bigint"))
-                    .drop("_pid", "_pos", "_offset"))
+                    .drop("_pid", "_pos", "_offset", "_rid"))

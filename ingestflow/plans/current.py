@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ingestflow.operators.cdc import change_feed, current_rows
@@ -109,10 +109,16 @@ def late_file_report(spark: SparkSession, root: str) -> DataFrame:
                      "ingest_time")
              .distinct())
         files = f if files is None else files.unionByName(f)
+    # A file is late when some file ingested before it has a later modification time: a running
+    # maximum over ingest order finds those (one row per file), and only they are paired.
+    earlier = (Window.partitionBy("dataset").orderBy(F.unix_micros("ingest_time"))
+                     .rangeBetween(Window.unboundedPreceding, -1))
+    flagged = files.withColumn("_max_mod_before", F.max(F.col("file_modification_time").cast("double")).over(earlier))
+    late = flagged.filter(F.col("_max_mod_before") > F.col("file_modification_time").cast("double")).drop("_max_mod_before")
     g = files.select(F.col("dataset").alias("g_dataset"), F.col("file_modification_time").alias("g_mod"),
                      F.col("ingest_time").alias("g_ingest"))
-    pairs = files.join(g, (files.dataset == g.g_dataset) & (g.g_mod > files.file_modification_time)
-                       & (g.g_ingest < files.ingest_time))
+    pairs = late.join(g, (late.dataset == g.g_dataset) & (g.g_mod > late.file_modification_time)
+                      & (g.g_ingest < late.ingest_time))
     return (pairs.groupBy("dataset", "file_path", "file_modification_time", "ingest_time")
                  .agg(F.count(F.lit(1)).alias("newer_files_before")))
 
@@ -150,8 +156,6 @@ def encounters_batch_history(spark: SparkSession, root: str) -> DataFrame:
     a partial aggregate, a running maximum over the key's batches gives its state after each batch,
     and a change is a difference from the state after the key's previous batch.
     """
-    from pyspark.sql import Window
-
     from ingestflow.operators.quality import any_failed
 
     spec = bundled_spec("encounters")

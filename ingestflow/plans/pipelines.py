@@ -108,11 +108,14 @@ def quality_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per staged encounter file (one micro-batch each): rule failures, dropped and output rows, as logged."""
     flow = run_silver(spark, root, "encounters", per="file")
     m = flow_metrics(flow.read_events())
-    return m.select(F.get(F.col("source_files"), 0).alias("file_path"), "input_records",
-                    rule_failures("expectations", "claim_cost_present").alias("claim_cost_present_failed"),
-                    rule_failures("expectations", "encounter_patient_present").alias("patient_present_failed"),
-                    rule_failures("expectations", "encounter_id_present").alias("encounter_id_present_failed"),
-                    "dropped_records", "output_records")
+    per_batch = m.select(F.get(F.col("source_files"), 0).alias("file_path"), "input_records",
+                         rule_failures("expectations", "claim_cost_present").alias("claim_cost_present_failed"),
+                         rule_failures("expectations", "encounter_patient_present").alias("patient_present_failed"),
+                         rule_failures("expectations", "encounter_id_present").alias("encounter_id_present_failed"),
+                         "dropped_records", "output_records")
+    # A very large file is replayed as several batches; its metrics are the sum of theirs.
+    cols = [c for c in per_batch.columns if c != "file_path"]
+    return per_batch.groupBy("file_path").agg(*[F.sum(c).cast("bigint").alias(c) for c in cols])
 
 
 def _entity_totals(flow: SilverFlow, entity: str) -> DataFrame:

@@ -13,11 +13,14 @@ from ingestflow.storage import delete_own
 def clustered(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """Rows range-partitioned and sorted on ``by`` so that equal keys sit together in few files.
 
-    Range partitioning samples the keys to size the partitions, so one large source file is
-    split across tasks rather than held by one.
+    Range partitioning samples the keys to size the partitions; a row hash after the keys lets
+    one very large key (a huge source file) continue over neighbouring partitions instead of
+    filling one task, while rows stay ordered by key across and within files.
     """
     cols = [F.col(c) for c in by]
-    return df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+    spread = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).alias("_spread")
+    return (df.withColumn("_spread", spread).repartitionByRange(*cols, F.col("_spread"))
+              .sortWithinPartitions(*cols, "_spread").drop("_spread"))
 
 
 def clustered_write(df: DataFrame, path: str, by: Sequence[str], mode: str = "errorifexists") -> None:

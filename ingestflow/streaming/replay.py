@@ -20,21 +20,27 @@ def arrival_key(col: Column) -> Column:
     return F.md5(col.cast("string"))
 
 
-def write_arrivals(df: DataFrame, path: str, by: Column, order: Column | None = None, group: str | None = None) -> list:
-    """Write ``df`` to ``path`` as one file per arrival group; returns the groups in arrival order.
+def write_arrivals(df: DataFrame, path: str, by: Column, order: Column | None = None, group: str | None = None,
+                   rows_per_file: int = 2_000_000) -> list:
+    """Write ``df`` to ``path`` as arrival files; returns the groups in arrival order.
 
     ``order`` (default ``by``) orders the groups. With ``group`` (a column name) the layout is
     ``<path>/<group>=<value>/_arrival=<key>/`` so that each group value can be streamed on its
-    own. A group's rows go to one task, so a group is bounded by what one source file or one
-    ingest held.
+    own. An arrival holding more than ``rows_per_file`` rows is split over several tasks by a hash
+    of the row and over several files, so one huge source file or ingest never lands in a single
+    task or micro-batch.
     """
     spark = df.sparkSession
     order = by if order is None else order
     keyed = df.withColumn(ARRIVAL, arrival_key(by)).withColumn("_order", order)
     parts = [group, ARRIVAL] if group else [ARRIVAL]
-    plan = (keyed.groupBy(*parts).agg(F.min("_order").alias("_order"))
+    plan = (keyed.groupBy(*parts).agg(F.min("_order").alias("_order"), F.count(F.lit(1)).alias("_rows"))
                  .orderBy("_order", *parts).collect())
-    keyed.drop("_order").repartition(*parts).write.partitionBy(*parts).mode("errorifexists").parquet(path)
+    splits = F.create_map(*[x for r in plan for x in (F.lit(r[ARRIVAL]), F.lit(-(-r["_rows"] // rows_per_file)))])
+    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.element_at(splits, F.col(ARRIVAL)))
+    out = keyed.drop("_order").withColumn("_salt", salt)
+    (out.repartition(*parts, "_salt").drop("_salt").write.option("maxRecordsPerFile", rows_per_file)
+        .partitionBy(*parts).mode("errorifexists").parquet(path))
     _stamp(spark, path, [((f"{group}={r[group]}/" if group else "") + f"{ARRIVAL}={r[ARRIVAL]}") for r in plan])
     return [tuple(r[p] for p in parts) for r in plan]
 

@@ -113,3 +113,14 @@ def test_bronze_from_real_files(spark, tmp_path):
     (land / "r2_visits.csv").write_bytes(b"START,X\ne9,p9,1\n")
     refresh_entity(ingest_lines(spark, str(land)), bronze, ckpt)
     assert read_bronze(spark, str(tmp_path / "bronze"), "visits").count() == 4
+
+
+def test_split_arrivals_give_the_same_result(spark, tmp_path):
+    df = scenario(spark)
+    write_arrivals(df, f"{tmp_path}/arrivals", F.col("ingest_time"), rows_per_file=1)
+    files = list((tmp_path / "arrivals").rglob("*.parquet"))
+    assert len(files) == 8
+    flow = SilverFlow(spark, SPEC, f"{tmp_path}/out", buckets=3)
+    flow.run(stream_arrivals(spark, f"{tmp_path}/arrivals", df.schema))
+    assert {tuple(r) for r in flow.read_silver().collect()} == EXPECTED_SILVER
+    assert flow.read_quarantine().count() == 2 and flow.read_events().count() == 8
