@@ -124,3 +124,14 @@ def test_split_arrivals_give_the_same_result(spark, tmp_path):
     flow.run(stream_arrivals(spark, f"{tmp_path}/arrivals", df.schema))
     assert {tuple(r) for r in flow.read_silver().collect()} == EXPECTED_SILVER
     assert flow.read_quarantine().count() == 2 and flow.read_events().count() == 8
+
+
+@pytest.mark.parametrize("compact_every", [1, 2, 100])
+def test_merge_on_read_and_compaction_agree(spark, tmp_path, compact_every):
+    df = scenario(spark)
+    write_arrivals(df, f"{tmp_path}/arrivals", F.col("ingest_time"), rows_per_file=1)
+    flow = SilverFlow(spark, SPEC, f"{tmp_path}/out", buckets=2, compact_every=compact_every)
+    flow.run(stream_arrivals(spark, f"{tmp_path}/arrivals", df.schema))
+    assert {tuple(r) for r in flow.read_silver().collect()} == EXPECTED_SILVER
+    files = max(len(v) for v in flow.manifest().values())
+    assert files <= compact_every
