@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ingestflow.operators.quality import any_failed
+from ingestflow.operators.quality import passes_all
 from ingestflow.specs import TableSpec
 
 #: Columns that carry a row's version once lineage is removed (kept in stored silver tables).
@@ -54,7 +54,7 @@ def current_rows(staged: DataFrame, spec: TableSpec, keep_version: bool = False)
     Returns the spec's entity columns (plus the version columns when ``keep_version``).
     """
     drops = spec.rules_for("drop")
-    valid = staged.filter(~any_failed(drops)) if drops else staged
+    valid = staged.filter(passes_all(drops)) if drops else staged
     versioned = with_version(valid, spec).select(*VERSION_COLUMNS, *spec.column_names)
     latest = latest_by_key(versioned, spec.pkeys, version_order(spec.column_names))
     return latest if keep_version else latest.select(*spec.column_names)

@@ -92,11 +92,13 @@ def select_except(df: DataFrame, *cols: str) -> DataFrame:
 
 
 def filter_all(df: DataFrame, predicates: Iterable[Column | str]) -> DataFrame:
-    """Keep rows where every predicate is TRUE (NULL excludes the row)."""
-    cond = F.lit(True)
+    """Keep rows where every predicate is TRUE (NULL excludes the row, as in any filter).
+
+    The predicates are applied as they are, so Catalyst can push them into the scan.
+    """
     for p in predicates:
-        cond = cond & (F.expr(p) if isinstance(p, str) else p)
-    return df.filter(F.coalesce(cond, F.lit(False)))
+        df = df.filter(F.expr(p) if isinstance(p, str) else p)
+    return df
 
 
 #: One CSV field followed by its comma: a double-quoted field (quotes doubled inside) or plain text.

@@ -30,6 +30,15 @@ def failed(rule: Rule) -> Column:
     return ~F.coalesce(F.expr(rule.constraint), F.lit(False))
 
 
+def passes_all(rules: Sequence[Rule]) -> Column:
+    """The rules' predicates ANDed as they are: as a filter condition it keeps exactly the rows
+    passing every rule (a NULL result drops the row), and stays pushable into the scan."""
+    cond = F.lit(True)
+    for r in rules:
+        cond = cond & F.expr(r.constraint)
+    return cond
+
+
 def any_failed(rules: Sequence[Rule]) -> Column:
     cond = F.lit(False)
     for r in rules:
@@ -63,7 +72,7 @@ def expect_warn(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def expect_drop(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Rows passing every drop rule."""
-    return df.filter(~any_failed([r for r in rules if r.action == "drop"]))
+    return df.filter(passes_all([r for r in rules if r.action == "drop"]))
 
 
 def quarantine_split(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:

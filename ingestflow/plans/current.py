@@ -156,12 +156,12 @@ def encounters_batch_history(spark: SparkSession, root: str) -> DataFrame:
     a partial aggregate, a running maximum over the key's batches gives its state after each batch,
     and a change is a difference from the state after the key's previous batch.
     """
-    from ingestflow.operators.quality import any_failed
+    from ingestflow.operators.quality import passes_all
 
     spec = bundled_spec("encounters")
     staged = read_table(spark, root, "encounters")
     batches = staged.groupBy(F.col("ingest_time").alias("batch_time")).agg(F.count(F.lit(1)).alias("batch_rows"))
-    valid = staged.filter(~any_failed(spec.rules_for("drop")))
+    valid = staged.filter(passes_all(spec.rules_for("drop")))
     version = F.struct(F.col("file_metadata.file_modification_time").alias("t"), F.col("file_metadata.file_path").alias("f"),
                        F.col("ingest_time").alias("i"), F.struct(*spec.column_names).alias("row"))
     per_batch = valid.groupBy("encounter_id", F.col("ingest_time").alias("batch_time")).agg(F.max(version).alias("best"))
