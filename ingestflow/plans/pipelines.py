@@ -14,7 +14,7 @@ from ingestflow.operators.parse import drop_headers, parse_stage
 from ingestflow.operators.paths import folder
 from ingestflow.plans.lines import stage_parse_sql as _stage_sql
 from ingestflow.plans.reference_sql import silver_sql as _silver_sql
-from ingestflow.sources.files import RAW_LINES, resource_list
+from ingestflow.sources.files import RAW_LINES
 from ingestflow.sources.sinks import clustered_write, export_csv, full_refresh, read_exported_csv
 from ingestflow.specs import TableSpec, bundled_spec, spec_from_json
 from ingestflow.storage import STAGED_ENTITIES, read_table, workspace
@@ -276,9 +276,6 @@ def run_csv_export(spark: SparkSession, root: str, out: str | None = None) -> Da
     return spark.createDataFrame(rows, "entity string, rows_written bigint, header string")
 
 
-def entity_names(value: str) -> list[str]:
-    return resource_list(value)
-
 
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB)

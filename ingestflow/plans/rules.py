@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestflow.operators import quality as q
-from ingestflow.specs import Rule, bundled_spec, spec_from_json
+from ingestflow.specs import bundled_spec, spec_from_json
 from ingestflow.storage import STAGED_ENTITIES, read_table
 
 WARN_DATASETS = ("encounters", "medications", "claims_transactions")
@@ -331,7 +331,3 @@ ENCOUNTERS_QUARANTINE_SQL = f"""
 SELECT file_metadata, ingest_time, {', '.join(bundled_spec('encounters').column_names)} FROM encounters
 WHERE patient_id IS NULL OR encounter_id IS NULL"""
 
-
-def rule(name: str, constraint: str, action: str = "warn") -> Rule:
-    """Shorthand for building a rule in code."""
-    return Rule(name, constraint, action)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,6 +87,3 @@ def stream_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     """Rows appended to a Parquet table folder since the last checkpointed read."""
     return spark.readStream.schema(schema).option("maxFileAge", "3650d").parquet(path)
 
-
-def read_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*columns)

@@ -135,3 +135,10 @@ def test_merge_on_read_and_compaction_agree(spark, tmp_path, compact_every):
     assert {tuple(r) for r in flow.read_silver().collect()} == EXPECTED_SILVER
     files = max(len(v) for v in flow.manifest().values())
     assert files <= compact_every
+
+
+def test_events_carry_times_and_stable_ids(spark, tmp_path):
+    flow = run_flow(spark, scenario(spark), str(tmp_path))
+    ev = flow.read_events().collect()
+    assert all(e["timestamp"] is not None and e["flow_name"] == "visits_silver" for e in ev)
+    assert len({e["id"] for e in ev}) == 3
