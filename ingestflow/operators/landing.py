@@ -101,17 +101,20 @@ def _copy_partition(src_root: str, dst_root: str):
             status = []
             for src, dst, when in zip(pdf["source_path"], pdf["destination_path"], pdf["run_time"]):
                 s, d = src_root + src, dst_root + dst
-                if os.path.exists(d):
-                    status.append("exists")
-                    continue
+                ts = pd.Timestamp(when).timestamp() if when is not None and not pd.isna(when) else None
                 if not os.path.exists(s):
                     status.append("missing")
                     continue
+                if os.path.exists(d):
+                    # A retried task finds its own earlier copies (same size, run time) and reports
+                    # them as copied; anything else already there is left alone.
+                    same = os.path.getsize(d) == os.path.getsize(s) and (ts is None or os.path.getmtime(d) == ts)
+                    status.append("copied" if same else "exists")
+                    continue
                 os.makedirs(os.path.dirname(d), exist_ok=True)
                 hidden = os.path.join(os.path.dirname(d), "._copying_" + os.path.basename(d))
                 shutil.copyfile(s, hidden)
-                if when is not None and not pd.isna(when):
-                    ts = pd.Timestamp(when).timestamp()
+                if ts is not None:
                     os.utime(hidden, (ts, ts))
                 os.replace(hidden, d)
                 status.append("copied")

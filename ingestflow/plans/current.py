@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ingestflow.operators.cdc import change_feed, current_rows
-from ingestflow.plans.reference_sql import silver_sql
+from ingestflow.plans.expected_sql import silver_sql
 from ingestflow.specs import bundled_spec
 from ingestflow.storage import read_table
 
@@ -178,7 +178,7 @@ def encounters_batch_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating the same results, used by the tests.
+# Expected results as DuckDB SQL, used by the tests.
 # ---------------------------------------------------------------------------------------------
 
 CURRENT_ENCOUNTERS_BY_CLASS_SQL = f"""

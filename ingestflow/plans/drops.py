@@ -46,7 +46,7 @@ def string_functions(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Expected results as DuckDB SQL
 # ---------------------------------------------------------------------------------------------
 _RUN = "nullif(regexp_extract(path, '^/data/output/csv/([^/]+)/', 1), '')"
 _REL = "CASE WHEN {run} IS NOT NULL THEN regexp_extract(path, '^/data/output/csv/[^/]+/(.*)$', 1) END".format(run=_RUN)

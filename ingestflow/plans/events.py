@@ -79,7 +79,7 @@ def flow_status_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Expected results as DuckDB SQL
 # ---------------------------------------------------------------------------------------------
 _MEMBERS = """
 SELECT e.*, (t.i - 1)::INT AS pos, t.kv.key AS key, t.kv.value::VARCHAR AS value

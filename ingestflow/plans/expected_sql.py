@@ -1,4 +1,4 @@
-"""Building blocks for the reference SQL that tests run in DuckDB against the same tables.
+"""Building blocks for the expected-result SQL that tests run in DuckDB against the same tables.
 
 Each report module keeps its own ``*_SQL`` constants beside the job that computes the same thing;
 this module only renders the shared "current row per key" subquery from a spec.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ingestflow.operators.parse import drop_headers, parse_stage
 from ingestflow.operators.paths import folder
 from ingestflow.plans.lines import stage_parse_sql as _stage_sql
-from ingestflow.plans.reference_sql import silver_sql as _silver_sql
+from ingestflow.plans.expected_sql import silver_sql as _silver_sql
 from ingestflow.sources.files import RAW_LINES
 from ingestflow.sources.sinks import clustered_write, export_csv, full_refresh, read_exported_csv
 from ingestflow.specs import TableSpec, bundled_spec, spec_from_json
@@ -278,7 +278,7 @@ def run_csv_export(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Expected results as DuckDB SQL
 # ---------------------------------------------------------------------------------------------
 
 _HEADER = "(value LIKE 'Id,%' OR value LIKE 'START,%')"

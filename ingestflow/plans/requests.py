@@ -59,7 +59,7 @@ def json_functions(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Expected results as DuckDB SQL
 # ---------------------------------------------------------------------------------------------
 _PATH = ("endpoint || '/' || resource || CASE WHEN path_parameters IS NOT NULL THEN '/' || array_to_string(list_filter(path_parameters, lambda x: x IS NOT NULL), '/') ELSE '' END"
          " || CASE WHEN query_parameters IS NOT NULL THEN '?' || array_to_string(list_filter(query_parameters, lambda x: x IS NOT NULL), '&') ELSE '' END")

@@ -224,7 +224,7 @@ def encounters_quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Expected results as DuckDB SQL
 # ---------------------------------------------------------------------------------------------
 
 def _fails(pred: str) -> str:

@@ -18,6 +18,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_expected_sql(spark, request, folder, job, sql):
     root = request.getfixturevalue(folder)
     assert_same(job(spark, root), duck(root), sql)

@@ -14,6 +14,33 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_expected_sql(spark, request, folder, job, sql):
     root = request.getfixturevalue(folder)
     assert_same(job(spark, root), duck(root), sql)
+
+
+def test_land_files_copies_once_and_is_retry_safe(spark, tmp_path):
+    import os
+
+    from ingestflow.operators import landing
+
+    src_root = str(tmp_path / "fs")
+    # made-up drop listing: two runs, a marker and a note
+    paths = ["/data/output/csv/2024_01_01T00_00_00Z/encounters.csv", "/data/output/csv/2024_01_01T00_00_00Z/notes.txt",
+             "/data/output/csv/2024_02_01T00_00_00Z/encounters/part-00000-x.csv",
+             "/data/output/csv/2024_02_01T00_00_00Z/data_quality_output/SUCCESS.txt"]
+    for p in paths:
+        os.makedirs(os.path.dirname(src_root + p), exist_ok=True)
+        with open(src_root + p, "w") as fh:
+            fh.write("x\n")
+    listing = spark.createDataFrame([(p, None, 2) for p in paths], "path string, modification_time timestamp, length bigint")
+    empty = spark.createDataFrame([], "path string, modification_time timestamp, length bigint")
+    plan = landing.landing_plan(listing, empty)
+    first = {r["destination_path"]: r["status"] for r in landing.land_files(plan, src_root, src_root).collect()}
+    assert first == {"/data/landing/encounters/2024_01_01T00_00_00Z_encounters.csv": "copied",
+                     "/data/landing/encounters/2024_02_01T00_00_00Z_encounters_part-00000-x.csv": "copied"}
+    landed = os.path.getmtime(src_root + "/data/landing/encounters/2024_01_01T00_00_00Z_encounters.csv")
+    assert landed == 1704067200.0
+    again = {r["status"] for r in landing.land_files(plan, src_root, src_root).collect()}
+    assert again == {"copied"}
+    assert all(os.path.exists(src_root + p) for p in paths)
