@@ -204,9 +204,12 @@ def spec_from_dict(doc: dict) -> TableSpec:
     else:
         raise ValueError(f"spec {doc.get('name')!r} has no schema")
     rules.extend(inline)
+    expectations = doc.get("expectations") or {}
     for action in ACTIONS:
-        for r in (doc.get("expectations") or {}).get(action) or []:
-            rules.append(Rule(r["description"], r["constraint"], action))
+        # ``<action>`` lists rules one by one; ``all_<action>`` groups rules applied together.
+        for group in (action, f"all_{action}"):
+            for r in expectations.get(group) or []:
+                rules.append(Rule(r["description"], r["constraint"], action))
     clauses = ddl.get("clauses")
     comment, props = None, {}
     if isinstance(clauses, dict):

@@ -59,3 +59,19 @@ def test_spec_round_trips_through_json():
     assert spec.comment == "People." and spec.properties == {"quality": "silver"}
     assert [r.action for r in spec.rules] == ["drop", "fail"]
     assert bundled_spec("patients").sequence_by == "file_metadata.file_modification_time"
+
+
+def test_rule_groups_are_read():
+    spec = spec_from_dict({"name": "x", "ddl": {"schema": "a INT, b INT"}, "expectations": {
+        "warn": [{"description": "w", "constraint": "a > 0"}],
+        "all_drop": [{"description": "d1", "constraint": "a IS NOT NULL"}, {"description": "d2", "constraint": "b IS NOT NULL"}]}})
+    assert [(r.name, r.action) for r in spec.rules] == [("w", "warn"), ("d1", "drop"), ("d2", "drop")]
+
+
+def test_command_line_finds_jobs():
+    from ingestflow.__main__ import find_job
+    from ingestflow.plans.current import current_encounters_by_class
+
+    assert find_job("current_encounters_by_class") is current_encounters_by_class
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
