@@ -124,28 +124,38 @@ def late_file_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per staged entity: rows, exact repeats, same-file key conflicts and keys spread over files."""
+    """Per staged entity: rows, exact repeats, same-file key conflicts and keys spread over files.
+
+    The five tables are mapped to one shape (dataset, key, file, entity columns, whole row; the
+    last three as exact JSON text) and counted together: three partial aggregates over one union
+    instead of separate passes per table.
+    """
     from ingestflow.storage import STAGED_ENTITIES
 
-    out = None
+    parts = []
     for name in STAGED_ENTITIES:
         spec = bundled_spec(name)
         df = read_table(spark, root, name)
-        keys = list(spec.pkeys)
-        rows = df.agg(F.count(F.lit(1)).alias("rows"))
-        distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-        per_file = (df.select(*keys, F.col("file_metadata.file_path").alias("_file"), *spec.column_names)
-                      .distinct()
-                      .groupBy(*keys, "_file").agg(F.count(F.lit(1)).alias("_versions")))
-        conflicts = per_file.agg(F.count_if(F.col("_versions") >= 2).alias("same_file_conflicts"))
-        multi = (per_file.groupBy(*keys).agg(F.count(F.lit(1)).alias("_files"))
-                         .agg(F.count_if(F.col("_files") > 1).alias("multi_file_keys")))
-        part = (rows.crossJoin(distinct_rows).crossJoin(conflicts).crossJoin(multi)
-                    .select(F.lit(name).alias("dataset"), "rows",
-                            (F.col("rows") - F.col("distinct_rows")).alias("exact_repeats"),
-                            "same_file_conflicts", "multi_file_keys"))
-        out = part if out is None else out.unionByName(part)
-    return out
+        parts.append(df.select(F.lit(name).alias("dataset"),
+                               F.to_json(F.struct(*spec.pkeys)).alias("key"),
+                               F.col("file_metadata.file_path").alias("file"),
+                               F.to_json(F.struct(*spec.column_names)).alias("entity_row"),
+                               F.to_json(F.struct(*df.columns)).alias("row")))
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    counts = (rows.groupBy("dataset", "row").agg(F.count(F.lit(1)).alias("n"))
+                  .groupBy("dataset").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")))
+    per_file = (rows.select("dataset", "key", "file", "entity_row").distinct()
+                    .groupBy("dataset", "key", "file").agg(F.count(F.lit(1)).alias("versions")))
+    conflicts = per_file.groupBy("dataset").agg(F.count_if(F.col("versions") >= 2).alias("same_file_conflicts"))
+    multi = (per_file.groupBy("dataset", "key").agg(F.count(F.lit(1)).alias("files"))
+                     .groupBy("dataset").agg(F.count_if(F.col("files") > 1).alias("multi_file_keys")))
+    return (counts.join(conflicts, "dataset", "left").join(multi, "dataset", "left")
+                  .select("dataset", F.col("rows").cast("bigint").alias("rows"),
+                          (F.col("rows") - F.col("distinct_rows")).cast("bigint").alias("exact_repeats"),
+                          F.coalesce("same_file_conflicts", F.lit(0)).cast("bigint").alias("same_file_conflicts"),
+                          F.coalesce("multi_file_keys", F.lit(0)).cast("bigint").alias("multi_file_keys")))
 
 
 def encounters_batch_history(spark: SparkSession, root: str) -> DataFrame:
