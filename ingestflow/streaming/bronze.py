@@ -8,6 +8,8 @@ source file so that lines of one file sit together.
 from __future__ import annotations
 
 import datetime as dt
+import json
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,21 +21,45 @@ from ingestflow.sources.sinks import append_batch
 from ingestflow.storage import list_dirs
 
 
-def bronze_batch_writer(table_path: str, prefixes: Sequence[str] = DEFAULT_HEADER_PREFIXES):
+def bronze_batch_writer(table_path: str, prefixes: Sequence[str] = DEFAULT_HEADER_PREFIXES, flow_name: str | None = None):
+    """foreachBatch function appending one batch to a bronze table and logging its row count.
+
+    The count comes from an ``Observation`` on the write itself, so it costs no extra job.
+    """
+    from pyspark.sql import Observation
+
+    from ingestflow.streaming.events import write_event
+
+    update_id = str(uuid.uuid4())
+
     def write(batch: DataFrame, batch_id: int) -> None:
         now = dt.datetime.now(dt.timezone.utc)
         rows = (batch.filter(~is_header("value", prefixes))
                      .select("file_metadata", F.lit(now).cast("timestamp").alias("ingest_time"), "value"))
-        append_batch(rows, table_path, batch_id, cluster_by=["file_metadata.file_path"])
+        seen = Observation(f"bronze_{uuid.uuid4().hex}")
+        append_batch(rows.observe(seen, F.count(F.lit(1)).alias("rows")), table_path, batch_id,
+                     cluster_by=["file_metadata.file_path"])
+        details = json.dumps({"flow_progress": {"status": "COMPLETED",
+                                                "metrics": {"num_output_records": seen.get["rows"]}}},
+                             separators=(",", ":"))
+        write_event(batch.sparkSession, f"{table_path}/_event_log", flow_name or "bronze", update_id, batch_id, details)
     return write
 
 
+def read_bronze_events(spark: SparkSession, bronze_root: str, name: str) -> DataFrame:
+    """The flow_progress events of one bronze table's flow."""
+    from ingestflow.streaming.events import read_events
+
+    return read_events(spark, f"{bronze_root}/{name}/_event_log")
+
+
 def refresh_entity(stream: DataFrame, table_path: str, checkpoint: str, max_batches: int | None = None,
                    prefixes: Sequence[str] = DEFAULT_HEADER_PREFIXES) -> None:
     """Append unseen lines of one entity to its bronze table, then stop (or after ``max_batches``)."""
     from ingestflow.streaming.control import run_available, run_batches
 
-    writer = (stream.writeStream.foreachBatch(bronze_batch_writer(table_path, prefixes))
+    name = table_path.rstrip("/").rsplit("/", 1)[-1]
+    writer = (stream.writeStream.foreachBatch(bronze_batch_writer(table_path, prefixes, f"{name}_bronze"))
                     .option("checkpointLocation", checkpoint))
     if max_batches is None:
         run_available(writer)
@@ -49,7 +75,7 @@ def ingest_resources(spark: SparkSession, sources: dict[str, DataFrame], names:
     when every one of them has taken all unseen files.
     """
     todo = resource_list(names)
-    queries = [(sources[n].writeStream.foreachBatch(bronze_batch_writer(f"{bronze_root}/{n}", prefixes))
+    queries = [(sources[n].writeStream.foreachBatch(bronze_batch_writer(f"{bronze_root}/{n}", prefixes, f"{n}_bronze"))
                           .option("checkpointLocation", f"{bronze_root}/_checkpoints/{n}")
                           .queryName(f"bronze_{n}").trigger(availableNow=True).start()) for n in todo]
     for q in queries:

@@ -110,9 +110,16 @@ def test_bronze_from_real_files(spark, tmp_path):
     assert meta["file_name"] == "r1_visits.csv" and meta["file_size"] == os.path.getsize(land / "r1_visits.csv")
     refresh_entity(ingest_lines(spark, str(land)), bronze, ckpt)
     assert read_bronze(spark, str(tmp_path / "bronze"), "visits").count() == 3
-    (land / "r2_visits.csv").write_bytes(b"START,X\ne9,p9,1\n")
+    (land / "r2_visits.csv").write_bytes(b"START,X\ne9,p9,1\nID,other header spelling\n")
     refresh_entity(ingest_lines(spark, str(land)), bronze, ckpt)
-    assert read_bronze(spark, str(tmp_path / "bronze"), "visits").count() == 4
+    assert read_bronze(spark, str(tmp_path / "bronze"), "visits").count() == 5
+    import json
+
+    from ingestflow.streaming.bronze import read_bronze_events
+
+    events = read_bronze_events(spark, str(tmp_path / "bronze"), "visits").collect()
+    assert sorted(json.loads(e["details"])["flow_progress"]["metrics"]["num_output_records"] for e in events) == [2, 3]
+    assert {e["flow_name"] for e in events} == {"visits_bronze"}
 
 
 def test_split_arrivals_give_the_same_result(spark, tmp_path):
