@@ -11,19 +11,23 @@ from ingestflow.storage import read_table
 
 
 def file_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Every file of the simulator's run folders with run id, entity, name, size, time and CSV/marker flags."""
     return landing.file_manifest(read_table(spark, root, "drop_files"))
 
 
 def order_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of the drop folder ordered by the UTC time in their names (unparseable names last), with file counts."""
     return landing.order_runs(read_table(spark, root, "drop_files"))
 
 
 def new_files(spark: SparkSession, root: str) -> DataFrame:
+    """CSV files of the run folders whose landing destination is not in the landing listing (paths only)."""
     fresh = landing.new_files(read_table(spark, root, "drop_files"), read_table(spark, root, "landed_files"))
     return fresh.select("source_path", "destination_path")
 
 
 def pending_run_selection(spark: SparkSession, root: str) -> DataFrame:
+    """Runs without a processed marker, so corruption and landing run once per drop."""
     return landing.pending_runs(read_table(spark, root, "drop_files"))
 
 

@@ -42,6 +42,7 @@ def quality_report(event_log: DataFrame) -> DataFrame:
 
 
 def quality_event_report(spark: SparkSession, root: str) -> DataFrame:
+    """Quality metrics of every flow_progress event in the ingestion event log, one row per details member."""
     return quality_report(read_table(spark, root, "event_log"))
 
 

@@ -49,22 +49,27 @@ def run_silver(spark: SparkSession, root: str, entity: str, spec: TableSpec | No
 
 
 def encounters_silver_upsert(spark, root):
+    """Current encounters after streaming every staged drop through the silver flow (drop rules, newest version per key)."""
     return run_silver(spark, root, "encounters").read_silver()
 
 
 def patients_silver_upsert(spark, root):
+    """Current patients after streaming every staged drop through the silver flow (drop rules, newest version per key)."""
     return run_silver(spark, root, "patients").read_silver()
 
 
 def conditions_silver_upsert(spark, root):
+    """Current conditions after streaming every staged drop through the silver flow (drop rules, newest version per key)."""
     return run_silver(spark, root, "conditions").read_silver()
 
 
 def medications_silver_upsert(spark, root):
+    """Current medications after streaming every staged drop through the silver flow (drop rules, newest version per key)."""
     return run_silver(spark, root, "medications").read_silver()
 
 
 def claims_transactions_silver_upsert(spark, root):
+    """Current claims_transactions after streaming every staged drop through the silver flow (drop rules, newest version per key)."""
     return run_silver(spark, root, "claims_transactions").read_silver()
 
 
@@ -100,6 +105,7 @@ def flow_metrics(events: DataFrame) -> DataFrame:
 
 
 def rule_failures(expectations_col: str, name: str):
+    """Sum of failed_records of the rule named ``name`` in an expectations array column."""
     return F.aggregate(F.filter(F.col(expectations_col), lambda e: e["name"] == name),
                        F.lit(0).cast("bigint"), lambda acc, e: acc + e["failed_records"])
 
