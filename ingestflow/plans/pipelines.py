@@ -131,7 +131,9 @@ def _entity_totals(flow: SilverFlow, entity: str) -> DataFrame:
         F.coalesce(F.sum("dropped_records"), F.lit(0)).cast("bigint").alias("dropped_records"))
     silver = flow.read_silver().agg(F.count(F.lit(1)).alias("silver_records"))
     quarantine = flow.read_quarantine().agg(F.count(F.lit(1)).alias("quarantine_records"))
-    return m.crossJoin(silver).crossJoin(quarantine).select(F.lit(entity).alias("entity"), "*")
+    tag = F.lit(entity).alias("entity")
+    return (m.select(tag, "*").join(silver.select(tag, "*"), "entity")
+             .join(quarantine.select(tag, "*"), "entity"))
 
 
 def full_refresh_rebuild(spark: SparkSession, root: str) -> DataFrame:
