@@ -91,3 +91,29 @@ def change_feed(before: DataFrame, after: DataFrame, keys: Sequence[str], column
                    kind.alias("change_type"),
                    F.when(kind == "update", changed).otherwise(F.array().cast("array<string>")).alias("changed_columns"))
     return out.filter(F.col("change_type").isNotNull())
+
+
+def newer_before(df: DataFrame, group: str, sequence: str, arrival: str, name: str = "newer_before") -> DataFrame:
+    """Add ``name``: per row f, the rows g of the same ``group`` that arrived strictly earlier
+    (``arrival``) with a strictly later ``sequence`` (how many newer versions a late row follows).
+
+    An exact two-dimensional dominance count without pairing rows: with r the dense rank of the
+    sequence, g outranks f exactly at the highest bit where their ranks differ, where g has a 1 and
+    f a 0 and the higher bits agree. For each bit level a running sum of that bit over earlier
+    arrivals, within the rows sharing the higher bits, counts those g; summing the levels where f
+    has a 0 gives the answer in log2(distinct sequences) window passes.
+    """
+    ranked = (df.withColumn("_r", F.dense_rank().over(Window.partitionBy(group).orderBy(sequence)) - 1)
+                .withColumn("_t", F.unix_micros(F.col(arrival).cast("timestamp"))))
+    top = ranked.agg(F.max("_r")).first()[0]
+    levels = max(1, int(top).bit_length()) if top else 1
+    total = F.lit(0).cast("bigint")
+    for level in range(levels):
+        bit = F.shiftright("_r", level).bitwiseAND(1)
+        earlier = (Window.partitionBy(group, F.shiftright("_r", level + 1)).orderBy("_t")
+                         .rangeBetween(Window.unboundedPreceding, -1))
+        ranked = ranked.withColumn(f"_c{level}", F.when(bit == 0, F.coalesce(F.sum(bit).over(earlier), F.lit(0)))
+                                                  .otherwise(0))
+        total = total + F.col(f"_c{level}")
+    out = ranked.withColumn(name, total.cast("bigint"))
+    return out.drop("_r", "_t", *[f"_c{level}" for level in range(levels)])

@@ -96,8 +96,8 @@ def encounters_change_feed(spark: SparkSession, root: str, cutoff: str = MID_YEA
 def late_file_report(spark: SparkSession, root: str) -> DataFrame:
     """Staged files ingested after a file of the same entity with a later modification time.
 
-    Files are first reduced to one row each (a small table: one row per landed file), then
-    compared within each dataset by a range self-join on (ingest time, modification time).
+    Files are first reduced to one row each; the count per file is an exact dominance count
+    (:func:`ingestflow.operators.cdc.newer_before`), computed without pairing files.
     """
     from ingestflow.storage import STAGED_ENTITIES
 
@@ -109,18 +109,11 @@ def late_file_report(spark: SparkSession, root: str) -> DataFrame:
                      "ingest_time")
              .distinct())
         files = f if files is None else files.unionByName(f)
-    # A file is late when some file ingested before it has a later modification time: a running
-    # maximum over ingest order finds those (one row per file), and only they are paired.
-    earlier = (Window.partitionBy("dataset").orderBy(F.unix_micros("ingest_time"))
-                     .rangeBetween(Window.unboundedPreceding, -1))
-    flagged = files.withColumn("_max_mod_before", F.max(F.col("file_modification_time").cast("double")).over(earlier))
-    late = flagged.filter(F.col("_max_mod_before") > F.col("file_modification_time").cast("double")).drop("_max_mod_before")
-    g = files.select(F.col("dataset").alias("g_dataset"), F.col("file_modification_time").alias("g_mod"),
-                     F.col("ingest_time").alias("g_ingest"))
-    pairs = late.join(g, (late.dataset == g.g_dataset) & (g.g_mod > late.file_modification_time)
-                      & (g.g_ingest < late.ingest_time))
-    return (pairs.groupBy("dataset", "file_path", "file_modification_time", "ingest_time")
-                 .agg(F.count(F.lit(1)).alias("newer_files_before")))
+    from ingestflow.operators.cdc import newer_before
+
+    counted = newer_before(files, "dataset", "file_modification_time", "ingest_time", "newer_files_before")
+    return (counted.filter(F.col("newer_files_before") > 0)
+                   .select("dataset", "file_path", "file_modification_time", "ingest_time", "newer_files_before"))
 
 
 def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:

@@ -21,3 +21,20 @@ CASES = [
 def test_matches_expected_sql(spark, request, folder, job, sql):
     root = request.getfixturevalue(folder)
     assert_same(job(spark, root), duck(root), sql)
+
+
+def test_late_file_counts_against_brute_force(spark):
+    import datetime as dt
+    import random
+
+    from ingestflow.operators.cdc import newer_before
+
+    rng = random.Random(7)
+    day = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    # made-up file lineage: files of two datasets with colliding modification and ingest times
+    files = [(f"d{i % 2}", f"f{i}.csv", day + dt.timedelta(days=rng.randint(0, 9)), day + dt.timedelta(days=rng.randint(0, 9)))
+             for i in range(80)]
+    want = {p: sum(1 for d2, _, m2, i2 in files if d2 == d and i2 < i and m2 > m) for d, p, m, i in files}
+    df = spark.createDataFrame(files, "dataset string, path string, mod timestamp, ingest timestamp")
+    got = {r["path"]: r["n"] for r in newer_before(df, "dataset", "mod", "ingest", "n").collect()}
+    assert got == want
