@@ -224,6 +224,7 @@ def spec_from_dict(doc: dict) -> TableSpec:
         stored_as=doc.get("stored_as") or "SCD TYPE 1",
         comment=comment,
         properties=props,
+        header_prefixes=tuple(doc.get("header_prefixes") or ("Id,", "START,")),
     )
 
 

@@ -75,3 +75,9 @@ def test_command_line_finds_jobs():
     assert find_job("current_encounters_by_class") is current_encounters_by_class
     with pytest.raises(SystemExit):
         find_job("no_such_job")
+
+
+def test_spec_may_name_its_header_prefixes():
+    spec = spec_from_dict({"name": "t", "ddl": {"schema": "id STRING"}, "header_prefixes": ["ID,"]})
+    assert spec.header_prefixes == ("ID,",)
+    assert bundled_spec("encounters").header_prefixes == ("Id,", "START,")
