@@ -86,6 +86,23 @@ def late_file_upsert(spark, root):
         "patient_id", "payer_id", "total_claim_cost", "payer_coverage")
 
 
+def silver_layout(flow: SilverFlow) -> DataFrame:
+    """Per key-hash bucket of a silver table: files kept (base and deltas), the base's batch id and
+    the bucket's current rows, to tune ``buckets`` and ``compact_every``."""
+    spark = flow.spark
+    manifest = flow.manifest()
+    layout = spark.createDataFrame([(b, len(vs), vs[0]) for b, vs in sorted(manifest.items())],
+                                   "bucket int, files int, base_batch bigint")
+    rows = (flow.read_versioned().groupBy(flow.bucket().alias("bucket"))
+                .agg(F.count(F.lit(1)).alias("current_rows")))
+    return layout.join(rows, "bucket", "left").na.fill(0, ["current_rows"])
+
+
+def silver_layout_report(spark: SparkSession, root: str) -> DataFrame:
+    """Storage layout of the encounter silver table after every staged drop was streamed through it."""
+    return silver_layout(run_silver(spark, root, "encounters"))
+
+
 EVENT_DETAILS = ("flow_progress struct<status string, metrics struct<num_output_records bigint, "
                  "num_input_records bigint>, data_quality struct<dropped_records bigint, warned_records bigint, "
                  "expectations array<struct<name string, action string, passed_records bigint, failed_records bigint>>>, "

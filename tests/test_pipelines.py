@@ -26,3 +26,11 @@ CASES = [
 def test_matches_expected_sql(spark, request, folder, job, sql):
     root = request.getfixturevalue(folder)
     assert_same(job(spark, root), duck(root), sql)
+
+
+def test_silver_layout_report(spark, sf001):
+    layout = p.silver_layout_report(spark, sf001).collect()
+    con = duck(sf001)
+    current = con.execute(f"SELECT count(*) FROM ({p.SILVER_UPSERT_SQL['encounters']})").fetchone()[0]
+    assert sum(r["current_rows"] for r in layout) == current
+    assert all(1 <= r["files"] <= 4 for r in layout)
