@@ -29,7 +29,8 @@ def file_manifest(listing: DataFrame, drop_root: str = DROP_ROOT) -> DataFrame:
     name = file_name("path")
     return listing.select("path", parts["run_id"].alias("run_id"), parts["entity"].alias("entity"),
                           name.alias("file_name"), "length", "modification_time",
-                          name.endswith(".csv").alias("is_csv"), (parts["relative"] == MARKER).alias("is_marker"))
+                          name.endswith(".csv").alias("is_csv"),
+                          F.coalesce(parts["relative"] == MARKER, F.lit(False)).alias("is_marker"))
 
 
 def order_runs(listing: DataFrame, drop_root: str = DROP_ROOT) -> DataFrame:

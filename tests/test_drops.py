@@ -44,3 +44,14 @@ def test_land_files_copies_once_and_is_retry_safe(spark, tmp_path):
     again = {r["status"] for r in landing.land_files(plan, src_root, src_root).collect()}
     assert again == {"copied"}
     assert all(os.path.exists(src_root + p) for p in paths)
+
+
+def test_manifest_of_paths_outside_the_drop_root(spark):
+    from ingestflow.operators import landing
+
+    # made-up listing rows, one outside the drop root
+    listing = spark.createDataFrame([("/elsewhere/x.csv", None, 1), ("/data/output/csv/r1/a.b.csv", None, 2)],
+                                    "path string, modification_time timestamp, length bigint")
+    got = {r["path"]: r for r in landing.file_manifest(listing).collect()}
+    assert got["/elsewhere/x.csv"]["run_id"] is None and got["/elsewhere/x.csv"]["is_marker"] is False
+    assert got["/data/output/csv/r1/a.b.csv"]["entity"] == "a" and got["/data/output/csv/r1/a.b.csv"]["is_csv"]
