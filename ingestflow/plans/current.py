@@ -120,7 +120,7 @@ def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
     """Per staged entity: rows, exact repeats, same-file key conflicts and keys spread over files.
 
     The five tables are mapped to one shape (dataset, key, file, entity columns, whole row; the
-    last three as exact JSON text) and counted together: three partial aggregates over one union
+    last three as exact JSON text) and counted together from one aggregate over one union,
     instead of separate passes per table.
     """
     from ingestflow.storage import STAGED_ENTITIES
@@ -137,10 +137,11 @@ def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    counts = (rows.groupBy("dataset", "row").agg(F.count(F.lit(1)).alias("n"))
-                  .groupBy("dataset").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")))
-    per_file = (rows.select("dataset", "key", "file", "entity_row").distinct()
-                    .groupBy("dataset", "key", "file").agg(F.count(F.lit(1)).alias("versions")))
+    # One aggregate over the union; both branches below reuse its shuffle.
+    distinct_rows = rows.groupBy("dataset", "key", "file", "entity_row", "row").agg(F.count(F.lit(1)).alias("n"))
+    counts = distinct_rows.groupBy("dataset").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+    per_file = (distinct_rows.select("dataset", "key", "file", "entity_row").distinct()
+                             .groupBy("dataset", "key", "file").agg(F.count(F.lit(1)).alias("versions")))
     conflicts = per_file.groupBy("dataset").agg(F.count_if(F.col("versions") >= 2).alias("same_file_conflicts"))
     multi = (per_file.groupBy("dataset", "key").agg(F.count(F.lit(1)).alias("files"))
                      .groupBy("dataset").agg(F.count_if(F.col("files") > 1).alias("multi_file_keys")))
