@@ -26,7 +26,7 @@ BRONZE_SCHEMA = T.StructType([RAW_LINES.fields[0], T.StructField("ingest_time",
 
 class Pipeline:
     def __init__(self, spark: SparkSession, specs: Mapping[str, TableSpec], landing_root: str, work: str,
-                 sub_path: str | None = None, buckets: int = 16):
+                 sub_path: str | None = None, buckets: int | None = None):
         self.spark, self.specs, self.landing_root, self.work = spark, dict(specs), landing_root, work.rstrip("/")
         self.sub_path, self.buckets = sub_path, buckets
         self.flows = {n: SilverFlow(spark, s, f"{self.work}/{n}", buckets=buckets) for n, s in self.specs.items()}

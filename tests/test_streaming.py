@@ -149,3 +149,14 @@ def test_events_carry_times_and_stable_ids(spark, tmp_path):
     ev = flow.read_events().collect()
     assert all(e["timestamp"] is not None and e["flow_name"] == "visits_silver" for e in ev)
     assert len({e["id"] for e in ev}) == 3
+
+
+def test_reopened_table_keeps_its_bucket_count(spark, tmp_path):
+    df = scenario(spark)
+    write_arrivals(df, f"{tmp_path}/arrivals", F.col("ingest_time"))
+    first = SilverFlow(spark, SPEC, f"{tmp_path}/out", buckets=3)
+    first.run(stream_arrivals(spark, f"{tmp_path}/arrivals", df.schema), max_batches=1)
+    reopened = SilverFlow(spark, SPEC, f"{tmp_path}/out", buckets=7)
+    assert reopened.buckets == 3
+    reopened.run(stream_arrivals(spark, f"{tmp_path}/arrivals", df.schema))
+    assert {tuple(r) for r in reopened.read_silver().collect()} == EXPECTED_SILVER
