@@ -66,3 +66,32 @@ def test_stream_equals_batch_and_events_read_back(spark, tmp_path):
     assert sum(r["dropped_records"] for r in report) == 1
     assert sum(r["num_output_records"] for r in report) == 5
     assert all(r["expectations"].startswith('[{"name":"patient_present"') for r in report)
+
+
+FIELD = st.text(alphabet=st.sampled_from(list('ab ,"\'xé1')), max_size=6)
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(FIELD, min_size=1, max_size=6), min_size=1, max_size=8), st.booleans())
+def test_positional_parse_matches_python_csv(spark, records, crlf):
+    import csv
+    import io
+
+    from pyspark.sql import types as T
+
+    from ingestflow.operators.parse import parse_stage
+    from ingestflow.specs import Column as SpecColumn
+    from ingestflow.specs import TableSpec
+
+    spec = TableSpec(name="t", columns=tuple(SpecColumn(f"c{i}", T.StringType()) for i in range(4)))
+    lines = []
+    for fields in records:
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(fields)
+        lines.append(buf.getvalue() + ("\r" if crlf else ""))
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, value string")
+    got = {r["i"]: tuple(r)[1:] for r in parse_stage(df, spec, keep=("i",)).collect()}
+    for i, line in enumerate(lines):
+        want = next(csv.reader([line.rstrip("\r")])) if line.rstrip("\r") else []
+        want = (want + [None] * 4)[:4]
+        assert got[i] == tuple(v if v != "" else None for v in want), (line, got[i])
