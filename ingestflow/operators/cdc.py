@@ -67,17 +67,21 @@ def merge_current(previous: DataFrame, batch: DataFrame, spec: TableSpec) -> Dat
     return latest_by_key(both, spec.pkeys, version_order(spec.column_names))
 
 
-def change_feed(before: DataFrame, after: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def change_feed(before: DataFrame, after: DataFrame, keys: Sequence[str], columns: Sequence[str],
+                keys_not_null: bool = False) -> DataFrame:
     """Row-level inserts, updates and deletes between two versions of a keyed table.
 
     One row per key that differs: ``change_type`` is insert, delete or update, and
     ``changed_columns`` names the differing columns in order (NULL equals NULL) for updates.
+    Key parts are matched NULL-safely; with ``keys_not_null`` (the keys can never be NULL, e.g.
+    a drop rule requires them) plain equality is used, which lets the join reuse the key
+    partitioning both sides already have instead of shuffling them again.
     """
     b = before.select(*[F.col(f"`{c}`").alias(f"b_{c}") for c in columns])
     a = after.select(*[F.col(f"`{c}`").alias(f"a_{c}") for c in columns])
     cond = None
     for k in keys:
-        e = F.col(f"b_{k}").eqNullSafe(F.col(f"a_{k}"))
+        e = (F.col(f"b_{k}") == F.col(f"a_{k}")) if keys_not_null else F.col(f"b_{k}").eqNullSafe(F.col(f"a_{k}"))
         cond = e if cond is None else cond & e
     # Presence markers: a key part may itself be NULL, so use a non-null flag per side.
     b = b.withColumn("_in_b", F.lit(True))

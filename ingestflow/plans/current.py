@@ -90,7 +90,8 @@ def encounters_change_feed(spark: SparkSession, root: str, cutoff: str = MID_YEA
     staged = read_table(spark, root, "encounters")
     before = current_rows(staged.filter(F.col("ingest_time") < F.lit(cutoff).cast("timestamp")), spec)
     after = current_rows(staged, spec)
-    return change_feed(before, after, spec.pkeys, spec.column_names)
+    # The drop rules keep only rows with an encounter_id, so the key is never NULL here.
+    return change_feed(before, after, spec.pkeys, spec.column_names, keys_not_null=True)
 
 
 def late_file_report(spark: SparkSession, root: str) -> DataFrame:
