@@ -23,8 +23,6 @@ def test_matches_expected_sql(spark, request, folder, job, sql):
 
 
 def test_json_helpers_on_odd_documents(spark):
-    from pyspark.sql import functions as F
-
     from ingestflow.functions.json import json_compact, json_members, json_valid
 
     # made-up JSON documents for the test
