@@ -34,3 +34,17 @@ def run_batches(writer: DataStreamWriter, max_batches: int, interval: str = "1 s
     finally:
         query.stop()
     return query
+
+
+def run_all_available(writers: list[DataStreamWriter]) -> list[StreamingQuery]:
+    """Start every writer with ``availableNow`` and wait for all; the first failure stops the rest
+    and is raised."""
+    queries = [w.trigger(availableNow=True).start() for w in writers]
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            if query.isActive:
+                query.stop()
+    return queries

@@ -1,8 +1,8 @@
 """The whole refresh for every spec: landed files -> bronze -> stage -> silver and quarantine.
 
 One refresh takes the files each entity has not seen yet and stops: all bronze streams run
-concurrently, then each entity's stage stream (parsing the new bronze rows by position) feeds its
-silver flow. A full refresh discards this pipeline's tables and checkpoints first, so the rebuild
+concurrently, then all entities' stage streams (parsing the new bronze rows by position) feed their
+silver flows concurrently. A full refresh discards this pipeline's tables and checkpoints first, so the rebuild
 equals a first run.
 """
 
@@ -18,6 +18,7 @@ from ingestflow.sources.files import RAW_LINES, ingest_lines, resource_path
 from ingestflow.sources.sinks import full_refresh
 from ingestflow.specs import TableSpec
 from ingestflow.streaming.bronze import ingest_resources
+from ingestflow.streaming.control import run_all_available
 from ingestflow.streaming.upsert import SilverFlow
 
 BRONZE_SCHEMA = T.StructType([RAW_LINES.fields[0], T.StructField("ingest_time", T.TimestampType()),
@@ -43,11 +44,13 @@ class Pipeline:
                           for n, s in self.specs.items()}
         sources = {n: ingest_lines(self.spark, resource_path(self.landing_root, n, self.sub_path)) for n in self.specs}
         ingest_resources(self.spark, sources, list(self.specs), self.bronze_root)
+        writers = []
         for name, flow in self.flows.items():
             spec = self.specs[name]
             bronze = (self.spark.readStream.schema(BRONZE_SCHEMA).option("maxFileAge", "3650d")
                            .parquet(f"{self.bronze_root}/{name}"))
-            flow.run(parse_stage(drop_headers(bronze, spec.header_prefixes), spec))
+            writers.append(flow.writer(parse_stage(drop_headers(bronze, spec.header_prefixes), spec)))
+        run_all_available(writers)
         return self.flows
 
 

@@ -55,3 +55,18 @@ def test_resource_names_and_paths():
     assert resource_list(" patients, encounters ,,claims ") == ["patients", "encounters", "claims"]
     assert resource_path("/root/", "patients", "") == "/root/patients"
     assert resource_path("/root", "patients", "/csv/") == "/root/csv/patients"
+
+
+def test_entities_refresh_together(spark, tmp_path):
+    land = str(tmp_path / "landing")
+    # made-up drops of two entities
+    _write(f"{land}/encounters/r1_encounters.csv",
+           [HEADER, "e1,2024-01-01T00:00:00Z,,p1,o,pr,pay,wellness,1,d,1.00,10,5,,"], 1_700_000_000)
+    _write(f"{land}/conditions/r1_conditions.csv",
+           ["START,STOP,PATIENT,ENCOUNTER,SYSTEM,CODE,DESCRIPTION", "2024-01-01,,p1,e1,S,0042,Fever",
+            "2024-01-01,,,e1,S,7,no patient"], 1_700_000_000)
+    specs = {"encounters": bundled_spec("encounters"), "conditions": bundled_spec("conditions")}
+    flows = Pipeline(spark, specs, land, str(tmp_path / "work")).refresh()
+    assert flows["encounters"].read_silver().count() == 1
+    assert [r["condition_code"] for r in flows["conditions"].read_silver().collect()] == ["0042"]
+    assert flows["conditions"].read_quarantine().count() == 1
