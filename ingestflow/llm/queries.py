@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestflow.llm import decontamination, exact_dedup, line_dedup
+from ingestflow.llm import decontamination, exact_dedup, line_dedup, similar_texts
+from ingestflow.llm import repeated_spans as spans
 from ingestflow.storage import read_table
 
 
@@ -25,3 +26,14 @@ def shared_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, which of the documents with the same text stays."""
     return exact_dedup.exact_duplicates(read_table(spark, sf_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, the group of documents it is linked with by similar five-word shingles."""
+    return similar_texts.similar_groups(read_table(spark, sf_dir, "documents"))
+
+
+def repeated_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, how many words lie in long repeated sequences, and what stays without them."""
+    return spans.remove_repeated_spans(read_table(spark, sf_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
