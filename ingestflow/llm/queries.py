@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestflow.llm import decontamination, exact_dedup, line_dedup, similar_texts
+from ingestflow.llm import (decontamination, exact_dedup, language_model, line_dedup, mixing,
+                            quality, similar_texts, toxicity)
 from ingestflow.llm import repeated_spans as spans
 from ingestflow.storage import read_table
 
@@ -37,3 +40,42 @@ def repeated_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, how many words lie in long repeated sequences, and what stays without them."""
     return spans.remove_repeated_spans(read_table(spark, sf_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def _scored(spark: SparkSession, sf_dir: str, score: Callable, folds: int, fold: int) -> DataFrame:
+    """Documents with a score learned from the labelled ones outside of one fold."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % folds == fold
+    labelled = docs.where(~held_out).join(read_table(spark, sf_dir, "labels"), "doc_id")
+    return score(docs, labelled).select("doc_id", held_out.alias("held_out"), "score",
+                                        (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document the quality score of its text; a quarter is kept out of the learning."""
+    return _scored(spark, sf_dir, quality.score_quality, 4, 2)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document the toxicity score of its text; a third is kept out of the learning."""
+    return _scored(spark, sf_dir, toxicity.score_toxicity, 3, 1)
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document its probability under a model of nine tenths of the corpus."""
+    docs = read_table(spark, sf_dir, "documents").select(
+        "doc_id", "text", (F.crc32(F.col("doc_id").cast("string")) % 10 != 0).alias("train"))
+    return language_model.score_by_language_model(docs, "train").select(
+        "doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+        "base_score", "score")
+
+
+#: Shares of the training mix by language.
+LANGUAGE_SHARES = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
+
+
+def language_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often to train on each document for the mix to meet the languages' target shares."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    labelled = docs.join(read_table(spark, sf_dir, "labels").select("doc_id"), "doc_id", "left_semi")
+    return mixing.mix_to_targets(docs, labelled, LANGUAGE_SHARES).drop("text")

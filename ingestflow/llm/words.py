@@ -18,10 +18,12 @@ _BACK = pow(_STEP, -1, 2**64)
 
 
 class Words(NamedTuple):
-    """``hashes`` of all words; text ``i`` has those from ``first[i]`` up to ``first[i + 1]``."""
+    """``hashes`` of all words; text ``i`` has those from ``first[i]`` up to ``first[i + 1]``. The
+    bytes of word ``j`` begin at ``at[j]`` of all texts' bytes."""
 
     hashes: np.ndarray
     first: np.ndarray
+    at: np.ndarray
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -57,22 +59,23 @@ def hash_words(texts: pa.Array, lower: bool = True) -> Words:
     """Hash every word (a run of anything but ASCII white space), A-Z lower-cased if ``lower``."""
     data, at = text_bytes(texts)
     if not len(data):
-        return Words(np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
+        return Words(np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64), at[:0])
     inside = ~_SPACE[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     edges = at[:-1][at[:-1] < len(data)]
     begins[edges] = inside[edges]
-    first = np.searchsorted(np.flatnonzero(begins), at)
+    places = np.flatnonzero(begins)
+    first = np.searchsorted(places, at)
     letters = (_LOWER[data] if lower else data)[inside]
     start = np.flatnonzero(begins[inside])
     if not len(start):
-        return Words(np.zeros(0, np.uint64), first)
+        return Words(np.zeros(0, np.uint64), first, places)
     length = np.diff(start, append=len(letters))
     place = np.arange(len(letters)) - np.repeat(start, length)
     weight = mix(np.arange(1, length.max() + 1))[place]
     sums = np.add.reduceat((letters.astype(np.uint64) + np.uint64(1)) * weight, start)
-    return Words(mix(sums + length.astype(np.uint64)), first)
+    return Words(mix(sums + length.astype(np.uint64)), first, places)
 
 
 class Spans:
