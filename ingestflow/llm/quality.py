@@ -73,7 +73,7 @@ def score_texts(docs: DataFrame, model, text_col: str, name: str) -> DataFrame:
 
 
 def score_quality(docs: DataFrame, labelled: DataFrame, label_col: str = "quality",
-                  text_col: str = "text", sample_per_label: int = 2000) -> DataFrame:
+                  text_col: str = "text", sample_per_label: int = 800) -> DataFrame:
     """``docs`` with ``score``, from 0 to 1: how likely the text is a good one.
 
     Every passage of a text is encoded; learned gated attention weighs the passages, so that a few

@@ -48,27 +48,33 @@ class Parts:
         nth -= np.repeat(nth[np.cumsum(length) - length], length)
         value = mix(nth + 99) * sign.astype(np.uint64) * letter
         self.key = np.add.reduceat(value, np.cumsum(length) - length) if len(length) else value
-        codes, of, weights = [], [], []
+        self.steps, square = [], np.zeros(self.n_words)
+        owner, sign = owner.astype(np.int32), sign.astype(np.int32)
         for j, k in _STEPS:
             i = np.flatnonzero(place + k < length[owner])
-            codes.append((sign[i] * 32 + sign[i + j]) * 32 + sign[i + k])
-            of.append(owner[i])
-            weights.append(np.full(len(i), _DECAY ** (k - 2), np.float32))
-        self.codes, self.of, weight = (np.concatenate(x) for x in (codes, of, weights))
-        norm = np.sqrt(np.bincount(self.of, weight**2, minlength=self.n_words))
-        self.weight = weight / norm[self.of]
+            weight = _DECAY ** (k - 2)
+            self.steps.append(((sign[i] * 32 + sign[i + j]) * 32 + sign[i + k], owner[i], weight))
+            square += weight**2 * np.bincount(owner[i], minlength=self.n_words)
+        self.norm = np.sqrt(np.maximum(square, 1e-9))
 
     def dot(self, table: np.ndarray) -> np.ndarray:
         """Per word the sum of its subsequences' values."""
-        return np.bincount(self.of, self.weight * table[self.codes], minlength=self.n_words)
+        return sum(weight * np.bincount(of, table[codes], minlength=self.n_words)
+                   for codes, of, weight in self.steps) / self.norm
+
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        """Per subsequence the sum of its words' values."""
+        return sum(weight * np.bincount(codes, (values / self.norm)[of], minlength=N_CODES)
+                   for codes, of, weight in self.steps)
 
     def dense(self, words: np.ndarray) -> np.ndarray:
         """The chosen words as rows with a column per subsequence."""
         row = np.full(self.n_words, -1)
         row[words] = np.arange(len(words))
-        pick = row[self.of] >= 0
         out = np.zeros((len(words), N_CODES), np.float32)
-        np.add.at(out, (row[self.of[pick]], self.codes[pick]), self.weight[pick])
+        for codes, of, weight in self.steps:
+            pick = row[of] >= 0
+            np.add.at(out, (row[of[pick]], codes[pick]), weight / self.norm[of[pick]])
         return out
 
     def worst(self, values: np.ndarray) -> np.ndarray:
@@ -82,7 +88,7 @@ class ToxicityModel:
     """A support vector machine on words of labelled sentences, with the kernel approximated from
     landmark words (Nystroem). A text is as toxic as its most toxic word."""
 
-    def __init__(self, texts: list[str], labels: np.ndarray, landmarks: int = 600, rounds: int = 4):
+    def __init__(self, texts: list[str], labels: np.ndarray, landmarks: int = 400, rounds: int = 4):
         parts, toxic = Parts(pa.array(texts, pa.string())), np.asarray(labels) == 1
         fit = np.arange(len(texts)) % 4 > 0  # the others tell how to read the values of unseen texts
         pairs = np.unique(parts.text * parts.n_words + parts.word)
@@ -93,8 +99,8 @@ class ToxicityModel:
                                           minlength=parts.n_words)[same] for kind in (toxic & fit, ~toxic & fit))
         n_toxic, n_clean = toxic.sum(), (~toxic).sum()
         # To begin with, a subsequence counts by how much more often toxic sentences' words have it.
-        own = np.bincount(parts.codes, (parts.weight * in_toxic[parts.of] / n_toxic), minlength=N_CODES)
-        other = np.bincount(parts.codes, (parts.weight * in_clean[parts.of] / n_clean), minlength=N_CODES)
+        own = parts.spread(in_toxic / n_toxic)
+        other = parts.spread(in_clean / n_clean)
         self.table = np.log((own + 1 / n_toxic) / (other + 1 / n_toxic)) / 4
         self.keys, self.extra, self.offset = np.zeros(1, np.uint64), np.zeros(1), 0.0
         rng = np.random.default_rng(1)
@@ -135,7 +141,7 @@ class ToxicityModel:
         values, vectors = np.linalg.eigh((1 - _EQUAL) * basis @ basis.T + _EQUAL * np.eye(len(marks)))
         root = vectors / np.sqrt(np.maximum(values, 1e-2))
         chosen = np.concatenate([good, bad])
-        kernel = np.concatenate([parts.dense(chosen[i:i + 200]) @ basis.T for i in range(0, len(chosen), 200)])
+        kernel = np.concatenate([parts.dense(chosen[i:i + 100]) @ basis.T for i in range(0, len(chosen), 100)])
         kernel = (1 - _EQUAL) * kernel + _EQUAL * (parts.key[chosen][:, None] == keys)
         x, y = kernel @ root, np.where(np.arange(len(chosen)) < len(good), 1.0, -1.0)
         share = np.where(y > 0, 0.5 / len(good), 0.5 / len(bad))
@@ -156,7 +162,7 @@ class ToxicityModel:
 
 
 def score_toxicity(docs: DataFrame, labelled: DataFrame, label_col: str = "toxic",
-                   text_col: str = "text", sample_per_label: int = 2000) -> DataFrame:
+                   text_col: str = "text", sample_per_label: int = 800) -> DataFrame:
     """``docs`` with ``score``, from 0 to 1: how likely the text is toxic.
 
     Words are compared by the short letter sequences that they share, gaps allowed, so an insult is
