@@ -22,8 +22,7 @@ from ingestflow.storage import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Without the documents that are toxic at a score of 0.7 or more."""
-    labelled = docs.select("doc_id", "text").join(read_table(spark, sf_dir, "labels"), "doc_id")
-    return score_toxicity(docs, labelled).where("score < 0.7").select(*docs.columns)
+    return score_toxicity(docs, read_table(spark, sf_dir, "labels")).where("score < 0.7").select(*docs.columns)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +45,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def weigh_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document, with how often to train on it."""
-    labelled = docs.join(read_table(spark, sf_dir, "labels").select("doc_id"), "doc_id", "left_semi")
-    return mix_to_targets(docs, labelled, LANGUAGE_SHARES)
+    return mix_to_targets(docs, docs, LANGUAGE_SHARES)
 
 
 STAGES = [

@@ -74,12 +74,12 @@ def _rate(p: Column, steps: list[np.ndarray]) -> Column:
     return rate
 
 
-def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
-                   domain_col: str = "lang", text_col: str = "text", total_tokens: float | None = None,
-                   sample_per_domain: int = 1000, tolerance: float = 1e-4, max_steps: int = 40) -> DataFrame:
+def mix_to_targets(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
+                   domain_col: str = "lang", id_col: str = "doc_id", text_col: str = "text", total_tokens: float | None = None,
+                   sample_per_domain: int = 500, tolerance: float = 1e-4, max_steps: int = 40) -> DataFrame:
     """``docs`` with ``n_tokens``, ``rate`` and ``copies``: how often to train on each document.
 
-    A classifier learned from ``labelled`` (at most ``sample_per_domain`` documents per domain) gives
+    A classifier learned from ``labels`` (at most ``sample_per_domain`` documents per domain) gives
     each document a probability for each domain of ``targets``. A document read ``rate`` times adds
     its words to every domain by those. Rates of zero or more are fitted by projected gradient
     descent on the squared distance between the domains' expected words and their targets, starting
@@ -95,7 +95,7 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     Columns named like a result are replaced.
     """
     scratch = Scratch(docs.sparkSession, "mixing")
-    sample = labelled_sample(labelled, domain_col, text_col, sample_per_domain, list(targets))
+    sample = labelled_sample(docs, labels, domain_col, id_col, text_col, sample_per_domain, list(targets))
     domains = [d for d in targets if (sample["label"] == d).any()]
     if not domains:
         count = F.size(F.split(F.trim(F.coalesce(F.col(text_col), F.lit(""))), r"\s+")).cast("long")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from ingestflow.llm.words import hash_words, owners, text_bytes
+from ingestflow.llm.words import hash_words, owners, pieces, text_bytes
 
 #: Bytes of a passage.
 PASSAGE = 400
@@ -19,12 +19,7 @@ N_KINDS = 55
 WIDTH = N_KINDS + 3
 
 
-def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """One vector per passage and the number of its text; every text has at least one passage.
-
-    A vector holds the share of each kind of byte, of capitals, of words, and of words that repeat
-    the one before.
-    """
+def _encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, at = text_bytes(texts)
     n = np.maximum(1, -(-np.diff(at) // PASSAGE))
     start = np.cumsum(n) - n
@@ -43,3 +38,18 @@ def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     vectors[:, N_KINDS + 1] = np.bincount(of_byte[words.at], minlength=total)
     vectors[:, N_KINDS + 2] = np.bincount(of_byte[words.at], again, minlength=total)
     return vectors / length[:, None], np.repeat(np.arange(len(n)), n)
+
+
+def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """One vector per passage and the number of its text; every text has at least one passage.
+
+    A vector holds the share of each kind of byte, of capitals, of words, and of words that repeat
+    the one before.
+    """
+    vectors, numbers, done = [np.zeros((0, WIDTH), np.float32)], [np.zeros(0, np.int64)], 0
+    for piece in pieces(pa.RecordBatch.from_arrays([texts], ["text"])):
+        found, text = _encode(piece.column("text"))
+        vectors.append(found)
+        numbers.append(text + done)
+        done += piece.num_rows
+    return np.concatenate(vectors), np.concatenate(numbers)

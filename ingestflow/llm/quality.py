@@ -72,18 +72,18 @@ def score_texts(docs: DataFrame, model, text_col: str, name: str) -> DataFrame:
     return docs.withColumn(name, score(F.coalesce(F.col(text_col), F.lit(""))))
 
 
-def score_quality(docs: DataFrame, labelled: DataFrame, label_col: str = "quality",
+def score_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col: str = "doc_id",
                   text_col: str = "text", sample_per_label: int = 800) -> DataFrame:
     """``docs`` with ``score``, from 0 to 1: how likely the text is a good one.
 
     Every passage of a text is encoded; learned gated attention weighs the passages, so that a few
     telling ones can decide; their weighted mean is scored. Only documents carry labels (0 or 1, in
-    ``labelled``); at most ``sample_per_label`` of each are used for learning.
+    ``labels``); at most ``sample_per_label`` of each are used for learning.
 
     NULL texts count as empty; rows with a NULL label teach nothing; repeated rows score alike. With
     no labelled row of either kind every score is 0.5. A column named ``score`` is replaced.
     """
-    sample = labelled_sample(labelled, label_col, text_col, sample_per_label, [0, 1])
+    sample = labelled_sample(docs, labels, label_col, id_col, text_col, sample_per_label, [0, 1])
     if sample["label"].nunique() < 2:
         return docs.withColumn("score", F.lit(0.5))
     return score_texts(docs, QualityModel(list(sample["text"]), sample["label"].to_numpy()), text_col, "score")

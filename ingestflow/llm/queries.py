@@ -46,8 +46,7 @@ def _scored(spark: SparkSession, sf_dir: str, score: Callable, folds: int, fold:
     """Documents with a score learned from the labelled ones outside of one fold."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % folds == fold
-    labelled = docs.where(~held_out).join(read_table(spark, sf_dir, "labels"), "doc_id")
-    return score(docs, labelled).select("doc_id", held_out.alias("held_out"), "score",
+    return score(docs, read_table(spark, sf_dir, "labels").where(~held_out)).select("doc_id", held_out.alias("held_out"), "score",
                                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
@@ -77,5 +76,4 @@ LANGUAGE_SHARES = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
 def language_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often to train on each document for the mix to meet the languages' target shares."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
-    labelled = docs.join(read_table(spark, sf_dir, "labels").select("doc_id"), "doc_id", "left_semi")
-    return mixing.mix_to_targets(docs, labelled, LANGUAGE_SHARES).drop("text")
+    return mixing.mix_to_targets(docs, docs, LANGUAGE_SHARES).drop("text")

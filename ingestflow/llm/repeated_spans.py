@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ingestflow.llm.scratch import Scratch, broadcast_if_small
+from ingestflow.llm.scratch import Scratch
 from ingestflow.llm.words import Spans, hash_words, owners, pieces, text_bytes
 
 #: Words of an anchor. Short enough for many windows to share one, long enough to be rare.
@@ -139,8 +139,8 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.count("*").alias("places"), F.min(F.struct("id", "mark", "at", "n")).alias("one")))
     single = branching.groupBy("one.id", "one.mark").agg(
         F.collect_list(F.struct("one.at", "one.n", "anchor", "path")).alias("paths"))
-    edges = scratch.table("edges", at_text(broadcast_if_small(scratch.table("single", single)), "inner")
-                          .select("text", "paths").mapInArrow(_edges(window), _EDGES))
+    edges = scratch.table("edges", at_text(single, "inner").select("text", "paths")
+                          .mapInArrow(_edges(window), _EDGES))
     repeated = edges.groupBy("anchor", "edge").agg(F.count("*").alias("paths")).where("paths > 1")
     bits = edges.join(scratch.table("repeated", repeated), ["anchor", "edge"]).groupBy(
         "anchor", "path").agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("edges"))

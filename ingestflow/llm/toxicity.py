@@ -161,20 +161,20 @@ class ToxicityModel:
         return sigmoid(self.line[0] * parts.worst(self._words(parts)) + self.line[1])
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, label_col: str = "toxic",
+def score_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: str = "doc_id",
                    text_col: str = "text", sample_per_label: int = 800) -> DataFrame:
     """``docs`` with ``score``, from 0 to 1: how likely the text is toxic.
 
     Words are compared by the short letter sequences that they share, gaps allowed, so an insult is
     also known with other endings or with characters put in. Only documents carry labels (0 or 1, in
-    ``labelled``): all sentences of a clean one teach clean words, and of a toxic one the word that
+    ``labels``): all sentences of a clean one teach clean words, and of a toxic one the word that
     looks most toxic counts, found anew in each round. At most ``sample_per_label`` documents of each
     label are used for learning.
 
     NULL texts count as empty and score low; rows with a NULL label teach nothing; repeated rows
     score alike. Without labelled rows of both kinds every score is 0. A column ``score`` is replaced.
     """
-    sample = labelled_sample(labelled, label_col, text_col, sample_per_label, [0, 1])
+    sample = labelled_sample(docs, labels, label_col, id_col, text_col, sample_per_label, [0, 1])
     if sample["label"].nunique() < 2:
         return docs.withColumn("score", F.lit(0.0))
     return score_texts(docs, ToxicityModel(list(sample["text"]), sample["label"].to_numpy()), text_col, "score")

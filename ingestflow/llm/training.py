@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -10,14 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def labelled_sample(docs: DataFrame, label_col: str, text_col: str, per_label: int,
-                    labels: list) -> pd.DataFrame:
-    """Columns ``text`` and ``label``: for each of ``labels`` up to ``per_label`` distinct texts, picked by
-    a hash of the text, so that the choice depends on nothing else."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    parts = [docs.where(F.col(label_col) == label).select(text.alias("text"), F.col(label_col).alias("label")).distinct()
-             .orderBy(F.xxhash64("text"), "text").limit(per_label).toPandas() for label in labels]
-    return pd.concat(parts, ignore_index=True)
+def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str, text_col: str,
+                    per_label: int, values: list) -> pd.DataFrame:
+    """Columns ``text`` and ``label``: the distinct texts of up to ``per_label`` documents for each of
+    ``values``.
+
+    ``labels`` has ids and labels. Documents are picked by a hash of their id, before any text is
+    read, so only the picked ids (at most ``per_label`` for each value) travel to the texts.
+    """
+    picked = reduce(DataFrame.unionByName, [
+        labels.where(F.col(label_col) == value).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
+        .orderBy(F.xxhash64("id", F.lit(11)), "id").limit(per_label) for value in values])
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    return (texts.join(F.broadcast(picked), "id").select("text", "label").toPandas()
+            .drop_duplicates().sort_values(["label", "text"], ignore_index=True)
+            .sample(frac=1, random_state=1, ignore_index=True))
 
 
 def descend(values: list[np.ndarray], gradients: Callable, steps: int, rate: float = 0.02) -> None:
