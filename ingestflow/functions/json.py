@@ -24,9 +24,15 @@ def _wrapped(doc: Column, value_type: str) -> Column:
 
 
 def json_valid(doc) -> Column:
-    """TRUE when the text is one well-formed JSON value; NULL for NULL text."""
+    """TRUE when the text is one well-formed JSON value; NULL for NULL text.
+
+    A member after the document must still be there, and no third one: text that closes the wrapper
+    itself or adds members to it is not one value.
+    """
     d = _c(doc)
-    return F.when(d.isNotNull(), _wrapped(d, "string")["_bad"].isNull() & (F.trim(d) != ""))
+    closed = F.from_json(F.concat(F.lit('{"v":'), d, F.lit(',"end":0}')), "map<string,string>", STRICT_OPTIONS)
+    return F.when(d.isNotNull(), _wrapped(d, "string")["_bad"].isNull() & (F.trim(d) != "")
+                  & F.coalesce(F.size(F.map_keys(closed)) == 2, F.lit(False)))
 
 
 def quote_json_string(text: Column) -> Column:
@@ -53,7 +59,7 @@ def json_members(doc) -> Column:
     d = _c(doc)
     texts = _wrapped(d, "map<string,string>")
     typed = _wrapped(d, "map<string,variant>")
-    ok = texts["_bad"].isNull() & texts["v"].isNotNull()
+    ok = json_valid(d) & texts["_bad"].isNull() & texts["v"].isNotNull()
     entries = F.arrays_zip(F.map_entries(texts["v"]).alias("t"), F.map_values(typed["v"]).alias("x"))
     members = F.transform(entries, lambda e, i: F.struct(
         i.cast("int").alias("pos"), e["t"]["key"].alias("key"),

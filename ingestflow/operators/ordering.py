@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ingestflow.storage import workspace
+
 
 def top_k(df: DataFrame, order_by: Sequence[Column], k: int = 1) -> DataFrame:
     """The first ``k`` rows under ``order_by`` with a 1-based ``rank``.
@@ -22,12 +24,17 @@ def global_rank(df: DataFrame, order_by: Sequence[Column]) -> DataFrame:
     """Every row with its 1-based position under ``order_by`` (ties take consecutive ranks).
 
     A range-partitioned sort, per-partition row numbers and a broadcast of per-partition offsets
-    (one small row per partition), so no single task holds the whole table.
+    (one small row per partition), so no single task holds the whole table. The sorted rows are
+    written with their partition first: partition bounds are sampled, so counts and row numbers
+    agree only when both come from the same sort.
     """
     # Identical rows tie on every column; the row id lets the range partitioner split such runs.
     full = [*order_by, F.col("_rid")]
     ordered = df.withColumn("_rid", F.monotonically_increasing_id()).orderBy(*full)
-    with_pid = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
+    placed = ordered.withColumn("_pid", F.spark_partition_id())
+    folder = workspace(df.sparkSession, "rank")
+    placed.write.parquet(folder)
+    with_pid = df.sparkSession.read.schema(placed.schema).parquet(folder).withColumn(
         "_pos", F.row_number().over(Window.partitionBy("_pid").orderBy(*full)))
     counts = with_pid.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn("_offset", F.coalesce(

@@ -51,5 +51,7 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 
 def read_exported_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    return (spark.read.schema(schema).options(**{**CSV_WRITE_OPTIONS, "multiLine": "true", "mode": "FAILFAST"})
+    # A NULL is written as nothing and empty text as two quotes, so no text may stand for NULL here.
+    options = CSV_WRITE_OPTIONS | {"multiLine": "true", "mode": "FAILFAST", "emptyValue": "", "nullValue": "\x00"}
+    return (spark.read.schema(schema).options(**options)
                  .csv(path))
