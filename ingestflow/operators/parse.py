@@ -49,11 +49,21 @@ def with_entity(df: DataFrame, path: str = "file_metadata.file_path", name: str
     return df.withColumn(name, folder(path))
 
 
+#: How values are written in the drops: ISO-8601 times and dates, plain decimal numbers; spaces may surround them.
+DATE_FORMAT = r"\d{4}-\d{2}-\d{2}"
+TIME_FORMAT = DATE_FORMAT + r"[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?"
+NUMBER_FORMAT = r"[+-]?(\d+(\.\d*)?|\.\d+)"
+
+
 def typed(field_text: Column, dtype: T.DataType) -> Column:
-    """Convert CSV text to a column type; text that does not convert becomes NULL."""
+    """Convert CSV text to a column type; text not written in the type's format becomes NULL.
+
+    A cast alone would take more: ``10:15`` as a time of today, ``2024`` as a date, ``NaN`` as a number.
+    """
     if isinstance(dtype, T.StringType):
         return field_text
-    return field_text.try_cast(dtype)
+    written = {T.DateType: DATE_FORMAT, T.TimestampType: TIME_FORMAT}.get(type(dtype), NUMBER_FORMAT)
+    return F.when(field_text.rlike(rf"^\s*{written}\s*$"), field_text.try_cast(dtype))
 
 
 def parse_fields(value: Column, columns: Sequence[str]) -> Column:
@@ -68,7 +78,7 @@ def parse_fields(value: Column, columns: Sequence[str]) -> Column:
 def parse_stage(df: DataFrame, spec: TableSpec, value: str = "value", keep: Iterable[str] = ("file_metadata", "ingest_time")) -> DataFrame:
     """Parse raw lines by position into the spec's typed columns, keeping the ``keep`` columns.
 
-    Works on streaming input. One parse per line; conversions use ``try_cast`` so bad numbers and
+    Works on streaming input. One parse per line; conversions are strict (:func:`typed`): bad numbers and
     impossible dates become NULL instead of failing the batch.
     """
     keep = [k for k in keep if k in df.columns]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ingestflow.operators.cdc import change_feed, current_rows
@@ -117,12 +117,18 @@ def late_file_report(spark: SparkSession, root: str) -> DataFrame:
                    .select("dataset", "file_path", "file_modification_time", "ingest_time", "newer_files_before"))
 
 
+def _digest(*columns: str) -> Column:
+    """16 bytes that tell rows apart by the given columns, times to the microsecond."""
+    text = F.to_json(F.struct(*columns), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+    return F.unhex(F.md5(text))
+
+
 def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
     """Per staged entity: rows, exact repeats, same-file key conflicts and keys spread over files.
 
-    The five tables are mapped to one shape (dataset, key, file, entity columns, whole row; the
-    last three as exact JSON text) and counted together from one aggregate over one union,
-    instead of separate passes per table.
+    The five tables are mapped to one shape (dataset and digests of key, file, entity columns and
+    whole row) and counted together from one aggregate over one union, instead of separate passes
+    per table.
     """
     from ingestflow.storage import STAGED_ENTITIES
 
@@ -131,10 +137,10 @@ def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
         spec = bundled_spec(name)
         df = read_table(spark, root, name)
         parts.append(df.select(F.lit(name).alias("dataset"),
-                               F.to_json(F.struct(*spec.pkeys)).alias("key"),
-                               F.col("file_metadata.file_path").alias("file"),
-                               F.to_json(F.struct(*spec.column_names)).alias("entity_row"),
-                               F.to_json(F.struct(*df.columns)).alias("row")))
+                               _digest(*spec.pkeys).alias("key"),
+                               _digest("file_metadata.file_path").alias("file"),
+                               _digest(*spec.column_names).alias("entity_row"),
+                               _digest(*df.columns).alias("row")))
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)

@@ -7,7 +7,9 @@ what they return is what the maintained tables hold after every drop has been in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestflow.operators.parse import drop_headers, parse_stage
@@ -17,9 +19,10 @@ from ingestflow.plans.expected_sql import silver_sql as _silver_sql
 from ingestflow.sources.files import RAW_LINES
 from ingestflow.sources.sinks import clustered_write, export_csv, full_refresh, read_exported_csv
 from ingestflow.specs import TableSpec, bundled_spec, spec_from_json
-from ingestflow.storage import STAGED_ENTITIES, read_table, workspace
-from ingestflow.streaming.bronze import ingest_resources, read_bronze, refresh_entity
-from ingestflow.streaming.replay import stream_arrivals, utc_now_run_id, write_arrivals
+from ingestflow.storage import STAGED_ENTITIES, list_dirs, read_table, workspace
+from ingestflow.streaming.bronze import ingest_resources, read_bronze, refresh_entity, stream_bronze
+from ingestflow.streaming.replay import (land_arrivals, stream_arrivals, time_key, utc_now_run_id,
+                                         write_arrivals)
 from ingestflow.streaming.upsert import SilverFlow
 
 
@@ -27,24 +30,24 @@ from ingestflow.streaming.upsert import SilverFlow
 # Silver flows over staged history
 # ---------------------------------------------------------------------------------------------
 
-def stage_arrivals(spark: SparkSession, staged: DataFrame, path: str, per: str = "ingest") -> DataFrame:
-    """Replay a staged table as a stream: one batch per ingest time (``per='ingest'``) or per file."""
-    if per == "ingest":
-        by, order = F.col("ingest_time"), F.col("ingest_time")
-    else:
-        by = F.col("file_metadata.file_path")
-        order = F.struct(F.col("ingest_time"), F.col("file_metadata.file_path"))
-    write_arrivals(staged, path, by, order)
-    return stream_arrivals(spark, path, staged.schema)
+def replay_staged(staged: DataFrame, flow: SilverFlow, path: str, by: Column) -> Iterator[str]:
+    """Let a staged table arrive again, one refresh of ``flow`` for each value of ``by``."""
+    spark = staged.sparkSession
+    write_arrivals(staged, f"{path}/waiting", by)
+    for name in land_arrivals(spark, f"{path}/waiting", f"{path}/landed"):
+        flow.run(stream_arrivals(spark, f"{path}/landed", staged.schema))
+        yield name
 
 
-def run_silver(spark: SparkSession, root: str, entity: str, spec: TableSpec | None = None, per: str = "ingest",
-               work: str | None = None) -> SilverFlow:
-    """Build silver, quarantine and the event log of one staged entity from all of its drops."""
+def run_silver(spark: SparkSession, root: str, entity: str, spec: TableSpec | None = None,
+               by: Column | None = None, work: str | None = None) -> SilverFlow:
+    """Build silver, quarantine and the event log of one staged entity from all of its drops, one
+    batch per ingest time (or per value of ``by``)."""
     work = work or workspace(spark, f"{entity}-flow")
     flow = SilverFlow(spark, spec or bundled_spec(entity), f"{work}/{entity}")
-    stream = stage_arrivals(spark, read_table(spark, root, entity), f"{work}/arrivals/{entity}", per)
-    flow.run(stream)
+    by = time_key(F.col("ingest_time")) if by is None else by
+    for _ in replay_staged(read_table(spark, root, entity), flow, f"{work}/arrivals/{entity}", by):
+        pass
     return flow
 
 
@@ -86,21 +89,16 @@ def late_file_upsert(spark, root):
         "patient_id", "payer_id", "total_claim_cost", "payer_coverage")
 
 
-def silver_layout(flow: SilverFlow) -> DataFrame:
-    """Per key-hash bucket of a silver table: files kept (base and deltas), the base's batch id and
-    the bucket's current rows, to tune ``buckets`` and ``compact_every``."""
-    spark = flow.spark
-    manifest = flow.manifest()
-    layout = spark.createDataFrame([(b, len(vs), vs[0]) for b, vs in sorted(manifest.items())],
-                                   "bucket int, files int, base_batch bigint")
-    rows = (flow.read_versioned().groupBy(flow.bucket().alias("bucket"))
-                .agg(F.count(F.lit(1)).alias("current_rows")))
-    return layout.join(rows, "bucket", "left").na.fill(0, ["current_rows"])
+def rows_by_batch(flow: SilverFlow) -> DataFrame:
+    """Per batch that readers of a silver table merge: the rows it stored and how many are current."""
+    stored = flow.read_stored().groupBy("batch_id").agg(F.count("*").alias("stored_rows"))
+    current = flow.read_versioned().groupBy("batch_id").agg(F.count("*").alias("current_rows"))
+    return stored.join(current, "batch_id", "left").na.fill(0, ["current_rows"])
 
 
 def silver_layout_report(spark: SparkSession, root: str) -> DataFrame:
-    """Storage layout of the encounter silver table after every staged drop was streamed through it."""
-    return silver_layout(run_silver(spark, root, "encounters"))
+    """Rows stored and still current per batch of the encounter silver table, to tell when a snapshot pays."""
+    return rows_by_batch(run_silver(spark, root, "encounters"))
 
 
 EVENT_DETAILS = ("flow_progress struct<status string, metrics struct<num_output_records bigint, "
@@ -129,16 +127,13 @@ def rule_failures(expectations_col: str, name: str):
 
 def quality_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per staged encounter file (one micro-batch each): rule failures, dropped and output rows, as logged."""
-    flow = run_silver(spark, root, "encounters", per="file")
+    flow = run_silver(spark, root, "encounters", by=F.md5("file_metadata.file_path"))
     m = flow_metrics(flow.read_events())
-    per_batch = m.select(F.get(F.col("source_files"), 0).alias("file_path"), "input_records",
-                         rule_failures("expectations", "claim_cost_present").alias("claim_cost_present_failed"),
-                         rule_failures("expectations", "encounter_patient_present").alias("patient_present_failed"),
-                         rule_failures("expectations", "encounter_id_present").alias("encounter_id_present_failed"),
-                         "dropped_records", "output_records")
-    # A very large file is replayed as several batches; its metrics are the sum of theirs.
-    cols = [c for c in per_batch.columns if c != "file_path"]
-    return per_batch.groupBy("file_path").agg(*[F.sum(c).cast("bigint").alias(c) for c in cols])
+    return m.select(F.get(F.col("source_files"), 0).alias("file_path"), "input_records",
+                    rule_failures("expectations", "claim_cost_present").alias("claim_cost_present_failed"),
+                    rule_failures("expectations", "encounter_patient_present").alias("patient_present_failed"),
+                    rule_failures("expectations", "encounter_id_present").alias("encounter_id_present_failed"),
+                    "dropped_records", "output_records")
 
 
 def _entity_totals(flow: SilverFlow, entity: str) -> DataFrame:
@@ -209,14 +204,12 @@ def land_lines(spark: SparkSession, root: str, path: str, entities=None) -> list
     lines = read_table(spark, root, "raw_lines").withColumn("_entity", folder("file_metadata.file_path"))
     if entities is not None:
         lines = lines.filter(F.col("_entity").isin(*entities))
-    groups = write_arrivals(lines, path, F.col("file_metadata.file_path"),
-                            F.struct(F.col("file_metadata.file_modification_time"), F.col("file_metadata.file_path")),
-                            group="_entity")
-    return sorted({g[0] for g in groups})
+    write_arrivals(lines, path, F.md5("file_metadata.file_path"), group="_entity")
+    return [name.removeprefix("_entity=") for name in list_dirs(spark, path)]
 
 
-def _line_streams(spark: SparkSession, landed: str, names, files_per_batch: int | None = None) -> dict[str, DataFrame]:
-    return {n: stream_arrivals(spark, f"{landed}/_entity={n}", RAW_LINES, files_per_batch).drop("_arrival") for n in names}
+def _line_streams(spark: SparkSession, landed: str, names) -> dict[str, DataFrame]:
+    return {n: stream_arrivals(spark, f"{landed}/_entity={n}", RAW_LINES) for n in names}
 
 
 def _bronze_rows(spark: SparkSession, bronze: str, names) -> DataFrame:
@@ -270,15 +263,9 @@ def encounters_lines_to_silver(spark: SparkSession, root: str) -> DataFrame:
     work = workspace(spark, "lines-to-silver")
     spec = bundled_spec("encounters")
     land_lines(spark, root, f"{work}/landing", entities=["encounters"])
-    stream = stream_arrivals(spark, f"{work}/landing/_entity=encounters", RAW_LINES).drop("_arrival")
+    stream = stream_arrivals(spark, f"{work}/landing/_entity=encounters", RAW_LINES)
     refresh_entity(stream, f"{work}/bronze/encounters", f"{work}/bronze/_checkpoints/encounters")
-    from pyspark.sql import types as T
-
-    bronze_schema = T.StructType([RAW_LINES.fields[0], T.StructField("ingest_time", T.TimestampType()),
-                                  RAW_LINES.fields[1], T.StructField("batch_id", T.LongType())])
-    bronze = (spark.readStream.schema(bronze_schema).option("maxFileAge", "3650d")
-                   .parquet(f"{work}/bronze/encounters"))
-    staged = parse_stage(drop_headers(bronze), spec)
+    staged = parse_stage(drop_headers(stream_bronze(spark, f"{work}/bronze", "encounters")), spec)
     flow = SilverFlow(spark, spec, f"{work}/encounters")
     flow.run(staged)
     return flow.read_silver()

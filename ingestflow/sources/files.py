@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 #: Lineage of every landed line: the source file's path, name, size, block and modification time.
 FILE_METADATA = T.StructType([
@@ -26,17 +27,21 @@ def file_lineage(df: DataFrame) -> DataFrame:
         md["file_modification_time"].alias("file_modification_time")))
 
 
+def unseen_files(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that takes every file once, however old: a copy may have lost its file time,
+    and Spark would skip files much older than the newest one."""
+    return spark.readStream.option("maxFileAge", "1000000d")
+
+
 def ingest_lines(spark: SparkSession, path: str, streaming: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
     """Files under ``path`` as one ``value`` row per line with ``file_metadata`` lineage.
 
     Lines split on ``\\n`` only, so a CRLF line keeps its ``\\r`` and blank lines stay rows.
     """
-    reader = spark.readStream if streaming else spark.read
+    reader = unseen_files(spark) if streaming else spark.read
     reader = reader.option("lineSep", "\n")
-    if streaming:
-        reader = reader.option("maxFileAge", "3650d")
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if streaming and max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.text(path)
     return file_lineage(lines).select("file_metadata", "value")
 
@@ -56,7 +61,7 @@ def resource_path(root: str, name: str, sub_path: str | None = None) -> str:
     return "/".join(parts)
 
 
-def infer_csv_schema(spark: SparkSession, path: str, sample_files: int | None = None) -> T.StructType:
+def infer_csv_schema(spark: SparkSession, path: str) -> T.StructType:
     """Infer a CSV schema once, in batch (streams cannot infer): header, inferred types, trimmed."""
     return (spark.read.option("header", True).option("inferSchema", True)
                  .option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True)
@@ -72,18 +77,16 @@ def ingest_csv(spark: SparkSession, path: str, schema: T.StructType | None = Non
     ``corrupt_column`` in the schema, malformed rows keep their raw text there.
     """
     schema = schema or infer_csv_schema(spark, path)
-    reader = spark.readStream if streaming else spark.read
+    reader = unseen_files(spark) if streaming else spark.read
     reader = (reader.schema(schema).option("header", True).option("enforceSchema", False).option("mode", mode)
                     .option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True)
                     .option("escape", '"').option("multiLine", False))
     if corrupt_column:
         reader = reader.option("columnNameOfCorruptRecord", corrupt_column)
-    if streaming:
-        reader = reader.option("maxFileAge", "3650d")
     return file_lineage(reader.csv(path))
 
 
 def stream_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Rows appended to a Parquet table folder since the last checkpointed read."""
-    return spark.readStream.schema(schema).option("maxFileAge", "3650d").parquet(path)
+    return unseen_files(spark).schema(schema).parquet(path)
 

@@ -70,7 +70,7 @@ def delete_own(spark: SparkSession, path: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (markers, manifests) through the Hadoop file system."""
+    """Write a small text file (markers, events) through the Hadoop file system."""
     fs, p = _fs(spark, path)
     out = fs.create(p, True)
     try:
@@ -79,18 +79,10 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
+def move(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename a folder; the parent of ``dst`` is created when missing."""
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)
-    return bool(fs.rename(s, d))
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small text file (markers, manifests) through the Hadoop file system."""
-    fs, p = _fs(spark, path)
-    stream = fs.open(p)
-    try:
-        jvm = spark.sparkContext._jvm
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
+    fs.mkdirs(d.getParent())
+    if not fs.rename(s, d):
+        raise OSError(f"cannot move {src} to {dst}")

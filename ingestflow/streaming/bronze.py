@@ -14,11 +14,17 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ingestflow.operators.parse import DEFAULT_HEADER_PREFIXES, is_header
-from ingestflow.sources.files import RAW_LINES, resource_list
+from ingestflow.sources.files import RAW_LINES, resource_list, stream_table
 from ingestflow.sources.sinks import append_batch
 from ingestflow.storage import list_dirs
+from ingestflow.streaming.control import run_all_available, run_available
+
+#: Lines with their lineage, the time their batch was read and its id.
+BRONZE_SCHEMA = T.StructType([RAW_LINES["file_metadata"], T.StructField("ingest_time", T.TimestampType()),
+                              RAW_LINES["value"], T.StructField("batch_id", T.LongType())])
 
 
 def bronze_batch_writer(table_path: str, prefixes: Sequence[str] = DEFAULT_HEADER_PREFIXES, flow_name: str | None = None):
@@ -53,18 +59,12 @@ def read_bronze_events(spark: SparkSession, bronze_root: str, name: str) -> Data
     return read_events(spark, f"{bronze_root}/{name}/_event_log")
 
 
-def refresh_entity(stream: DataFrame, table_path: str, checkpoint: str, max_batches: int | None = None,
+def refresh_entity(stream: DataFrame, table_path: str, checkpoint: str,
                    prefixes: Sequence[str] = DEFAULT_HEADER_PREFIXES) -> None:
-    """Append unseen lines of one entity to its bronze table, then stop (or after ``max_batches``)."""
-    from ingestflow.streaming.control import run_available, run_batches
-
+    """Append unseen lines of one entity to its bronze table, then stop."""
     name = table_path.rstrip("/").rsplit("/", 1)[-1]
-    writer = (stream.writeStream.foreachBatch(bronze_batch_writer(table_path, prefixes, f"{name}_bronze"))
-                    .option("checkpointLocation", checkpoint))
-    if max_batches is None:
-        run_available(writer)
-    else:
-        run_batches(writer, max_batches)
+    run_available(stream.writeStream.foreachBatch(bronze_batch_writer(table_path, prefixes, f"{name}_bronze"))
+                        .option("checkpointLocation", checkpoint))
 
 
 def ingest_resources(spark: SparkSession, sources: dict[str, DataFrame], names: str | Iterable[str], bronze_root: str,
@@ -72,24 +72,23 @@ def ingest_resources(spark: SparkSession, sources: dict[str, DataFrame], names:
     """Refresh one bronze table per name in ``names`` (a comma-separated list) from its stream.
 
     The entities' streams run concurrently (one query and checkpoint each) and the call returns
-    when every one of them has taken all unseen files.
+    when every one of them has taken all unseen files; the first failure stops the others.
     """
     todo = resource_list(names)
-    queries = [(sources[n].writeStream.foreachBatch(bronze_batch_writer(f"{bronze_root}/{n}", prefixes, f"{n}_bronze"))
-                          .option("checkpointLocation", f"{bronze_root}/_checkpoints/{n}")
-                          .queryName(f"bronze_{n}").trigger(availableNow=True).start()) for n in todo]
-    for q in queries:
-        q.awaitTermination()
+    run_all_available([(sources[n].writeStream.foreachBatch(bronze_batch_writer(f"{bronze_root}/{n}", prefixes, f"{n}_bronze"))
+                                  .option("checkpointLocation", f"{bronze_root}/_checkpoints/{n}")
+                                  .queryName(f"bronze_{n}")) for n in todo])
     return todo
 
 
 def read_bronze(spark: SparkSession, bronze_root: str, name: str) -> DataFrame:
     """All rows of one bronze table (every committed batch)."""
-    from pyspark.sql import types as T
-
-    schema = T.StructType(list(RAW_LINES.fields[:1]) + [T.StructField("ingest_time", T.TimestampType()),
-                                                         RAW_LINES.fields[1], T.StructField("batch_id", T.LongType())])
     path = f"{bronze_root}/{name}"
     if not list_dirs(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+        return spark.createDataFrame([], BRONZE_SCHEMA)
+    return spark.read.schema(BRONZE_SCHEMA).parquet(path)
+
+
+def stream_bronze(spark: SparkSession, bronze_root: str, name: str) -> DataFrame:
+    """Rows appended to one bronze table since the last checkpointed read."""
+    return stream_table(spark, f"{bronze_root}/{name}", BRONZE_SCHEMA)

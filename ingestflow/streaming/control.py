@@ -1,9 +1,7 @@
-"""Running streaming queries to completion or for a bounded number of micro-batches."""
+"""Running streaming queries until no unseen input is left."""
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -14,28 +12,6 @@ def run_available(writer: DataStreamWriter) -> StreamingQuery:
     return query
 
 
-def run_batches(writer: DataStreamWriter, max_batches: int, interval: str = "1 second",
-                timeout_s: float = 600.0) -> StreamingQuery:
-    """Run until ``max_batches`` micro-batches with input have completed, then stop between batches.
-
-    The trigger interval leaves an idle gap after each batch, and the query is stopped only while
-    no trigger is active, so the last completed batch is committed and nothing is cut off midway.
-    """
-    query = writer.trigger(processingTime=interval).start()
-    deadline = time.monotonic() + timeout_s
-    try:
-        while time.monotonic() < deadline and query.isActive:
-            done = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
-            if len(done) >= max_batches and not query.status.get("isTriggerActive", False):
-                break
-            if query.exception() is not None:
-                break
-            time.sleep(0.1)
-    finally:
-        query.stop()
-    return query
-
-
 def run_all_available(writers: list[DataStreamWriter]) -> list[StreamingQuery]:
     """Start every writer with ``availableNow`` and wait for all; the first failure stops the rest
     and is raised."""

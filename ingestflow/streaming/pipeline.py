@@ -11,26 +11,22 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
-from pyspark.sql import types as T
 
 from ingestflow.operators.parse import drop_headers, parse_stage
-from ingestflow.sources.files import RAW_LINES, ingest_lines, resource_path
+from ingestflow.sources.files import ingest_lines, resource_path
 from ingestflow.sources.sinks import full_refresh
 from ingestflow.specs import TableSpec
-from ingestflow.streaming.bronze import ingest_resources
+from ingestflow.streaming.bronze import ingest_resources, stream_bronze
 from ingestflow.streaming.control import run_all_available
 from ingestflow.streaming.upsert import SilverFlow
 
-BRONZE_SCHEMA = T.StructType([RAW_LINES.fields[0], T.StructField("ingest_time", T.TimestampType()),
-                              RAW_LINES.fields[1], T.StructField("batch_id", T.LongType())])
-
 
 class Pipeline:
     def __init__(self, spark: SparkSession, specs: Mapping[str, TableSpec], landing_root: str, work: str,
-                 sub_path: str | None = None, buckets: int | None = None):
+                 sub_path: str | None = None):
         self.spark, self.specs, self.landing_root, self.work = spark, dict(specs), landing_root, work.rstrip("/")
-        self.sub_path, self.buckets = sub_path, buckets
-        self.flows = {n: SilverFlow(spark, s, f"{self.work}/{n}", buckets=buckets) for n, s in self.specs.items()}
+        self.sub_path = sub_path
+        self.flows = {n: SilverFlow(spark, s, f"{self.work}/{n}") for n, s in self.specs.items()}
 
     @property
     def bronze_root(self) -> str:
@@ -40,15 +36,12 @@ class Pipeline:
         """Run one (incremental or full) refresh of every entity."""
         if full:
             full_refresh(self.spark, [self.bronze_root, *[f.root for f in self.flows.values()]])
-            self.flows = {n: SilverFlow(self.spark, s, f"{self.work}/{n}", buckets=self.buckets)
-                          for n, s in self.specs.items()}
         sources = {n: ingest_lines(self.spark, resource_path(self.landing_root, n, self.sub_path)) for n in self.specs}
         ingest_resources(self.spark, sources, list(self.specs), self.bronze_root)
         writers = []
         for name, flow in self.flows.items():
             spec = self.specs[name]
-            bronze = (self.spark.readStream.schema(BRONZE_SCHEMA).option("maxFileAge", "3650d")
-                           .parquet(f"{self.bronze_root}/{name}"))
+            bronze = stream_bronze(self.spark, self.bronze_root, name)
             writers.append(flow.writer(parse_stage(drop_headers(bronze, spec.header_prefixes), spec)))
         run_all_available(writers)
         return self.flows

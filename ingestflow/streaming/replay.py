@@ -1,77 +1,53 @@
-"""Lay an existing table out as arrival files, so a file stream sees its rows arrive in order.
+"""Replay an existing table as arrivals, so a file stream sees its rows come in as they once did.
 
-Backfills and drills replay history: each arrival group (a source file, an ingest time) becomes
-one Parquet file in its own ``_arrival=<key>`` folder. File times are set to the arrival time
-where the file system supports it, so the stream takes the groups in arrival order.
+Backfills and drills write history once, each arrival (an ingest time, a source file) in a folder of
+its own, and then land the folders one after another. A refresh after each landing takes that
+arrival, whatever its size, as one micro-batch.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ingestflow.sources.files import stream_table
+from ingestflow.storage import list_dirs, move
 
 ARRIVAL = "_arrival"
 
 
-def arrival_key(col: Column) -> Column:
-    """A folder-safe key: timestamps as sortable UTC text, other values hashed."""
-    return F.md5(col.cast("string"))
+def time_key(time: Column) -> Column:
+    """A folder name per distinct time, sorting by time; rows without one arrive last."""
+    return F.format_string("%020d", F.unix_micros(time))
 
 
-def write_arrivals(df: DataFrame, path: str, by: Column, order: Column | None = None, group: str | None = None,
-                   rows_per_file: int = 2_000_000) -> list:
-    """Write ``df`` to ``path`` as arrival files; returns the groups in arrival order.
+def write_arrivals(df: DataFrame, path: str, by: Column, group: str | None = None) -> None:
+    """Write ``df`` as one folder ``_arrival=<by>`` per arrival, below ``<group>=<value>`` if a group
+    column is given.
 
-    ``order`` (default ``by``) orders the groups. With ``group`` (a column name) the layout is
-    ``<path>/<group>=<value>/_arrival=<key>/`` so that each group value can be streamed on its
-    own. An arrival holding more than ``rows_per_file`` rows is split over several tasks by a hash
-    of the row and over several files, so one huge source file or ingest never lands in a single
-    task or micro-batch.
+    Rows are range-partitioned by arrival and a hash of the row: a huge arrival spreads over many
+    tasks and files, while small ones share a task.
     """
-    spark = df.sparkSession
-    order = by if order is None else order
-    keyed = df.withColumn(ARRIVAL, arrival_key(by)).withColumn("_order", order)
     parts = [group, ARRIVAL] if group else [ARRIVAL]
-    plan = (keyed.groupBy(*parts).agg(F.min("_order").alias("_order"), F.count(F.lit(1)).alias("_rows"))
-                 .orderBy("_order", *parts).collect())
-    splits = F.create_map(*[x for r in plan for x in (F.lit(r[ARRIVAL]), F.lit(-(-r["_rows"] // rows_per_file)))])
-    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.element_at(splits, F.col(ARRIVAL)))
-    out = keyed.drop("_order").withColumn("_salt", salt)
-    (out.repartition(*parts, "_salt").drop("_salt").write.option("maxRecordsPerFile", rows_per_file)
-        .partitionBy(*parts).mode("errorifexists").parquet(path))
-    _stamp(spark, path, [((f"{group}={r[group]}/" if group else "") + f"{ARRIVAL}={r[ARRIVAL]}") for r in plan])
-    return [tuple(r[p] for p in parts) for r in plan]
-
-
-def _stamp(spark: SparkSession, path: str, folders) -> None:
-    """Give each arrival's files increasing modification times (one small listing per group)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    base = 1_600_000_000_000
-    for i, sub in enumerate(folders):
-        d = jvm.org.apache.hadoop.fs.Path(f"{path}/{sub}")
-        fs = d.getFileSystem(conf)
-        if not fs.exists(d):
-            continue
-        for st in fs.listStatus(d):
-            try:
-                fs.setTimes(st.getPath(), base + i * 1000, -1)
-            except Exception:  # object stores cannot set times; order then follows write order
-                return
-
-
-def stream_arrivals(spark: SparkSession, path: str, schema, files_per_batch: int | None = 1) -> DataFrame:
-    """A file stream over arrival folders, ``files_per_batch`` arrival files per micro-batch
-    (``None``: everything unseen in one batch)."""
-    from pyspark.sql import types as T
-
-    full = T.StructType(list(schema.fields) + [T.StructField(ARRIVAL, T.StringType())])
-    reader = spark.readStream.schema(full).option("maxFileAge", "3650d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    spread = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    (df.withColumn(ARRIVAL, by).repartitionByRange(*parts, spread)
+       .write.partitionBy(*parts).mode("errorifexists").parquet(path))
+
+
+def land_arrivals(spark: SparkSession, waiting: str, landed: str) -> Iterator[str]:
+    """Move the arrivals below ``waiting`` to ``landed`` in the order of their names, one at each step."""
+    for name in list_dirs(spark, waiting):
+        move(spark, f"{waiting}/{name}", f"{landed}/{name}")
+        yield name
+
+
+def stream_arrivals(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of landed arrivals as a stream; a refresh takes all that it has not seen."""
+    return stream_table(spark, path, T.StructType([*schema.fields, T.StructField(ARRIVAL, T.StringType())])).drop(ARRIVAL)
 
 
 def utc_now_run_id() -> str:

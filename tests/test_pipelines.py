@@ -33,4 +33,4 @@ def test_silver_layout_report(spark, sf001):
     con = duck(sf001)
     current = con.execute(f"SELECT count(*) FROM ({p.SILVER_UPSERT_SQL['encounters']})").fetchone()[0]
     assert sum(r["current_rows"] for r in layout) == current
-    assert all(1 <= r["files"] <= 4 for r in layout)
+    assert len(layout) > 1 and all(r["current_rows"] <= r["stored_rows"] for r in layout)

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from ingestflow.operators.cdc import current_rows
 from ingestflow.operators.quality import quarantine_split
 from ingestflow.plans.events import quality_report
-from ingestflow.streaming.replay import stream_arrivals, write_arrivals
 from ingestflow.streaming.upsert import SilverFlow
-from tests.test_streaming import SCHEMA, SPEC
+from tests.test_streaming import SCHEMA, SPEC, replay
 
 ROW = st.tuples(st.sampled_from(["e1", "e2", "e3", None]), st.sampled_from(["p1", "p2", None]),
                 st.one_of(st.none(), st.integers(-5, 5)), st.integers(1, 4), st.integers(1, 3))
@@ -57,9 +56,7 @@ def test_stream_equals_batch_and_events_read_back(spark, tmp_path):
     data = _rows([("e1", "p1", 3, 2, 1), ("e1", None, 4, 3, 2), ("e2", "p2", None, 1, 3), ("e1", "p1", -1, 1, 3),
                   ("e2", "p2", 0, 4, 1), (None, "p3", 1, 2, 2)])
     df = spark.createDataFrame(data, SCHEMA)
-    write_arrivals(df, f"{tmp_path}/a", F.col("ingest_time"))
-    flow = SilverFlow(spark, SPEC, f"{tmp_path}/out", buckets=2, compact_every=2)
-    flow.run(stream_arrivals(spark, f"{tmp_path}/a", SCHEMA))
+    flow = replay(spark, df, SilverFlow(spark, SPEC, f"{tmp_path}/out"), tmp_path)
     assert {tuple(r) for r in flow.read_silver().collect()} == brute_force(data)
     report = quality_report(flow.read_events()).collect()
     assert len(report) == 3 and {r["event_kind"] for r in report} == {"flow_progress"}

@@ -12,7 +12,7 @@ from ingestflow.operators.quality import ExpectationFailed
 from ingestflow.sources.files import FILE_METADATA, ingest_lines
 from ingestflow.specs import Column, Rule, TableSpec
 from ingestflow.streaming.bronze import read_bronze, refresh_entity
-from ingestflow.streaming.replay import stream_arrivals, write_arrivals
+from ingestflow.streaming.replay import land_arrivals, stream_arrivals, time_key, write_arrivals
 from ingestflow.streaming.upsert import SilverFlow
 
 SPEC = TableSpec(
@@ -42,13 +42,18 @@ def scenario(spark):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def run_flow(spark, df, tmp):
-    write_arrivals(df, f"{tmp}/arrivals", F.col("ingest_time"))
-    flow = SilverFlow(spark, SPEC, f"{tmp}/out")
-    flow.run(stream_arrivals(spark, f"{tmp}/arrivals", df.schema))
+def replay(spark, df, flow, tmp):
+    """Let the rows of each ingest time arrive, with a refresh of the flow after each."""
+    write_arrivals(df, f"{tmp}/waiting", time_key(F.col("ingest_time")))
+    for _ in land_arrivals(spark, f"{tmp}/waiting", f"{tmp}/landed"):
+        flow.run(stream_arrivals(spark, f"{tmp}/landed", df.schema))
     return flow
 
 
+def run_flow(spark, df, tmp):
+    return replay(spark, df, SilverFlow(spark, SPEC, f"{tmp}/out"), tmp)
+
+
 EXPECTED_SILVER = {("e1", "p1", None), ("e2", "p2", 20), ("e4", "p4", -5), ("e5", "p5", 50)}
 
 
@@ -65,9 +70,9 @@ def test_upsert_scenario(spark, tmp_path):
     assert sum(t["data_quality"]["dropped_records"] for t in totals) == 2
     assert sum(t["data_quality"]["warned_records"] for t in totals) == 2
     # a rerun with nothing new changes nothing
-    versions = flow.versions()
-    flow.run(stream_arrivals(spark, f"{tmp_path}/arrivals", SCHEMA))
-    assert flow.versions() == versions and flow.read_events().count() == 3
+    batches = flow.batches()
+    flow.run(stream_arrivals(spark, f"{tmp_path}/landed", SCHEMA))
+    assert flow.batches() == batches and flow.read_events().count() == 3
 
 
 def test_batch_and_stream_agree_for_any_order(spark, tmp_path):
@@ -79,13 +84,11 @@ def test_batch_and_stream_agree_for_any_order(spark, tmp_path):
 def test_fail_rule_aborts_before_any_write(spark, tmp_path):
     strict = TableSpec(name="visits", columns=SPEC.columns, pkeys=("id",),
                        rules=SPEC.rules + (Rule("cost_present", "cost IS NOT NULL", "fail"),))
-    df = scenario(spark)
-    write_arrivals(df, f"{tmp_path}/arrivals", F.col("ingest_time"))
     flow = SilverFlow(spark, strict, f"{tmp_path}/out")
     with pytest.raises(Exception, match="cost_present"):
-        flow.run(stream_arrivals(spark, f"{tmp_path}/arrivals", df.schema))
+        replay(spark, scenario(spark), flow, tmp_path)
     # the first batch is clean and committed; the failing batch wrote nothing
-    assert flow.versions() == [0]
+    assert flow.batches() == [0]
     assert flow.read_events().count() == 1
 
 
@@ -122,26 +125,41 @@ def test_bronze_from_real_files(spark, tmp_path):
     assert {e["flow_name"] for e in events} == {"visits_bronze"}
 
 
-def test_split_arrivals_give_the_same_result(spark, tmp_path):
+def test_an_arrival_of_many_files_is_one_batch(spark, tmp_path):
     df = scenario(spark)
-    write_arrivals(df, f"{tmp_path}/arrivals", F.col("ingest_time"), rows_per_file=1)
-    files = list((tmp_path / "arrivals").rglob("*.parquet"))
-    assert len(files) == 8
-    flow = SilverFlow(spark, SPEC, f"{tmp_path}/out", buckets=3)
-    flow.run(stream_arrivals(spark, f"{tmp_path}/arrivals", df.schema))
+    for day in (1, 2, 3):
+        rows = df.where(F.dayofmonth("ingest_time") == day)
+        rows.repartition(3, "id").write.parquet(f"{tmp_path}/waiting/_arrival={day}")
+    assert len(list((tmp_path / "waiting").rglob("*.parquet"))) > 3
+    flow = SilverFlow(spark, SPEC, f"{tmp_path}/out")
+    for _ in land_arrivals(spark, f"{tmp_path}/waiting", f"{tmp_path}/landed"):
+        flow.run(stream_arrivals(spark, f"{tmp_path}/landed", df.schema))
     assert {tuple(r) for r in flow.read_silver().collect()} == EXPECTED_SILVER
-    assert flow.read_quarantine().count() == 2 and flow.read_events().count() == 8
+    assert flow.read_quarantine().count() == 2 and flow.read_events().count() == 3
 
 
-@pytest.mark.parametrize("compact_every", [1, 2, 100])
-def test_merge_on_read_and_compaction_agree(spark, tmp_path, compact_every):
+def test_files_of_any_age_are_read(spark, tmp_path):
+    land, out = tmp_path / "landing", str(tmp_path / "bronze" / "visits")
+    land.mkdir()
+    # made-up landed files: the second one has lost its file time
+    for name, time in (("new.csv", 1_700_000_000), ("old.csv", 0)):
+        (land / name).write_text("e1,p1,10\n")
+        os.utime(land / name, (time, time))
+        refresh_entity(ingest_lines(spark, str(land)), out, str(tmp_path / "ckpt"))
+    assert read_bronze(spark, str(tmp_path / "bronze"), "visits").count() == 2
+
+
+def test_snapshot_keeps_the_current_rows(spark, tmp_path):
     df = scenario(spark)
-    write_arrivals(df, f"{tmp_path}/arrivals", F.col("ingest_time"), rows_per_file=1)
-    flow = SilverFlow(spark, SPEC, f"{tmp_path}/out", buckets=2, compact_every=compact_every)
-    flow.run(stream_arrivals(spark, f"{tmp_path}/arrivals", df.schema))
+    late = F.dayofmonth("ingest_time") == 3
+    flow = replay(spark, df.where(~late), SilverFlow(spark, SPEC, f"{tmp_path}/out"), f"{tmp_path}/early")
+    before = {tuple(r) for r in flow.read_silver().collect()}
+    flow.write_snapshot()
+    flow.write_snapshot()
+    assert {tuple(r) for r in flow.read_silver().collect()} == before
+    flow.process(df.where(late), 2)
     assert {tuple(r) for r in flow.read_silver().collect()} == EXPECTED_SILVER
-    files = max(len(v) for v in flow.manifest().values())
-    assert files <= compact_every
+    assert flow.read_stored().select("batch_id").distinct().count() == 2
 
 
 def test_events_carry_times_and_stable_ids(spark, tmp_path):
@@ -149,14 +167,3 @@ def test_events_carry_times_and_stable_ids(spark, tmp_path):
     ev = flow.read_events().collect()
     assert all(e["timestamp"] is not None and e["flow_name"] == "visits_silver" for e in ev)
     assert len({e["id"] for e in ev}) == 3
-
-
-def test_reopened_table_keeps_its_bucket_count(spark, tmp_path):
-    df = scenario(spark)
-    write_arrivals(df, f"{tmp_path}/arrivals", F.col("ingest_time"))
-    first = SilverFlow(spark, SPEC, f"{tmp_path}/out", buckets=3)
-    first.run(stream_arrivals(spark, f"{tmp_path}/arrivals", df.schema), max_batches=1)
-    reopened = SilverFlow(spark, SPEC, f"{tmp_path}/out", buckets=7)
-    assert reopened.buckets == 3
-    reopened.run(stream_arrivals(spark, f"{tmp_path}/arrivals", df.schema))
-    assert {tuple(r) for r in reopened.read_silver().collect()} == EXPECTED_SILVER

@@ -1,11 +1,16 @@
-"""Literal cases: ranks over many partitions, malformed JSON, multi-line schemas, empty CSV text."""
+"""Literal cases: ranks over many partitions, malformed JSON, multi-line schemas, empty CSV text,
+field formats, times a microsecond apart."""
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ingestflow.functions.json import json_members, json_valid
 from ingestflow.operators.ordering import global_rank
+from ingestflow.operators.parse import typed
 from ingestflow.operators.specdocs import declared_columns
+from ingestflow.plans.current import _digest
+from ingestflow.plans.lines import rescue_columns
 from ingestflow.sources.sinks import export_csv, read_exported_csv
 from ingestflow.storage import workspace
 
@@ -44,3 +49,21 @@ def test_exported_text_comes_back_unchanged(spark):
     export_csv(spark.createDataFrame(rows, "id int, t string"), path)
     got = read_exported_csv(spark, path, "id int, t string").orderBy("id").collect()
     assert [tuple(r) for r in got] == rows
+
+
+@pytest.mark.parametrize(("text", "dtype", "kept"), [
+    ("2024-03-05T10:15:00Z", "timestamp", True), ("10:15", "timestamp", False), ("2024", "timestamp", False),
+    ("2024-03-05", "date", True), ("2024-03", "date", False), ("2024-13-45", "date", False), ("-12.50", "double", True),
+    (" 7 ", "bigint", True), ("NaN", "double", False), ("Infinity", "double", False), ("1.5d", "double", False),
+    ("1e2", "decimal(18,2)", False)])
+def test_fields_convert_only_from_their_format(spark, text, dtype, kept):
+    field = T.StructType.fromDDL(f"v {dtype}")["v"].dataType
+    row = spark.createDataFrame([(text, f"e1,{text}")], "v string, value string")
+    assert (row.select(typed(F.col("v"), field)).first()[0] is not None) is kept
+    layout = [("id", T.StringType()), ("v", field)]
+    assert (rescue_columns(row, layout).first()["_rescued_data"] is None) is kept
+
+
+def test_times_a_microsecond_apart_are_different_rows(spark):
+    times = spark.sql("SELECT timestamp_micros(id) AS t, NULL AS n FROM range(3) UNION ALL SELECT timestamp_micros(1), NULL")
+    assert times.select(_digest("t", "n")).distinct().count() == 3
