@@ -8,6 +8,7 @@ what they return is what the maintained tables hold after every drop has been in
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from ingestflow.sources.sinks import clustered_write, export_csv, full_refresh,
 from ingestflow.specs import TableSpec, bundled_spec, spec_from_json
 from ingestflow.storage import STAGED_ENTITIES, list_dirs, read_table, workspace
 from ingestflow.streaming.bronze import ingest_resources, read_bronze, refresh_entity, stream_bronze
+from ingestflow.streaming.pipeline import Pipeline
 from ingestflow.streaming.replay import (land_arrivals, stream_arrivals, time_key, utc_now_run_id,
                                          write_arrivals)
 from ingestflow.streaming.upsert import SilverFlow
@@ -185,14 +187,13 @@ def specs_from_table(spark: SparkSession, root: str, names=STAGED_ENTITIES) -> d
 
 
 def spec_driven_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """One full refresh of every entity driven by the spec table: staged, warned, dropped, silver, quarantine."""
+    """Landed lines to bronze, stage, silver and quarantine for every entity of the spec table; per-entity totals."""
     specs = specs_from_table(spark, root)
     work = workspace(spark, "spec-refresh")
-    parts = [_entity_totals(run_silver(spark, root, e, spec=specs[e], work=work), e) for e in specs]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    present = land_lines(spark, root, f"{work}/landing", entities=list(specs))
+    pipeline = Pipeline(spark, specs, f"{work}/landing", f"{work}/tables")
+    flows = pipeline.refresh(sources=_line_streams(spark, f"{work}/landing", present))
+    return reduce(DataFrame.unionByName, [_entity_totals(flow, entity) for entity, flow in flows.items()])
 
 
 # ---------------------------------------------------------------------------------------------
@@ -318,10 +319,13 @@ FROM (SELECT *, row_number() OVER (PARTITION BY encounter_id ORDER BY file_metad
 FULL_REFRESH_REBUILD_SQL = " UNION ALL ".join(
     f"SELECT '{e}' AS entity, (SELECT count(*) FROM ({_silver_sql(e)})) AS silver_rows, "
     f"(SELECT count(*) FROM {e} WHERE NOT ({_drop_pred(e)})) AS quarantine_rows" for e in STAGED_ENTITIES)
-SPEC_DRIVEN_REFRESH_SQL = " UNION ALL ".join(
-    f"SELECT '{e}' AS entity, count(*) AS staged_records, count(*) FILTER (WHERE NOT ({_warn_pred(e)})) AS warned_records, "
-    f"count(*) FILTER (WHERE NOT ({_drop_pred(e)})) AS dropped_records, (SELECT count(*) FROM ({_silver_sql(e)})) AS silver_records, "
-    f"count(*) FILTER (WHERE NOT ({_drop_pred(e)})) AS quarantine_records FROM {e}" for e in STAGED_ENTITIES)
+SPEC_DRIVEN_REFRESH_SQL = " UNION ALL ".join(f"""
+(WITH s AS ({_stage_sql(e)}), v AS (SELECT * FROM s WHERE {_drop_pred(e)})
+ SELECT '{e}' AS entity, (SELECT count(*) FROM s) AS staged_records,
+        (SELECT count(*) FROM s WHERE NOT ({_warn_pred(e)})) AS warned_records,
+        (SELECT count(*) FROM s) - (SELECT count(*) FROM v) AS dropped_records,
+        (SELECT count(*) FROM (SELECT DISTINCT {', '.join(bundled_spec(e).pkeys)} FROM v)) AS silver_records,
+        (SELECT count(*) FROM s) - (SELECT count(*) FROM v) AS quarantine_records)""" for e in STAGED_ENTITIES)
 BRONZE_LINE_INGEST_SQL = f"""
 SELECT {_FOLDER} AS entity, file_metadata.file_path AS file_path, file_metadata.file_modification_time AS file_modification_time, value
 FROM raw_lines WHERE NOT {_HEADER}"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ingestflow.operators.parse import drop_headers, parse_stage
 from ingestflow.sources.files import ingest_lines, resource_path
@@ -32,15 +32,20 @@ class Pipeline:
     def bronze_root(self) -> str:
         return f"{self.work}/bronze"
 
-    def refresh(self, full: bool = False) -> dict[str, SilverFlow]:
-        """Run one (incremental or full) refresh of every entity."""
+    def refresh(self, full: bool = False, sources: Mapping[str, DataFrame] | None = None) -> dict[str, SilverFlow]:
+        """Run one (incremental or full) refresh of every entity.
+
+        ``sources`` gives streams of lines with lineage in place of the landing folders; entities
+        without one have nothing to take.
+        """
         if full:
             full_refresh(self.spark, [self.bronze_root, *[f.root for f in self.flows.values()]])
-        sources = {n: ingest_lines(self.spark, resource_path(self.landing_root, n, self.sub_path)) for n in self.specs}
-        ingest_resources(self.spark, sources, list(self.specs), self.bronze_root)
+        if sources is None:
+            sources = {n: ingest_lines(self.spark, resource_path(self.landing_root, n, self.sub_path)) for n in self.specs}
+        ingest_resources(self.spark, sources, list(sources), self.bronze_root)
         writers = []
-        for name, flow in self.flows.items():
-            spec = self.specs[name]
+        for name in sources:
+            spec, flow = self.specs[name], self.flows[name]
             bronze = stream_bronze(self.spark, self.bronze_root, name)
             writers.append(flow.writer(parse_stage(drop_headers(bronze, spec.header_prefixes), spec)))
         run_all_available(writers)
