@@ -3,20 +3,22 @@
 A simulator run drops ``<drop_root>/<run>/<entity>.csv`` (or ``<run>/<entity>/part-*.csv``); landing
 files each CSV as ``<landing_root>/<entity>/<run>_<entity>.csv`` so that one folder per entity
 collects every run. Listings are DataFrames (``path, modification_time, length``), so planning is
-a set of joins; the copies themselves run on executors, one task per group of files.
+a set of joins; the copies themselves run on executors.
 """
 
 from __future__ import annotations
 
-import os
 import shutil
 from collections.abc import Iterator
 
 import pandas as pd
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ingestflow.operators.paths import file_name, run_parts, run_time
+from ingestflow.storage import publish, write_text
 
 DROP_ROOT = "/data/output/csv/"
 LANDING_ROOT = "/data/landing/"
@@ -89,50 +91,69 @@ def pending_runs(listing: DataFrame, drop_root: str = DROP_ROOT) -> DataFrame:
 
 def mark_run_processed(spark: SparkSession, drop_root: str, run_id: str) -> str:
     """Write the processed marker of one run; later selections skip it."""
-    from ingestflow.storage import write_text
-
     path = f"{drop_root.rstrip('/')}/{run_id}/{MARKER}"
     write_text(spark, path, "")
     return path
 
 
-def _copy_partition(src_root: str, dst_root: str):
+def mark_finished_runs(status: DataFrame, source_root: str = "", drop_root: str = DROP_ROOT) -> None:
+    """Mark every run whose files are all landed; runs with a missing file stay pending."""
+    runs = status.groupBy("run_id").agg(F.count_if(F.col("status") == "missing").alias("missing"))
+    for row in runs.where("missing = 0").toLocalIterator():
+        mark_run_processed(status.sparkSession, source_root + drop_root, row["run_id"])
+
+
+def storage_of(root: str) -> tuple[FileSystem, str]:
+    """The file system of a folder given by path or URI (local, HDFS, object store), and its path there."""
+    system, base = FileSystem.from_uri(root or "/")
+    return system, base.rstrip("/")
+
+
+def hidden_path(path: str) -> str:
+    """Where a file lies while it is being copied; Spark's readers skip such names."""
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/._copying_{name}"
+
+
+def _copy_hidden(source_root: str, destination_root: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        (sources, source_base), (landing, landing_base) = storage_of(source_root), storage_of(destination_root)
+
+        def copy(source: str, destination: str) -> str:
+            source, destination = source_base + source, landing_base + destination
+            if sources.get_file_info(source).type != FileType.File:
+                return "missing"
+            if landing.get_file_info(destination).type != FileType.NotFound:
+                return "exists"
+            landing.create_dir(destination.rpartition("/")[0], recursive=True)
+            with (sources.open_input_stream(source) as data,
+                  landing.open_output_stream(hidden_path(destination)) as copied):
+                shutil.copyfileobj(data, copied, 1 << 20)
+            return "copied"
+
         for pdf in batches:
-            status = []
-            for src, dst, when in zip(pdf["source_path"], pdf["destination_path"], pdf["run_time"]):
-                s, d = src_root + src, dst_root + dst
-                ts = pd.Timestamp(when).timestamp() if when is not None and not pd.isna(when) else None
-                if not os.path.exists(s):
-                    status.append("missing")
-                    continue
-                if os.path.exists(d):
-                    # A retried task finds its own earlier copies (same size, run time) and reports
-                    # them as copied; anything else already there is left alone.
-                    same = os.path.getsize(d) == os.path.getsize(s) and (ts is None or os.path.getmtime(d) == ts)
-                    status.append("copied" if same else "exists")
-                    continue
-                os.makedirs(os.path.dirname(d), exist_ok=True)
-                hidden = os.path.join(os.path.dirname(d), "._copying_" + os.path.basename(d))
-                shutil.copyfile(s, hidden)
-                if ts is not None:
-                    os.utime(hidden, (ts, ts))
-                os.replace(hidden, d)
-                status.append("copied")
-            yield pdf.assign(status=status)
+            yield pdf.assign(status=[copy(*paths) for paths in zip(pdf["source_path"], pdf["destination_path"])])
     return run
 
 
-def land_files(plan: DataFrame, source_root: str = "", destination_root: str = "") -> DataFrame:
-    """Copy planned files on executors; returns the plan with a ``status`` per file.
+def land_files(plan: DataFrame, status_path: str, source_root: str = "", destination_root: str = "") -> DataFrame:
+    """Copy planned files and return the plan with a ``status`` per file, stored at ``status_path``:
+    copied, exists (left alone) or missing.
 
-    Each copy goes to a hidden name first and is renamed into place, so readers of the landing
-    folder never see a partial file; the landed file's modification time is set to its run time,
-    so downstream ordering by file time follows run order however the copies are scheduled.
-    ``source_root``/``destination_root`` prefix the listed paths (a mounted shared file system).
-    Sources are never changed, and an existing destination is left alone.
+    Executors copy all files at once under hidden names. Then the files appear in run-time order: each
+    gets its run's time, so that later runs win downstream, and its name. That takes two calls a file
+    and no data. After a crash, landing again repeats what hadn't appeared yet.
+    ``source_root`` and ``destination_root`` are put before the listed paths. Sources never change.
     """
-    cols = ["run_id", "entity", "source_path", "destination_path", "length", "run_time"]
-    schema = "run_id string, entity string, source_path string, destination_path string, length bigint, run_time timestamp, status string"
-    ordered = plan.select(*cols).repartition("destination_path").sortWithinPartitions("run_time", "source_path")
-    return ordered.mapInPandas(_copy_partition(source_root, destination_root), schema)
+    spark = plan.sparkSession
+    columns = plan.select("run_id", "entity", "source_path", "destination_path", "length", "run_time")
+    schema = T.StructType([*columns.schema.fields, T.StructField("status", T.StringType())])
+    (columns.repartition("destination_path").mapInPandas(_copy_hidden(source_root, destination_root), schema)
+            .write.mode("errorifexists").parquet(status_path))
+    status = spark.read.parquet(status_path)
+    copied = (status.where("status = 'copied'").withColumn("time", F.unix_millis("run_time"))
+                    .orderBy(F.col("run_time").asc_nulls_last(), "run_id", "source_path"))
+    for row in copied.select("destination_path", "time").toLocalIterator():
+        destination = destination_root + row["destination_path"]
+        publish(spark, hidden_path(destination), destination, row["time"])
+    return status

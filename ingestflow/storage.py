@@ -86,3 +86,13 @@ def move(spark: SparkSession, src: str, dst: str) -> None:
     fs.mkdirs(d.getParent())
     if not fs.rename(s, d):
         raise OSError(f"cannot move {src} to {dst}")
+
+
+def publish(spark: SparkSession, hidden: str, path: str, time_ms: int | None = None) -> None:
+    """Give a finished file its name, and its modification time where the file system keeps one."""
+    fs, source = _fs(spark, hidden)
+    if time_ms is not None:
+        fs.setTimes(source, time_ms, -1)
+    _, target = _fs(spark, path)
+    if not fs.rename(source, target):
+        raise OSError(f"cannot rename {hidden} to {path}")

@@ -1,6 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
+from ingestflow.operators import landing
 from ingestflow.plans import drops
+from ingestflow.sources.tables import list_files
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -19,36 +22,37 @@ def test_matches_expected_sql(spark, request, folder, job, sql):
     assert_same(job(spark, root), duck(root), sql)
 
 
-def test_land_files_copies_once_and_is_retry_safe(spark, tmp_path):
-    import os
-
-    from ingestflow.operators import landing
-
-    src_root = str(tmp_path / "fs")
-    # made-up drop listing: two runs, a marker and a note
-    paths = ["/data/output/csv/2024_01_01T00_00_00Z/encounters.csv", "/data/output/csv/2024_01_01T00_00_00Z/notes.txt",
-             "/data/output/csv/2024_02_01T00_00_00Z/encounters/part-00000-x.csv",
-             "/data/output/csv/2024_02_01T00_00_00Z/data_quality_output/SUCCESS.txt"]
-    for p in paths:
-        os.makedirs(os.path.dirname(src_root + p), exist_ok=True)
-        with open(src_root + p, "w") as fh:
-            fh.write("x\n")
-    listing = spark.createDataFrame([(p, None, 2) for p in paths], "path string, modification_time timestamp, length bigint")
-    empty = spark.createDataFrame([], "path string, modification_time timestamp, length bigint")
-    plan = landing.landing_plan(listing, empty)
-    first = {r["destination_path"]: r["status"] for r in landing.land_files(plan, src_root, src_root).collect()}
-    assert first == {"/data/landing/encounters/2024_01_01T00_00_00Z_encounters.csv": "copied",
-                     "/data/landing/encounters/2024_02_01T00_00_00Z_encounters_part-00000-x.csv": "copied"}
-    landed = os.path.getmtime(src_root + "/data/landing/encounters/2024_01_01T00_00_00Z_encounters.csv")
-    assert landed == 1704067200.0
-    again = {r["status"] for r in landing.land_files(plan, src_root, src_root).collect()}
-    assert again == {"copied"}
-    assert all(os.path.exists(src_root + p) for p in paths)
+def test_landing_copies_once_in_run_order_and_marks_runs(spark, tmp_path):
+    root = f"file:{tmp_path}"
+    # made-up drop: two runs, a note, and a listed file that is gone
+    early, late, gone = "2024_01_01T00_00_00Z", "2024_02_01T00_00_00Z", "2024_03_01T00_00_00Z"
+    files = [f"/data/output/csv/{late}/encounters/part-00000-x.csv", f"/data/output/csv/{early}/encounters.csv",
+             f"/data/output/csv/{early}/notes.txt"]
+    for path in files:
+        (tmp_path / path[1:]).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path[1:]).write_text(path)
+    columns = "path string, modification_time timestamp, length bigint"
+    listing = spark.createDataFrame([(p, None, 2) for p in [*files, f"/data/output/csv/{gone}/encounters.csv"]], columns)
+    plan = landing.landing_plan(listing, spark.createDataFrame([], columns))
+
+    def land(name):
+        status = landing.land_files(plan, f"{root}/{name}", root, root)
+        landing.mark_finished_runs(status, root)
+        return {r["destination_path"].rpartition("/")[2]: r["status"] for r in status.collect()}
+
+    first, second = f"{early}_encounters.csv", f"{late}_encounters_part-00000-x.csv"
+    assert land("first") == {first: "copied", second: "copied", f"{gone}_encounters.csv": "missing"}
+    landed = tmp_path / "data/landing/encounters"
+    assert {f.name for f in landed.iterdir() if not f.name.startswith(".")} == {first, second}
+    assert (landed / first).read_text() == files[1] and (landed / first).stat().st_mtime == 1704067200
+    assert (landed / first).stat().st_ctime_ns <= (landed / second).stat().st_ctime_ns
+    assert land("second") == {first: "exists", second: "exists", f"{gone}_encounters.csv": "missing"}
+    assert all((tmp_path / path[1:]).read_text() == path for path in files)
+    now = list_files(spark, f"{root}/data/output").withColumn("path", F.replace("path", F.lit(str(tmp_path)), F.lit("")))
+    assert landing.pending_runs(now.union(listing)).select("run_id").collect() == [(gone,)]
 
 
 def test_manifest_of_paths_outside_the_drop_root(spark):
-    from ingestflow.operators import landing
-
     # made-up listing rows, one outside the drop root
     listing = spark.createDataFrame([("/elsewhere/x.csv", None, 1), ("/data/output/csv/r1/a.b.csv", None, 2)],
                                     "path string, modification_time timestamp, length bigint")
