@@ -138,6 +138,18 @@ def quality_metrics(spark: SparkSession, root: str) -> DataFrame:
                     "dropped_records", "output_records")
 
 
+def quarantine_split(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the valid rows of each staged entity and quarantine the rejected ones; counts of both."""
+    work, parts = workspace(spark, "split"), []
+    for entity in STAGED_ENTITIES:
+        flow = SilverFlow(spark, bundled_spec(entity), f"{work}/{entity}")
+        flow.process(read_table(spark, root, entity), batch_id=0)
+        parts.append(flow_metrics(flow.read_events()).select(
+            F.lit(entity).alias("dataset"), "input_records", F.col("output_records").alias("valid_records"),
+            F.col("dropped_records").alias("rejected_records")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _entity_totals(flow: SilverFlow, entity: str) -> DataFrame:
     m = flow_metrics(flow.read_events()).agg(
         F.coalesce(F.sum("input_records"), F.lit(0)).cast("bigint").alias("staged_records"),
@@ -156,16 +168,9 @@ def full_refresh_rebuild(spark: SparkSession, root: str) -> DataFrame:
     for entity in STAGED_ENTITIES:
         run_silver(spark, root, entity, work=work)
     full_refresh(spark, [f"{work}/{e}" for e in STAGED_ENTITIES] + [f"{work}/arrivals"])
-    parts = []
-    for entity in STAGED_ENTITIES:
-        flow = run_silver(spark, root, entity, work=work)
-        t = _entity_totals(flow, entity)
-        parts.append(t.select("entity", F.col("silver_records").alias("silver_rows"),
-                              F.col("quarantine_records").alias("quarantine_rows")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    totals = [_entity_totals(run_silver(spark, root, entity, work=work), entity) for entity in STAGED_ENTITIES]
+    return reduce(DataFrame.unionByName, totals).select(
+        "entity", F.col("silver_records").alias("silver_rows"), F.col("quarantine_records").alias("quarantine_rows"))
 
 
 def specs_from_table(spark: SparkSession, root: str, names=STAGED_ENTITIES) -> dict[str, TableSpec]:
@@ -190,9 +195,9 @@ def spec_driven_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Landed lines to bronze, stage, silver and quarantine for every entity of the spec table; per-entity totals."""
     specs = specs_from_table(spark, root)
     work = workspace(spark, "spec-refresh")
-    present = land_lines(spark, root, f"{work}/landing", entities=list(specs))
+    land_lines(spark, root, f"{work}/landing", entities=list(specs))
     pipeline = Pipeline(spark, specs, f"{work}/landing", f"{work}/tables")
-    flows = pipeline.refresh(sources=_line_streams(spark, f"{work}/landing", present))
+    flows = pipeline.refresh(sources=_line_streams(spark, f"{work}/landing", specs))
     return reduce(DataFrame.unionByName, [_entity_totals(flow, entity) for entity, flow in flows.items()])
 
 

@@ -84,18 +84,6 @@ def expect_all(spark: SparkSession, root: str) -> DataFrame:
                      q.failed_rules(spec.rules).alias("failed_rules"), q.action(spec.rules).alias("action"))
 
 
-def quarantine_split(spark: SparkSession, root: str) -> DataFrame:
-    """Valid and rejected row counts per staged entity under its drop rules (they sum to the input)."""
-    parts = []
-    for name in STAGED_ENTITIES:
-        spec = bundled_spec(name)
-        m = q.rule_metrics(read_table(spark, root, name), spec.rules_for("drop"))
-        parts.append(m.select(F.lit(name).alias("dataset"), "input_records",
-                              F.col("output_records").alias("valid_records"),
-                              F.col("dropped_records").alias("rejected_records")))
-    return _union(parts)
-
-
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:
     """NOT NULL violations and repeated primary keys declared in the specs' DDL."""
     parts = []

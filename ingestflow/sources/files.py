@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
+from ingestflow.storage import make_dir
+
 #: Lineage of every landed line: the source file's path, name, size, block and modification time.
 FILE_METADATA = T.StructType([
     T.StructField("file_path", T.StringType()), T.StructField("file_name", T.StringType()),
@@ -87,6 +89,7 @@ def ingest_csv(spark: SparkSession, path: str, schema: T.StructType | None = Non
 
 
 def stream_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Rows appended to a Parquet table folder since the last checkpointed read."""
+    """Rows appended to a Parquet table folder since the last checkpointed read; none before its first batch."""
+    make_dir(spark, path)
     return unseen_files(spark).schema(schema).parquet(path)
 

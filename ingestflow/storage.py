@@ -54,6 +54,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub folders of ``path`` (empty when it does not exist)."""
     fs, p = _fs(spark, path)

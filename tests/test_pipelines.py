@@ -11,6 +11,7 @@ CASES = [
     (p.medications_silver_upsert, p.SILVER_UPSERT_SQL["medications"]),
     (p.claims_transactions_silver_upsert, p.SILVER_UPSERT_SQL["claims_transactions"]),
     (p.encounters_quarantine, rules.ENCOUNTERS_QUARANTINE_SQL),
+    (p.quarantine_split, rules.QUARANTINE_SPLIT_SQL),
     (p.quality_metrics, rules.QUALITY_METRICS_SQL),
     (p.late_file_upsert, p.LATE_FILE_UPSERT_SQL),
     (p.full_refresh_rebuild, p.FULL_REFRESH_REBUILD_SQL),

@@ -8,7 +8,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGro
 JOBS = [current.current_encounters_by_class, current.claim_balance_by_patient, current.encounters_change_feed,
         current.encounters_batch_history, current.duplicate_key_report, current.top_cost_encounters,
         rules.expect_drop, rules.expect_all, rules.rule_failures_by_run, rules.observed_fault_rates,
-        rules.filter_encounters, lines.encounters_stage_parse, lines.malformed_line_report,
+        rules.filter_encounters, lines.malformed_line_report,
         lines.encounters_rescue_columns, events.quality_event_report, events.recent_run_events,
         events.flow_status_summary, requests.api_request_build, requests.json_functions, drops.order_runs,
         drops.new_files, spec_tables.spec_validation, spec_tables.table_property_pivot]

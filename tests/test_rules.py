@@ -8,7 +8,6 @@ CASES = [
     (rules.expect_warn, rules.EXPECT_WARN_SQL),
     (rules.expect_drop, rules.EXPECT_DROP_SQL),
     (rules.expect_all, rules.EXPECT_ALL_SQL),
-    (rules.quarantine_split, rules.QUARANTINE_SPLIT_SQL),
     (rules.check_constraints, rules.CHECK_CONSTRAINTS_SQL),
     (rules.quality_metrics_by_file, rules.QUALITY_METRICS_SQL),
     (rules.rule_failures_by_run, rules.RULE_FAILURES_BY_RUN_SQL),
