@@ -44,6 +44,9 @@ _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
 _COMPACT_SQL = (
     "CASE WHEN body IS NULL OR trim(body) = '' THEN NULL "
     f"WHEN from_json(concat('{{\"v\":', body, '}}'), 'v string, _bad string', {_STRICT})._bad IS NOT NULL THEN NULL "
+    # A member after the body must still be there, and no third one: else the body isn't one whole value.
+    f"WHEN coalesce(size(map_keys(from_json(concat('{{\"v\":', body, ',\"end\":0}}'), 'map<string,string>', {_STRICT}))), 0) <> 2 "
+    "THEN NULL "
     "WHEN body RLIKE '^\\\\s*\"' THEN regexp_extract(to_json(array("
     f"from_json(concat('{{\"v\":', body, '}}'), 'v string, _bad string', {_STRICT}).v)), '^\\\\[(.*)\\\\]$', 1) "
     f"ELSE coalesce(from_json(concat('{{\"v\":', body, '}}'), 'v string, _bad string', {_STRICT}).v, 'null') END")
@@ -51,8 +54,9 @@ _COMPACT_SQL = (
 REQUEST_TYPE = "STRUCT<method: STRING, path: STRING, json: STRING>"
 
 
-def function_statements(prefix: str = "api") -> list[str]:
-    """SQL statements that define the request functions for a session."""
+def function_statements(prefix: str = "api", tables: str = "tables") -> list[str]:
+    """SQL statements that define the request functions for a session; ``tables`` is the resource path
+    that the service lists tables under."""
     args = ("endpoint STRING, resource STRING, path_parameters ARRAY<STRING>, "
             "query_parameters ARRAY<STRING>, body STRING")
     stmts = [
@@ -73,13 +77,13 @@ def function_statements(prefix: str = "api") -> list[str]:
     stmts.append(
         f"CREATE OR REPLACE TEMPORARY FUNCTION {prefix}_get_table(endpoint STRING, full_name STRING, "
         f"query_parameters ARRAY<STRING>) RETURNS {REQUEST_TYPE} RETURN "
-        f"{prefix}_get(endpoint => endpoint, resource => 'unity-catalog/tables', path_parameters => array(full_name), "
+        f"{prefix}_get(endpoint => endpoint, resource => '{tables}', path_parameters => array(full_name), "
         "query_parameters => query_parameters, body => CAST(NULL AS STRING))")
     return stmts
 
 
-def register_functions(spark: SparkSession, prefix: str = "api") -> list[str]:
+def register_functions(spark: SparkSession, prefix: str = "api", tables: str = "tables") -> list[str]:
     """Define the request functions in the session; returns their names."""
-    for stmt in function_statements(prefix):
+    for stmt in function_statements(prefix, tables):
         spark.sql(stmt)
     return [f"{prefix}_path", f"{prefix}_json", *[f"{prefix}_{v.lower()}" for v in VERBS], f"{prefix}_get_table"]

@@ -60,13 +60,6 @@ def current_rows(staged: DataFrame, spec: TableSpec, keep_version: bool = False)
     return latest if keep_version else latest.select(*spec.column_names)
 
 
-def merge_current(previous: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
-    """Upsert a batch of versioned rows into a versioned current table (both carry version columns)."""
-    cols = [*VERSION_COLUMNS, *spec.column_names]
-    both = previous.select(*cols).unionByName(batch.select(*cols))
-    return latest_by_key(both, spec.pkeys, version_order(spec.column_names))
-
-
 def change_feed(before: DataFrame, after: DataFrame, keys: Sequence[str], columns: Sequence[str],
                 keys_not_null: bool = False) -> DataFrame:
     """Row-level inserts, updates and deletes between two versions of a keyed table.

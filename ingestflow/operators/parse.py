@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ingestflow.operators.paths import folder
 from ingestflow.specs import TableSpec
 
 DEFAULT_HEADER_PREFIXES = ("Id,", "START,")
@@ -44,11 +43,6 @@ def strip_cr(value="value") -> Column:
     return F.regexp_replace(_c(value), "\r$", "")
 
 
-def with_entity(df: DataFrame, path: str = "file_metadata.file_path", name: str = "entity") -> DataFrame:
-    """Add the entity of each line: the folder its file sits in."""
-    return df.withColumn(name, folder(path))
-
-
 #: How values are written in the drops: ISO-8601 times and dates, plain decimal numbers; spaces may surround them.
 DATE_FORMAT = r"\d{4}-\d{2}-\d{2}"
 TIME_FORMAT = DATE_FORMAT + r"[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?"
@@ -87,20 +81,6 @@ def parse_stage(df: DataFrame, spec: TableSpec, value: str = "value", keep: Iter
     return raw.select(*keep, *[typed(F.col(f"`{c.name}`"), c.dtype).alias(c.name) for c in spec.columns])
 
 
-def conform_columns(df: DataFrame, mapping: Sequence[tuple[str, str, T.DataType | None]]) -> DataFrame:
-    """Rename source columns and cast them: ``mapping`` is ``(source, target, type or None)``."""
-    out = []
-    for src, dst, dtype in mapping:
-        c = F.col(f"`{src}`")
-        out.append((c if dtype is None else c.try_cast(dtype)).alias(dst))
-    return df.select(*out)
-
-
-def select_except(df: DataFrame, *cols: str) -> DataFrame:
-    """All columns but the named ones (``SELECT * EXCEPT (...)``)."""
-    return df.drop(*cols)
-
-
 def filter_all(df: DataFrame, predicates: Iterable[Column | str]) -> DataFrame:
     """Keep rows where every predicate is TRUE (NULL excludes the row, as in any filter).
 

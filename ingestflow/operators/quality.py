@@ -65,16 +65,6 @@ def expect_all(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return df.withColumn("failed_rules", failed_rules(rules)).withColumn("action", action(rules))
 
 
-def expect_warn(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Warn rules keep every row; their counts come from :func:`rule_metrics`."""
-    return df
-
-
-def expect_drop(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Rows passing every drop rule."""
-    return df.filter(passes_all([r for r in rules if r.action == "drop"]))
-
-
 def quarantine_split(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:
     """(valid, rejected): exact complements under the drop rules."""
     drops = [r for r in rules if r.action == "drop"]
@@ -123,16 +113,6 @@ def check_fail_rules(df: DataFrame, rules: Sequence[Rule]) -> None:
         raise ExpectationFailed(broken)
 
 
-def assert_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Lazy form of fail rules: the first violating row aborts the job that reads the result."""
-    fails = [r for r in rules if r.action == "fail"]
-    cond = F.lit(True)
-    for r in fails:
-        cond = cond & F.coalesce(F.expr(r.constraint), F.lit(False))
-    msg = "fail expectation violated: " + ", ".join(r.name for r in fails)
-    return df.filter(F.coalesce(cond, F.lit(False)) | F.raise_error(F.lit(msg)).isNull()) if fails else df
-
-
 def check_constraints(df: DataFrame, spec: TableSpec) -> DataFrame:
     """NOT NULL violations and repeated primary keys declared in the spec's DDL.
 

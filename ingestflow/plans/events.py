@@ -12,14 +12,6 @@ from ingestflow.storage import read_table
 FLOW_PROGRESS = "flow_progress"
 
 
-def explode_details(df: DataFrame, details: str = "details") -> DataFrame:
-    """One row per top-level member of each row's JSON ``details`` object: pos, key, value.
-
-    NULL, malformed, scalar, array and empty details give no rows and raise nothing.
-    """
-    return df.select("*", F.inline_outer(F.coalesce(json_members(details), F.array())))
-
-
 def explode_event_details(spark: SparkSession, root: str) -> DataFrame:
     """Every event's details as one row per top-level member (repeated events repeat)."""
     ev = read_table(spark, root, "event_log")

@@ -50,9 +50,3 @@ class Pipeline:
             writers.append(flow.writer(parse_stage(drop_headers(bronze, spec.header_prefixes), spec)))
         run_all_available(writers)
         return self.flows
-
-
-def run_pipeline(spark: SparkSession, specs: Mapping[str, TableSpec], landing_root: str, work: str,
-                 full: bool = False) -> dict[str, SilverFlow]:
-    """Build bronze, stage, silver and quarantine for every spec from ``landing_root/<entity>``."""
-    return Pipeline(spark, specs, landing_root, work).refresh(full=full)

@@ -59,7 +59,7 @@ def test_clustered_write_keeps_files_together(spark, sf001, tmp_path):
 
 
 def test_sql_functions_with_named_arguments(spark):
-    register_functions(spark)
+    register_functions(spark, tables="catalog/tables")
     r = spark.sql("""SELECT api_get(resource => 'jobs', endpoint => 'https://h.example/api', path_parameters => array('a', NULL, 'b'),
                                     query_parameters => array(), body => '{"b": 1, "a": [1, 2]}') AS g,
                             api_get_table(endpoint => 'https://h.example/api', full_name => 'main.s.t',
@@ -68,7 +68,7 @@ def test_sql_functions_with_named_arguments(spark):
                                        query_parameters => NULL, body => '{bad') AS d""").first()
     assert r["g"]["method"] == "GET" and r["g"]["path"] == "https://h.example/api/jobs/a/b?"
     assert r["g"]["json"] == '{"b":1,"a":[1,2]}'
-    assert r["t"]["path"] == "https://h.example/api/unity-catalog/tables/main.s.t?x=1&y=2"
+    assert r["t"]["path"] == "https://h.example/api/catalog/tables/main.s.t?x=1&y=2"
     assert r["d"]["path"] == "e/r" and r["d"]["json"] is None
 
 

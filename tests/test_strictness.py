@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ingestflow.functions.json import json_members, json_valid
+from ingestflow.functions.requests import register_functions
 from ingestflow.operators.ordering import global_rank
 from ingestflow.operators.parse import typed
 from ingestflow.operators.specdocs import declared_columns
@@ -36,6 +37,9 @@ def test_json_is_one_whole_value(spark, text, valid):
         json_valid("d").alias("valid"), json_members("d").alias("members")).first()
     assert row.valid is valid
     assert valid or row.members is None
+    register_functions(spark)
+    compact = spark.sql("SELECT api_json(body => :d)", args={"d": text}).first()[0]
+    assert (compact is not None) is valid
 
 
 def test_columns_of_a_schema_over_several_lines(spark):
