@@ -8,6 +8,7 @@ what they return is what the maintained tables hold after every drop has been in
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -140,14 +141,18 @@ def quality_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_split(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the valid rows of each staged entity and quarantine the rejected ones; counts of both."""
-    work, parts = workspace(spark, "split"), []
-    for entity in STAGED_ENTITIES:
+    work = workspace(spark, "split")
+
+    def split(entity: str) -> DataFrame:
         flow = SilverFlow(spark, bundled_spec(entity), f"{work}/{entity}")
         flow.process(read_table(spark, root, entity), batch_id=0)
-        parts.append(flow_metrics(flow.read_events()).select(
+        return flow_metrics(flow.read_events()).select(
             F.lit(entity).alias("dataset"), "input_records", F.col("output_records").alias("valid_records"),
-            F.col("dropped_records").alias("rejected_records")))
-    return reduce(DataFrame.unionByName, parts)
+            F.col("dropped_records").alias("rejected_records"))
+
+    # The entities don't depend on each other, so their jobs share the cluster.
+    with ThreadPoolExecutor(len(STAGED_ENTITIES)) as pool:
+        return reduce(DataFrame.unionByName, pool.map(split, STAGED_ENTITIES))
 
 
 def _entity_totals(flow: SilverFlow, entity: str) -> DataFrame:
@@ -165,10 +170,14 @@ def _entity_totals(flow: SilverFlow, entity: str) -> DataFrame:
 def full_refresh_rebuild(spark: SparkSession, root: str) -> DataFrame:
     """Build every entity, discard all layers and checkpoints, rebuild from all staged input, report."""
     work = workspace(spark, "refresh")
-    for entity in STAGED_ENTITIES:
-        run_silver(spark, root, entity, work=work)
-    full_refresh(spark, [f"{work}/{e}" for e in STAGED_ENTITIES] + [f"{work}/arrivals"])
-    totals = [_entity_totals(run_silver(spark, root, entity, work=work), entity) for entity in STAGED_ENTITIES]
+
+    def build(entity: str) -> DataFrame:
+        return _entity_totals(run_silver(spark, root, entity, work=work), entity)
+
+    with ThreadPoolExecutor(len(STAGED_ENTITIES)) as pool:
+        list(pool.map(build, STAGED_ENTITIES))
+        full_refresh(spark, [f"{work}/{e}" for e in STAGED_ENTITIES] + [f"{work}/arrivals"])
+        totals = list(pool.map(build, STAGED_ENTITIES))
     return reduce(DataFrame.unionByName, totals).select(
         "entity", F.col("silver_records").alias("silver_rows"), F.col("quarantine_records").alias("quarantine_rows"))
 
