@@ -2,26 +2,54 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ingestflow.llm.scratch import Scratch, broadcast_if_small
 from ingestflow.llm.text import ascii_lower, split_words
 
-#: Spaced seeds: words at a 1 must agree, words at a 0 may differ.
-MASKS = ("1110111", "11011011")
+#: Sets of spaced seeds, from few chance hits to many: words at a 1 must agree, words at a 0 may differ.
+MASK_SETS = (("1110111", "11011011"), ("1110111", "11011011", "111101"), ("1111", "11101"), ("111",),
+             ("11",), ("1",))
+
+
+def _always_hit(masks: tuple[str, ...], width: int, misses: int) -> bool:
+    """Whether some mask fits on ``width`` words wherever up to ``misses`` of them differ."""
+    longest = max(map(len, masks))
+    fewest = {0: 0}  # which of the last words differ, as bits -> fewest differing words without a fit
+    for n in range(1, width + 1):
+        following = {}
+        for before, count in fewest.items():
+            for differs in (0, 1):
+                last = (before << 1 | differs) & ((1 << longest) - 1)
+                if (count + differs <= misses
+                        and all(n < len(mask) or last & int(mask, 2) for mask in masks)):
+                    following[last] = min(count + differs, following.get(last, misses))
+        fewest = following
+    return not fewest
+
+
+def _masks_for(width: int, min_overlap: float) -> tuple[str, ...]:
+    """Masks that find every ``width`` words of which at least ``min_overlap``, and one word, agree."""
+    misses = max((n for n in range(width) if (width - n) / width >= min_overlap), default=0)
+    if misses == 0:
+        return ("1" * min(width, 8),)
+    return next(masks for masks in MASK_SETS if _always_hit(masks, width, misses))
 
 
-def _seeds(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per word position and mask of ``rows.words``: ``keys``, ``at`` and the seed's hash."""
+def _seeds(rows: DataFrame, keys: list[str], masks: dict[str, Column]) -> DataFrame:
+    """One row per word position and mask of ``rows.words``: ``keys``, ``at`` and the seed's hash.
+    ``masks`` has for each mask which rows use it, by their ``hashes`` (one per word)."""
     hashed = rows.select(*keys, F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
     placed = hashed.select(*keys, "hashes", F.posexplode("hashes").alias("at", "first"))
     seeds = []
-    for mask in MASKS:
+    for mask, used in masks.items():
         agree = [F.get("hashes", F.col("at") + i) for i, bit in enumerate(mask) if bit == "1"]
         fits = F.col("at") + len(mask) <= F.size("hashes")
-        seeds.append(F.when(fits, F.xxhash64(F.lit(mask), *agree)))
-    return (placed.select(*keys, "at", F.explode(F.array(*seeds)).alias("seed"))
+        seeds.append(F.when(used & fits, F.xxhash64(F.lit(mask), *agree)))
+    return (placed.select(*keys, "at", F.explode(F.array(*seeds).cast("array<long>")).alias("seed"))
             .where(F.col("seed").isNotNull()))
 
 
@@ -37,15 +65,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                window: int = 20, min_overlap: float = 0.8) -> DataFrame:
     """Document and benchmark item pairs where the document holds (part of) the item.
 
-    Both sides are hashed at every word position under each of ``MASKS``. Equal hashes give an
-    alignment of document and item, which is then checked word by word: it is a leak when, in some
-    ``window`` item words in a row (the whole item, if shorter), at least ``min_overlap`` of the
-    words agree. Words are compared in ASCII lower case.
+    Both sides are hashed at every word position under spaced seeds. Equal hashes give an alignment
+    of document and item, which is then checked word by word: it is a leak when, in some ``window``
+    item words in a row (the whole item, if shorter), at least ``min_overlap`` of the words agree.
+    The seeds are chosen by the items' lengths so that no leak goes without a hit, whichever of its
+    words were replaced. Words are compared in ASCII lower case.
 
     Returns ``doc_id, item_id, start_word`` (where the item's first word falls in the document, may
     be negative), ``n_agree`` and ``n_item_words``, and ``overlap`` of the best window; one row per
-    pair, for its best alignment. NULL and empty texts, and items shorter than the shortest mask,
-    leak nothing. Repeated rows give their pair once. Other columns are ignored.
+    pair, for its best alignment. NULL and empty texts leak nothing. Repeated rows give their pair once. Other columns are ignored.
     """
     scratch = Scratch(docs.sparkSession, "leaks")
 
@@ -55,9 +83,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
     items = worded(benchmark, item_col, item_text_col, "item_id")
     documents = worded(docs, id_col, text_col, "doc_id")
-    seeds = scratch.table("seeds", _seeds(items, ["item_id"]).withColumnRenamed("at", "item_at")
-                          .distinct())
-    hits = scratch.table("hits", _seeds(documents, ["doc_id"])
+    widths = [r.width for r in items.select(F.least(F.lit(window), F.size("words")).alias("width"))
+              .where("width > 0").distinct().collect()]
+    users = defaultdict(list)
+    for found in sorted(widths):
+        for mask in _masks_for(found, min_overlap):
+            users[mask].append(found)
+    item_masks = {mask: F.least(F.lit(window), F.size("hashes")).isin(used)
+                  for mask, used in users.items()}
+    seeds = scratch.table("seeds", _seeds(items, ["item_id"], item_masks)
+                          .withColumnRenamed("at", "item_at").distinct())
+    hits = scratch.table("hits", _seeds(documents, ["doc_id"], dict.fromkeys(users, F.lit(True)))
                          .join(broadcast_if_small(seeds), "seed")
                          .select("doc_id", "item_id", (F.col("at") - F.col("item_at"))
                                  .alias("start_word")).distinct())

@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import itertools
 import math
 
 import pyarrow as pa
@@ -110,6 +111,22 @@ def test_leaks_with_replaced_words(spark, nothing):
     assert decontamination.find_leaks(nothing, items).count() == 0
 
 
+@pytest.mark.parametrize(("window", "min_overlap", "lengths"), [
+    (20, 0.8, [1, 2, 4, 5, 6, 7, 8, 9, 10, 11, 12, 13, 15, 16, 17, 20]), (12, 0.6, [3, 9, 12])])
+def test_leaks_wherever_words_are_replaced(spark, window, min_overlap, lengths):
+    items, texts = [], []
+    for n in lengths:
+        item = [f"q{n}x{i}" for i in range(n)]
+        items.append((n, " ".join(item)))
+        most = max(k for k in range(n) if (n - k) / n >= min_overlap)
+        texts += [(n, " ".join("other" if i in gone else w for i, w in enumerate(item)))
+                  for gone in itertools.combinations(range(n), most)]
+    docs = spark.createDataFrame([(i, f"before {t} after") for i, (_, t) in enumerate(texts)], "doc_id long, text string")
+    got = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string"),
+                                     window=window, min_overlap=min_overlap).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(i, n) for i, (n, _) in enumerate(texts)}
+
+
 def test_language_model(docs, nothing):
     rows = docs.withColumn("train", F.col("doc_id") % 3 != 0)
     counts, follow = collections.Counter(), collections.Counter()
