@@ -50,10 +50,10 @@ def derive_records(responses: DataFrame) -> DataFrame:
     ``responses`` has ``record_id``, ``target_uri``, ``date`` (text), and ``block``, the HTTP status
     line, headers, an empty line and the page. Each result row is one record: ``record_id``,
     ``record_type``, ``refers_to`` (the response's id), ``target_uri``, ``date``, ``content_type``,
-    ``block_digest``, ``source_headers`` (the response's HTTP headers, names in lower case, the last
-    of equal names), ``source_digest`` (of the response's page), ``block``, and ``record``: the whole
-    record as it stands in a file. A metadata block lists title, links and the source's headers and
-    digest as ``name: value`` lines; a conversion block is the page's visible text.
+    ``block_digest``, ``source_headers`` (``name`` and ``value`` of all the response's HTTP headers in
+    their order, names in lower case), ``source_digest`` (of the response's page), ``block``, and
+    ``record``: the whole record as it stands in a file. A metadata block lists title, links and the
+    source's headers and digest as ``name: value`` lines; a conversion block is the page's visible text.
 
     A NULL block counts as empty, a block without an empty line as headers only. NULL ids and
     addresses stay NULL and leave their line out. Repeated rows give equal records. Other columns are
@@ -64,14 +64,12 @@ def derive_records(responses: DataFrame) -> DataFrame:
     head = F.when(cut > 0, F.substring(block, F.lit(1), cut - 1)).otherwise(block)
     page = F.when(cut > 0, F.regexp_replace(F.substring(block, cut, F.length(block)), "^\r?\n\r?\n", "")).otherwise("")
     lines = F.filter(F.slice(F.split("head", "\r?\n"), 2, 1 << 20), lambda line: F.instr(line, ":") > 0)
-    names = F.transform(lines, lambda line: F.lower(F.trim(F.substring_index(line, ":", 1))))
-    last = F.filter(F.transform(lines, lambda line, i: F.struct(
-        F.get("names", i).alias("name"), F.trim(F.regexp_replace(line, "^[^:]*:", "")).alias("value"), i.alias("i"))),
-        lambda x: ~F.array_contains(F.slice(F.col("names"), x["i"] + 2, F.size("names")), x["name"]))
+    source_headers = F.transform(lines, lambda line: F.struct(
+        F.lower(F.trim(F.substring_index(line, ":", 1))).alias("name"),
+        F.trim(F.regexp_replace(line, "^[^:]*:", "")).alias("value")))
     read_page = F.pandas_udf(_read_pages, "text string, title string, links array<string>")
     read = (responses.select("record_id", "target_uri", "date", head.alias("head"), page.alias("page"))
-            .withColumn("names", names)
-            .withColumn("source_headers", F.map_from_entries(F.transform(last, lambda x: F.struct(x["name"], x["value"]))))
+            .withColumn("source_headers", source_headers)
             .withColumn("source_digest", _digest(F.col("page"))).withColumn("read", read_page("page")))
 
     def field(name: str, value: Column) -> Column:
@@ -80,8 +78,8 @@ def derive_records(responses: DataFrame) -> DataFrame:
     def fields(*given: Column) -> Column:
         return F.concat(*(F.coalesce(x, F.lit("")) for x in given))
 
-    headers = F.array_join(F.transform(F.map_entries("source_headers"), lambda x: F.concat(
-        F.lit("source-header: "), x["key"], F.lit(": "), x["value"], F.lit("\r\n"))), "")
+    headers = F.array_join(F.transform("source_headers", lambda x: F.concat(
+        F.lit("source-header: "), x["name"], F.lit(": "), x["value"], F.lit("\r\n"))), "")
     links = F.array_join(F.transform("read.links", lambda x: F.concat(
         F.lit("outlink: "), F.regexp_replace(x, r"[\r\n]+", " "), F.lit("\r\n"))), "")
     metadata = fields(field("title", F.col("read.title")), headers,

@@ -182,12 +182,16 @@ def test_inserted_characters_still_score():
 
 def test_archive_records(spark):
     page = "<html><title>A &amp; B</title><script>x()</script><p>One<p>Two <a href='/n'>next</a></html>"
-    rows = [("<urn:a>", "http://x.example/", "2024-01-01T00:00:00Z", f"HTTP/1.1 200 OK\r\nX-A: 1\r\nX-A: 2\r\n\r\n{page}"),
+    rows = [("<urn:a>", "http://x.example/", "2024-01-01T00:00:00Z", f"HTTP/1.1 200 OK\r\nX-A: 1\r\nVary: b\r\nX-A: 2\r\n\r\n{page}"),
             (None, None, None, None)]
     got = web_archive.derive_records(spark.createDataFrame(rows, "record_id string, target_uri string, date string, block string")).collect()
     assert len(got) == 4
     text = next(r for r in got if r.refers_to and r.record_type == "conversion")
-    assert text.block == "A & B\nOne\nTwo next" and text.source_headers == {"x-a": "2"}
+    assert text.block == "A & B\nOne\nTwo next"
+    assert [tuple(x) for x in text.source_headers] == [("x-a", "1"), ("vary", "b"), ("x-a", "2")]
+    metadata = next(r for r in got if r.refers_to and r.record_type == "metadata")
+    assert [x for x in metadata.block.split("\r\n") if x.startswith("source-header")] == [
+        "source-header: x-a: 1", "source-header: vary: b", "source-header: x-a: 2"]
     assert text.source_digest == "sha256:" + hashlib.sha256(page.encode()).hexdigest()
     head, body = text.record.split("\r\n\r\n", 1)
     fields = dict(line.split(": ", 1) for line in head.split("\r\n")[1:])
