@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +23,29 @@ _CODES = np.arange(256)
 _SIGN = np.select([((_CODES | 32) >= 97) & ((_CODES | 32) <= 122) & (_CODES < 128), _CODES >= 128],
                   [(_CODES | 32) - 96, 27 + _CODES % 4], 31)
 N_CODES = 32**3
+#: Three or more words of one character each, as in "i d i o t".
+_SPACED = r"[^\t-\r ](?:[\t-\r ]+[^\t-\r ]){2,}"
+_SPACED_OUT = re.compile(rf"(?<![^\t-\r ]){_SPACED}(?![^\t-\r ])")
+
+
+def _together(spaced: re.Match) -> str:
+    word = re.sub(r"[\t-\r ]+", "", spaced[0])
+    # The first letter may be a word of its own, as in "a f o o l".
+    return f"{word} {word[1:]}" if word[0] in "aAiI" else word
+
+
+def join_letters(texts: pa.Array) -> pa.Array:
+    """``texts`` with words written letter by letter put together."""
+    spaced = pc.fill_null(pc.match_substring_regex(texts, rf"(?:^|[\t-\r ]){_SPACED}(?:[\t-\r ]|$)"), False)
+    joined = [_SPACED_OUT.sub(_together, text) for text in texts.filter(spaced).to_pylist()]
+    return pc.replace_with_mask(texts, spaced, pa.array(joined, texts.type)) if joined else texts
 
 
 class Parts:
     """The distinct words of some texts, as weighted three-letter subsequences."""
 
     def __init__(self, texts: pa.Array):
+        texts = join_letters(texts)
         data, _ = text_bytes(texts)
         words = hash_words(texts)
         self.n_texts, text = len(texts), owners(words.first)
@@ -166,7 +186,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
     """``docs`` with ``score``, from 0 to 1: how likely the text is toxic.
 
     Words are compared by the short letter sequences that they share, gaps allowed, so an insult is
-    also known with other endings or with characters put in. Only documents carry labels (0 or 1, in
+    also known with other endings or with characters or spaces put in. Only documents carry labels (0 or 1, in
     ``labels``): all sentences of a clean one teach clean words, and of a toxic one the word that
     looks most toxic counts, found anew in each round. At most ``sample_per_label`` documents of each
     label are used for learning.

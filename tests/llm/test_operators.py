@@ -178,6 +178,9 @@ def test_inserted_characters_still_score():
     model = toxicity.ToxicityModel(texts, [1, 0, 0, 1] * 30)
     gapped, clean = model.score(pa.array(["such a b.l.o.rkig thing", "quiet river"]))
     assert gapped > clean
+    plain, spaced, after_a_word = model.score(pa.array(["such blorkig things", "such b l o r k  i g things",
+                                                        "such a b l o r k i g"]))
+    assert plain == spaced == after_a_word > clean
 
 
 def test_archive_records(spark):
