@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestflow.llm import (decontamination, exact_dedup, language_model, line_dedup, mixing,
-                            quality, similar_texts, toxicity)
+                            personal_data, quality, similar_texts, toxicity)
 from ingestflow.llm import repeated_spans as spans
 from ingestflow.storage import read_table
 
@@ -77,3 +77,18 @@ def language_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often to train on each document for the mix to meet the languages' target shares."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
     return mixing.mix_to_targets(docs, docs, LANGUAGE_SHARES).drop("text")
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, how much personal data its text holds and where."""
+    found = personal_data.find_personal_data(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("personal_data", lambda s: s.kind.isin(*kinds))
+
+    return found.select("doc_id", *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.CERTAIN),
+                        F.sha2(joined(of(*personal_data.CERTAIN)), 256).alias("base_sha256"),
+                        joined(F.col("personal_data")).alias("spans"))
