@@ -73,6 +73,14 @@ def quarantine_split(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, D
             flagged.filter(F.col("_dropped")).drop("_dropped"))
 
 
+def metric_columns(rules: Sequence[Rule]) -> list[Column]:
+    """The aggregates of :func:`rule_metrics`, which a stream can also observe while it writes."""
+    drops, warns = (any_failed([r for r in rules if r.action == action]) for action in ("drop", "warn"))
+    return [F.count(F.lit(1)).alias("input_records"), *(F.count_if(failed(r)).alias(f"{r.name}_failed") for r in rules),
+            F.count_if(warns).alias("warned_records"), F.count_if(drops).alias("dropped_records"),
+            F.count_if(~drops).alias("output_records")]
+
+
 def rule_metrics(df: DataFrame, rules: Sequence[Rule], group_by: Sequence[Column | str] = (),
                  extra: Sequence[Column] = ()) -> DataFrame:
     """One aggregate: input, per-rule failures, dropped, warned and output counts.
@@ -81,14 +89,8 @@ def rule_metrics(df: DataFrame, rules: Sequence[Rule], group_by: Sequence[Column
     rule), ``dropped_records`` (failing some drop rule, once per row), ``output_records``.
     The aggregate is partial (map-side) so skewed groups cost no more than others.
     """
-    drops = [r for r in rules if r.action == "drop"]
-    warns = [r for r in rules if r.action == "warn"]
-    aggs = [F.count(F.lit(1)).alias("input_records")]
-    aggs += [F.count_if(failed(r)).alias(f"{r.name}_failed") for r in rules]
-    aggs += [F.count_if(any_failed(warns)).alias("warned_records"),
-             F.count_if(any_failed(drops)).alias("dropped_records"), *extra]
     grouped = df.groupBy(*group_by) if group_by else df.groupBy()
-    return grouped.agg(*aggs).withColumn("output_records", F.col("input_records") - F.col("dropped_records"))
+    return grouped.agg(*metric_columns(rules), *extra)
 
 
 def rule_metrics_long(df: DataFrame, rules: Sequence[Rule], group_by: Sequence[str] = ()) -> DataFrame:
@@ -113,6 +115,17 @@ def check_fail_rules(df: DataFrame, rules: Sequence[Rule]) -> None:
         raise ExpectationFailed(broken)
 
 
+def abort_on_failure(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """``df`` unchanged, but a row that breaks a fail rule aborts the job that reads it, and names the rule.
+
+    The check is part of the plan, in streams too: it needs no pass of its own, and a write that meets
+    such a row publishes nothing.
+    """
+    for rule in (r for r in rules if r.action == "fail"):
+        df = df.where(F.assert_true(~failed(rule), f"fail expectation violated: {rule.name}").isNull())
+    return df
+
+
 def check_constraints(df: DataFrame, spec: TableSpec) -> DataFrame:
     """NOT NULL violations and repeated primary keys declared in the spec's DDL.
 
@@ -150,10 +163,12 @@ def flow_progress_details(row, rules: Sequence[Rule], status: str = "COMPLETED",
     """The ``details`` JSON of a flow_progress event for one batch's metrics row."""
     body = {
         "status": status,
-        "metrics": {"num_output_records": row["output_records"], "num_input_records": row["input_records"]},
-        "data_quality": {"dropped_records": row["dropped_records"], "warned_records": row["warned_records"],
-                         "expectations": expectation_entries(row, rules)},
+        "metrics": {"num_output_records": row["output_records"]},
     }
+    if "input_records" in row:  # flows without rules count only what they write
+        body["metrics"]["num_input_records"] = row["input_records"]
+        body["data_quality"] = {"dropped_records": row["dropped_records"], "warned_records": row["warned_records"],
+                                "expectations": expectation_entries(row, rules)}
     if source_files is not None:
         body["source_files"] = list(source_files)
     return json.dumps({"flow_progress": body}, separators=(",", ":"))

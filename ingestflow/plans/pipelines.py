@@ -19,11 +19,10 @@ from ingestflow.operators.paths import folder
 from ingestflow.plans.lines import stage_parse_sql as _stage_sql
 from ingestflow.plans.expected_sql import silver_sql as _silver_sql
 from ingestflow.sources.files import RAW_LINES
-from ingestflow.sources.sinks import clustered_write, export_csv, full_refresh, read_exported_csv
-from ingestflow.specs import TableSpec, bundled_spec, spec_from_json
+from ingestflow.sources.sinks import clustered_write, export_csv, read_exported_csv
+from ingestflow.specs import TableSpec, bundled_spec
 from ingestflow.storage import STAGED_ENTITIES, list_dirs, read_table, workspace
 from ingestflow.streaming.bronze import ingest_resources, read_bronze, refresh_entity, stream_bronze
-from ingestflow.streaming.pipeline import Pipeline
 from ingestflow.streaming.replay import (land_arrivals, stream_arrivals, time_key, utc_now_run_id,
                                          write_arrivals)
 from ingestflow.streaming.upsert import SilverFlow
@@ -155,61 +154,6 @@ def quarantine_split(spark: SparkSession, root: str) -> DataFrame:
         return reduce(DataFrame.unionByName, pool.map(split, STAGED_ENTITIES))
 
 
-def _entity_totals(flow: SilverFlow, entity: str) -> DataFrame:
-    m = flow_metrics(flow.read_events()).agg(
-        F.coalesce(F.sum("input_records"), F.lit(0)).cast("bigint").alias("staged_records"),
-        F.coalesce(F.sum("warned_records"), F.lit(0)).cast("bigint").alias("warned_records"),
-        F.coalesce(F.sum("dropped_records"), F.lit(0)).cast("bigint").alias("dropped_records"))
-    silver = flow.read_silver().agg(F.count(F.lit(1)).alias("silver_records"))
-    quarantine = flow.read_quarantine().agg(F.count(F.lit(1)).alias("quarantine_records"))
-    tag = F.lit(entity).alias("entity")
-    return (m.select(tag, "*").join(silver.select(tag, "*"), "entity")
-             .join(quarantine.select(tag, "*"), "entity"))
-
-
-def full_refresh_rebuild(spark: SparkSession, root: str) -> DataFrame:
-    """Build every entity, discard all layers and checkpoints, rebuild from all staged input, report."""
-    work = workspace(spark, "refresh")
-
-    def build(entity: str) -> DataFrame:
-        return _entity_totals(run_silver(spark, root, entity, work=work), entity)
-
-    with ThreadPoolExecutor(len(STAGED_ENTITIES)) as pool:
-        list(pool.map(build, STAGED_ENTITIES))
-        full_refresh(spark, [f"{work}/{e}" for e in STAGED_ENTITIES] + [f"{work}/arrivals"])
-        totals = list(pool.map(build, STAGED_ENTITIES))
-    return reduce(DataFrame.unionByName, totals).select(
-        "entity", F.col("silver_records").alias("silver_rows"), F.col("quarantine_records").alias("quarantine_rows"))
-
-
-def specs_from_table(spark: SparkSession, root: str, names=STAGED_ENTITIES) -> dict[str, TableSpec]:
-    """Current specs ``specs/<entity>.json`` of the spec table, validated before use."""
-    from ingestflow.operators.specdocs import validate_specs
-
-    docs = read_table(spark, root, "table_specs").filter(F.col("file_path").rlike(r"^specs/[^/]+\.json$"))
-    status = {r["file_path"]: r["status"] for r in validate_specs(docs).collect()}
-    out = {}
-    for r in docs.select("file_path", "content").collect():
-        if status.get(r["file_path"]) != "ok":
-            raise ValueError(f"spec {r['file_path']} is not usable: {status.get(r['file_path'])}")
-        spec = spec_from_json(r["content"]).validate()
-        out[spec.name] = spec
-    missing = [n for n in names if n not in out]
-    if missing:
-        raise LookupError(f"no spec for {missing}")
-    return {n: out[n] for n in names}
-
-
-def spec_driven_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Landed lines to bronze, stage, silver and quarantine for every entity of the spec table; per-entity totals."""
-    specs = specs_from_table(spark, root)
-    work = workspace(spark, "spec-refresh")
-    land_lines(spark, root, f"{work}/landing", entities=list(specs))
-    pipeline = Pipeline(spark, specs, f"{work}/landing", f"{work}/tables")
-    flows = pipeline.refresh(sources=_line_streams(spark, f"{work}/landing", specs))
-    return reduce(DataFrame.unionByName, [_entity_totals(flow, entity) for entity, flow in flows.items()])
-
-
 # ---------------------------------------------------------------------------------------------
 # Bronze over landed lines
 # ---------------------------------------------------------------------------------------------
@@ -317,11 +261,6 @@ def _drop_pred(entity: str) -> str:
     return " AND ".join(f"coalesce(({r.constraint}), false)" for r in drops) or "TRUE"
 
 
-def _warn_pred(entity: str) -> str:
-    warns = bundled_spec(entity).rules_for("warn")
-    return " AND ".join(f"coalesce(({r.constraint}), false)" for r in warns) or "TRUE"
-
-
 SILVER_UPSERT_SQL = {e: _silver_sql(e) for e in STAGED_ENTITIES}
 _ENC = bundled_spec("encounters").column_names
 LATE_FILE_UPSERT_SQL = f"""
@@ -330,16 +269,6 @@ SELECT encounter_id, file_metadata.file_modification_time AS sequence_time, file
 FROM (SELECT *, row_number() OVER (PARTITION BY encounter_id ORDER BY file_metadata.file_modification_time DESC NULLS LAST,
              file_metadata.file_path DESC NULLS LAST, ingest_time DESC NULLS LAST, {', '.join(f'"{c}" DESC NULLS LAST' for c in _ENC)}) AS _rn
       FROM encounters WHERE {_drop_pred('encounters')}) WHERE _rn = 1"""
-FULL_REFRESH_REBUILD_SQL = " UNION ALL ".join(
-    f"SELECT '{e}' AS entity, (SELECT count(*) FROM ({_silver_sql(e)})) AS silver_rows, "
-    f"(SELECT count(*) FROM {e} WHERE NOT ({_drop_pred(e)})) AS quarantine_rows" for e in STAGED_ENTITIES)
-SPEC_DRIVEN_REFRESH_SQL = " UNION ALL ".join(f"""
-(WITH s AS ({_stage_sql(e)}), v AS (SELECT * FROM s WHERE {_drop_pred(e)})
- SELECT '{e}' AS entity, (SELECT count(*) FROM s) AS staged_records,
-        (SELECT count(*) FROM s WHERE NOT ({_warn_pred(e)})) AS warned_records,
-        (SELECT count(*) FROM s) - (SELECT count(*) FROM v) AS dropped_records,
-        (SELECT count(*) FROM (SELECT DISTINCT {', '.join(bundled_spec(e).pkeys)} FROM v)) AS silver_records,
-        (SELECT count(*) FROM s) - (SELECT count(*) FROM v) AS quarantine_records)""" for e in STAGED_ENTITIES)
 BRONZE_LINE_INGEST_SQL = f"""
 SELECT {_FOLDER} AS entity, file_metadata.file_path AS file_path, file_metadata.file_modification_time AS file_modification_time, value
 FROM raw_lines WHERE NOT {_HEADER}"""

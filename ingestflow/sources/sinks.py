@@ -1,4 +1,4 @@
-"""Writing tables: clustered layouts, per-batch appends, full refresh and CSV run exports."""
+"""Writing tables: clustered layouts, per-batch appends and CSV run exports."""
 
 from __future__ import annotations
 
@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestflow.storage import delete_own
-
 
 def clustered(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """Rows range-partitioned and sorted on ``by`` so that equal keys sit together in few files.
@@ -33,12 +31,6 @@ def append_batch(df: DataFrame, table_path: str, batch_id: int, cluster_by: Sequ
     out.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
 
 
-def full_refresh(spark: SparkSession, paths: Sequence[str]) -> None:
-    """Discard tables and checkpoints that this job created, so the next refresh rebuilds from all input."""
-    for p in paths:
-        delete_own(spark, p)
-
-
 CSV_WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "quoteAll": "false",
                      "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                      "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "dateFormat": "yyyy-MM-dd",

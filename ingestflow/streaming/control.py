@@ -15,7 +15,11 @@ def run_available(writer: DataStreamWriter) -> StreamingQuery:
 def run_all_available(writers: list[DataStreamWriter]) -> list[StreamingQuery]:
     """Start every writer with ``availableNow`` and wait for all; the first failure stops the rest
     and is raised."""
-    queries = [w.trigger(availableNow=True).start() for w in writers]
+    return wait_for_all([w.trigger(availableNow=True).start() for w in writers])
+
+
+def wait_for_all(queries: list[StreamingQuery]) -> list[StreamingQuery]:
+    """Wait until all queries have ended; the first failure stops the rest and is raised."""
     try:
         for query in queries:
             query.awaitTermination()

@@ -22,10 +22,10 @@ ARRIVAL = "_arrival"
 
 def time_key(time: Column) -> Column:
     """A folder name per distinct time, sorting by time; rows without one arrive last."""
-    return F.format_string("%020d", F.unix_micros(time))
+    return F.coalesce(F.format_string("%020d", F.unix_micros(time)), F.lit("without-time"))
 
 
-def write_arrivals(df: DataFrame, path: str, by: Column, group: str | None = None) -> None:
+def write_arrivals(df: DataFrame, path: str, by: Column, group: str | None = None, mode: str = "errorifexists") -> None:
     """Write ``df`` as one folder ``_arrival=<by>`` per arrival, below ``<group>=<value>`` if a group
     column is given.
 
@@ -35,7 +35,7 @@ def write_arrivals(df: DataFrame, path: str, by: Column, group: str | None = Non
     parts = [group, ARRIVAL] if group else [ARRIVAL]
     spread = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
     (df.withColumn(ARRIVAL, by).repartitionByRange(*parts, spread)
-       .write.partitionBy(*parts).mode("errorifexists").parquet(path))
+       .write.partitionBy(*parts).mode(mode).parquet(path))
 
 
 def land_arrivals(spark: SparkSession, waiting: str, landed: str) -> Iterator[str]:

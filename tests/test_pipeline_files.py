@@ -1,13 +1,10 @@
-"""The full refresh over real landed files: bronze -> stage -> silver, incremental and full."""
+"""Catalog tables, listings and names of landed files."""
 
 import os
 
 from ingestflow.sources.files import resource_list, resource_path
 from ingestflow.sources.tables import create_table, list_files
 from ingestflow.specs import bundled_spec
-from ingestflow.streaming.pipeline import Pipeline
-
-HEADER = "Id,START,STOP,PATIENT,ORGANIZATION,PROVIDER,PAYER,ENCOUNTERCLASS,CODE,DESCRIPTION,BASE_ENCOUNTER_COST,TOTAL_CLAIM_COST,PAYER_COVERAGE,REASONCODE,REASONDESCRIPTION"
 
 
 def _write(path, lines, mtime):
@@ -17,29 +14,6 @@ def _write(path, lines, mtime):
     os.utime(path, (mtime, mtime))
 
 
-def test_refresh_incremental_and_full(spark, tmp_path):
-    land = str(tmp_path / "landing")
-    # made-up encounter drops: the second drop updates e1 and brings a row without patient
-    _write(f"{land}/encounters/r1_encounters.csv",
-           [HEADER, "e1,2024-01-01T00:00:00Z,,p1,o,pr,pay,wellness,1,d,1.00,10,5,,",
-            "e2,2024-01-02T00:00:00Z,,p2,o,pr,pay,wellness,1,d,1.00,0,5,,"], 1_700_000_000)
-    pipe = Pipeline(spark, {"encounters": bundled_spec("encounters")}, land, str(tmp_path / "work"))
-    flows = pipe.refresh()
-    assert flows["encounters"].read_silver().count() == 2
-    _write(f"{land}/encounters/r2_encounters.csv",
-           [HEADER, "e1,2024-01-01T00:00:00Z,,p1,o,pr,pay,emergency,1,d,1.00,99,5,,",
-            "e3,2024-01-03T00:00:00Z,,,o,pr,pay,wellness,1,d,1.00,7,5,,"], 1_700_000_100)
-    flows = pipe.refresh()
-    silver = {r["encounter_id"]: r for r in flows["encounters"].read_silver().collect()}
-    assert set(silver) == {"e1", "e2"} and silver["e1"]["encounter_class"] == "emergency"
-    assert flows["encounters"].read_quarantine().count() == 1
-    again = pipe.refresh()
-    assert again["encounters"].read_silver().count() == 2 and again["encounters"].read_events().count() == 2
-    rebuilt = pipe.refresh(full=True)
-    assert {r["encounter_id"] for r in rebuilt["encounters"].read_silver().collect()} == {"e1", "e2"}
-    assert rebuilt["encounters"].read_quarantine().count() == 1
-
-
 def test_create_table_and_listing(spark, tmp_path):
     spec = bundled_spec("encounters")
     create_table(spark, "silver_encounters_test", spec, str(tmp_path / "t"), quality="silver")
@@ -55,18 +29,3 @@ def test_resource_names_and_paths():
     assert resource_list(" patients, encounters ,,claims ") == ["patients", "encounters", "claims"]
     assert resource_path("/root/", "patients", "") == "/root/patients"
     assert resource_path("/root", "patients", "/csv/") == "/root/csv/patients"
-
-
-def test_entities_refresh_together(spark, tmp_path):
-    land = str(tmp_path / "landing")
-    # made-up drops of two entities
-    _write(f"{land}/encounters/r1_encounters.csv",
-           [HEADER, "e1,2024-01-01T00:00:00Z,,p1,o,pr,pay,wellness,1,d,1.00,10,5,,"], 1_700_000_000)
-    _write(f"{land}/conditions/r1_conditions.csv",
-           ["START,STOP,PATIENT,ENCOUNTER,SYSTEM,CODE,DESCRIPTION", "2024-01-01,,p1,e1,S,0042,Fever",
-            "2024-01-01,,,e1,S,7,no patient"], 1_700_000_000)
-    specs = {"encounters": bundled_spec("encounters"), "conditions": bundled_spec("conditions")}
-    flows = Pipeline(spark, specs, land, str(tmp_path / "work")).refresh()
-    assert flows["encounters"].read_silver().count() == 1
-    assert [r["condition_code"] for r in flows["conditions"].read_silver().collect()] == ["0042"]
-    assert flows["conditions"].read_quarantine().count() == 1

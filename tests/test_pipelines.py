@@ -1,6 +1,7 @@
 import pytest
 
 from ingestflow.plans import pipelines as p
+from ingestflow.plans import refresh
 from ingestflow.plans import rules
 from tests.compare import assert_same, duck
 
@@ -14,8 +15,9 @@ CASES = [
     (p.quarantine_split, rules.QUARANTINE_SPLIT_SQL),
     (p.quality_metrics, rules.QUALITY_METRICS_SQL),
     (p.late_file_upsert, p.LATE_FILE_UPSERT_SQL),
-    (p.full_refresh_rebuild, p.FULL_REFRESH_REBUILD_SQL),
-    (p.spec_driven_refresh, p.SPEC_DRIVEN_REFRESH_SQL),
+    (refresh.full_refresh_rebuild, refresh.FULL_REFRESH_REBUILD_SQL),
+    (refresh.spec_driven_refresh, refresh.SPEC_DRIVEN_REFRESH_SQL),
+    (refresh.single_entity_reset, refresh.SINGLE_ENTITY_RESET_SQL),
     (p.bronze_line_ingest, p.BRONZE_LINE_INGEST_SQL),
     (p.incremental_refresh_rerun, p.INCREMENTAL_REFRESH_RERUN_SQL),
     (p.encounters_lines_to_silver, p.ENCOUNTERS_LINES_TO_SILVER_SQL),

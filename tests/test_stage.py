@@ -1,6 +1,6 @@
 import pytest
 
-from ingestflow.plans import pipelines, stage
+from ingestflow.plans import pipelines, refresh, stage
 from ingestflow.plans.lines import STAGE_PARSE_SQL
 from ingestflow.sources.files import RAW_LINES
 from ingestflow.specs import bundled_spec
@@ -38,6 +38,6 @@ def test_entities_without_lines_are_empty(spark, sf001, tmp_path):
     lines = read_table(spark, sf001, "raw_lines").where("file_metadata.file_path LIKE '%/patients/%'")
     lines.write.parquet(f"{tmp_path}/raw_lines.parquet")
     assert stage.conditions_stage_parse(spark, str(tmp_path)).count() == 0
-    totals = {r["entity"]: r for r in pipelines.spec_driven_refresh(spark, str(tmp_path)).collect()}
+    totals = {r["entity"]: r for r in refresh.spec_driven_refresh(spark, str(tmp_path)).collect()}
     assert totals["patients"]["silver_records"] > 0
     assert set(totals["conditions"][1:]) == {0} and len(totals) == 5
