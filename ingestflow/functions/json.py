@@ -4,6 +4,9 @@ Spark's lenient readers accept single quotes and ignore trailing text, and the v
 stores object members sorted by name. These helpers wrap a document as ``{"v": <doc>}`` and parse
 it with strict options and a corrupt-record column, so that malformed text is detected, and take
 member text from Spark's JSON reader, which re-serialises compactly in source order.
+
+That reader would write numbers anew (``1.10`` as ``1.1``, long ones rounded). So numbers are marked as
+strings before it reads them and get their own text back afterwards.
 """
 
 from __future__ import annotations
@@ -23,6 +26,32 @@ def _wrapped(doc: Column, value_type: str) -> Column:
     return F.from_json(F.concat(F.lit('{"v":'), doc, F.lit("}")), f"v {value_type}, _bad string", STRICT_OPTIONS)
 
 
+#: Marks after the opening quote: of a number, and of a string that is a value. Both are code points that
+#: Unicode keeps out of texts.
+NUMBER, STRING = "\ufdd0", "\ufdd1"
+_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+#: Everything up to the next number outside of strings, and that number; the same for value strings.
+NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_LITERAL})*+)(-?[0-9][0-9.eE+-]*+)'
+NEXT_STRING = rf'\G((?:[^"]++|{_LITERAL}\s*+:)*+)"'
+MARKED_NUMBER = f'"{NUMBER}([^"]*+)"|^{NUMBER}'
+
+
+def mark_numbers(doc: Column) -> Column:
+    """A JSON text with every number as a string that begins with ``NUMBER``."""
+    return F.regexp_replace(doc, NEXT_NUMBER, f'$1"{NUMBER}$2"')
+
+
+def mark_values(doc: Column) -> Column:
+    """Like :func:`mark_numbers`, and values that are strings begin with ``STRING``."""
+    literal = F.lit(NEXT_STRING + r'((?:[^"\\]++|\\.)*+)"')
+    return mark_numbers(F.regexp_replace(doc, literal, F.lit(f'$1"{STRING}$2"')))
+
+
+def unmarked(text: Column) -> Column:
+    """The JSON text without marks, its numbers as they were written."""
+    return F.regexp_replace(F.replace(text, F.lit(f'"{STRING}'), F.lit('"')), MARKED_NUMBER, "$1")
+
+
 def json_valid(doc) -> Column:
     """TRUE when the text is one well-formed JSON value; NULL for NULL text.
 
@@ -42,30 +71,27 @@ def quote_json_string(text: Column) -> Column:
 
 
 def json_compact(doc) -> Column:
-    """The document re-serialised without spaces, members in source order; NULL when malformed."""
+    """The document re-serialised without spaces, members in source order, numbers as written; NULL when
+    malformed."""
     d = _c(doc)
-    w = _wrapped(d, "string")
-    is_string = d.rlike(r'^\s*"')
-    text = F.when(is_string, quote_json_string(w["v"])).otherwise(F.coalesce(w["v"], F.lit("null")))
+    text = _wrapped(mark_numbers(d), "string")["v"]
+    text = F.when(d.rlike(r'^\s*"'), quote_json_string(text)).otherwise(F.coalesce(unmarked(text), F.lit("null")))
     return F.when(json_valid(d), text)
 
 
 def json_members(doc) -> Column:
     """Top-level members of a JSON object as ``array<struct<pos int, key string, value string>>``.
 
-    ``value`` is compact JSON text in source order. NULL, malformed, scalar and array documents
-    give NULL; an empty object gives an empty array.
+    ``value`` is compact JSON text in source order, with numbers as written and repeated members kept.
+    NULL, malformed, scalar and array documents give NULL; an empty object gives an empty array.
     """
     d = _c(doc)
-    texts = _wrapped(d, "map<string,string>")
-    typed = _wrapped(d, "map<string,variant>")
-    ok = json_valid(d) & texts["_bad"].isNull() & texts["v"].isNotNull()
-    entries = F.arrays_zip(F.map_entries(texts["v"]).alias("t"), F.map_values(typed["v"]).alias("x"))
-    members = F.transform(entries, lambda e, i: F.struct(
-        i.cast("int").alias("pos"), e["t"]["key"].alias("key"),
-        F.when(F.schema_of_variant(e["x"]) == "STRING", F.to_json(e["x"]))
-         .otherwise(F.coalesce(e["t"]["value"], F.lit("null"))).alias("value")))
-    return F.when(ok, members)
+    parsed = _wrapped(mark_values(d), "map<string,string>")
+    members = F.transform(F.map_entries(parsed["v"]), lambda e, i: F.struct(
+        i.cast("int").alias("pos"), e["key"].alias("key"),
+        F.when(e["value"].startswith(STRING), quote_json_string(F.substring(e["value"], 2, 1 << 30)))
+         .otherwise(F.coalesce(unmarked(e["value"]), F.lit("null"))).alias("value")))
+    return F.when(json_valid(d) & d.rlike(r"^\s*\{") & parsed["_bad"].isNull(), members)
 
 
 def json_path_text(doc, *path: str) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from ingestflow.functions.json import json_compact
+from ingestflow.functions.json import MARKED_NUMBER, NEXT_NUMBER, NUMBER, json_compact
 
 VERBS = ("GET", "PUT", "PATCH", "POST", "DELETE")
 
@@ -41,15 +41,21 @@ def build_requests(df, method="method", endpoint="endpoint", resource="resource"
 
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_bad')"
+
+
+def _parsed(body: str) -> str:
+    return f"from_json(concat('{{\"v\":', {body}, '}}'), 'v string, _bad string', {_STRICT})"
+
+
+_MARKED = f"regexp_replace(body, r'{NEXT_NUMBER}', '$1\"{NUMBER}$2\"')"
 _COMPACT_SQL = (
     "CASE WHEN body IS NULL OR trim(body) = '' THEN NULL "
-    f"WHEN from_json(concat('{{\"v\":', body, '}}'), 'v string, _bad string', {_STRICT})._bad IS NOT NULL THEN NULL "
+    f"WHEN {_parsed('body')}._bad IS NOT NULL THEN NULL "
     # A member after the body must still be there, and no third one: else the body isn't one whole value.
     f"WHEN coalesce(size(map_keys(from_json(concat('{{\"v\":', body, ',\"end\":0}}'), 'map<string,string>', {_STRICT}))), 0) <> 2 "
     "THEN NULL "
-    "WHEN body RLIKE '^\\\\s*\"' THEN regexp_extract(to_json(array("
-    f"from_json(concat('{{\"v\":', body, '}}'), 'v string, _bad string', {_STRICT}).v)), '^\\\\[(.*)\\\\]$', 1) "
-    f"ELSE coalesce(from_json(concat('{{\"v\":', body, '}}'), 'v string, _bad string', {_STRICT}).v, 'null') END")
+    f"WHEN body RLIKE '^\\\\s*\"' THEN regexp_extract(to_json(array({_parsed('body')}.v)), '^\\\\[(.*)\\\\]$', 1) "
+    f"ELSE coalesce(regexp_replace({_parsed(_MARKED)}.v, r'{MARKED_NUMBER}', '$1'), 'null') END")
 
 REQUEST_TYPE = "STRUCT<method: STRING, path: STRING, json: STRING>"
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestflow.functions.json import json_members, json_valid
+from ingestflow.functions.json import NUMBER, STRING, json_members, json_valid, mark_numbers, mark_values, unmarked
 from ingestflow.operators.ordering import global_rank
 from ingestflow.storage import read_table
 
@@ -25,12 +25,13 @@ def quality_report(event_log: DataFrame) -> DataFrame:
     members = fp.select("id", "timestamp", "flow_name", F.inline(F.coalesce(
         json_members("details"), F.array().cast("array<struct<pos:int,key:string,value:string>>"))))
     body = F.from_json("value", "status string, data_quality string, metrics string")
-    dq = F.from_json(body["data_quality"], "dropped_records bigint, expectations string")
+    dq = F.from_json(body["data_quality"], "dropped_records bigint")
+    rules = F.from_json(mark_numbers(F.col("value")), "data_quality struct<expectations string>")["data_quality"]["expectations"]
     metrics = F.from_json(body["metrics"], "num_output_records bigint")
     return members.select("id", "timestamp", "flow_name", F.col("key").alias("event_kind"),
                           body["status"].alias("status"), dq["dropped_records"].alias("dropped_records"),
                           metrics["num_output_records"].alias("num_output_records"),
-                          dq["expectations"].alias("expectations"))
+                          unmarked(rules).alias("expectations"))
 
 
 def quality_event_report(spark: SparkSession, root: str) -> DataFrame:
@@ -51,11 +52,12 @@ def flow_status_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per flow: progress events by status, rows output by completed events, latest status and time."""
     ev = read_table(spark, root, "event_log").filter(
         (F.col("event_type") == FLOW_PROGRESS) & F.col("flow_name").isNotNull())
-    v = F.try_parse_json(F.when(json_valid("details"), F.col("details")))
-    status_v = F.try_variant_get(v, "$.flow_progress.status", "variant")
-    ev = (ev.withColumn("status", F.when(F.schema_of_variant(status_v) == "STRING",
-                                         F.try_variant_get(v, "$.flow_progress.status", "string")))
-            .withColumn("n_out", F.try_variant_get(v, "$.flow_progress.metrics.num_output_records", "bigint"))
+    progress = F.from_json(F.when(json_valid("details"), mark_values(F.col("details"))),
+                           "flow_progress struct<status string, metrics struct<num_output_records string>>")["flow_progress"]
+    written = progress["metrics"]["num_output_records"]
+    ev = (ev.withColumn("status", F.when(progress["status"].startswith(STRING), F.substring(progress["status"], 2, 1 << 30)))
+            .withColumn("n_out", F.when(written.startswith(NUMBER), F.substring(written, 2, 40).try_cast("decimal(38,6)"))
+                        .try_cast("bigint"))
             .filter(F.col("status").isNotNull())
             .dropDuplicates(["id"]))
     last = F.max_by(F.struct("status", "timestamp"), F.struct("timestamp", "id"))

@@ -5,17 +5,52 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ingestflow.functions.json import json_members, json_valid
+from ingestflow.functions.json import json_compact, json_members, json_valid
 from ingestflow.functions.requests import register_functions
 from ingestflow.operators.ordering import global_rank
 from ingestflow.operators.parse import typed
 from ingestflow.operators.specdocs import declared_columns
+from ingestflow.plans import events
 from ingestflow.plans.current import _digest
 from ingestflow.plans.lines import rescue_columns
 from ingestflow.sources.sinks import export_csv, read_exported_csv
 from ingestflow.storage import workspace
 
 
+@pytest.mark.parametrize(("text", "compact"), [
+    ("12345678901234567890.12", "12345678901234567890.12"), ("1e5", "1e5"), ("-1.10", "-1.10"),
+    ('{"a": 1.10, "b 2.50": "c 3.0, 4.00", "d": [1E400, -0.0]}', '{"a":1.10,"b 2.50":"c 3.0, 4.00","d":[1E400,-0.0]}'),
+    ('{"a": {"x": 1.0, "x": "2"}, "a": "\\u00e9 \\"5.0\\""}', '{"a":{"x":1.0,"x":"2"},"a":"é \\"5.0\\""}'),
+    ("[true, null, {}]", "[true,null,{}]"), ('" 1.0 "', '" 1.0 "')])
+def test_json_stays_as_written(spark, text, compact):
+    register_functions(spark)
+    row = spark.createDataFrame([(text,)], "d string").select(json_compact("d"), F.expr("api_json(body => d)")).first()
+    assert tuple(row) == (compact, compact)
+
+
+def test_members_keep_numbers_and_repeats(spark):
+    # made-up event details
+    text = '{"a": {"x": 1.10, "x": "s"}, "b": "1.0", "c": 1.0, "a": null, "d": "", "e": [1.50, "t"], "f": true}'
+    row = spark.createDataFrame([(text,)], "d string").select(F.inline(json_members("d"))).collect()
+    assert [tuple(r) for r in row] == [(0, "a", '{"x":1.10,"x":"s"}'), (1, "b", '"1.0"'), (2, "c", "1.0"), (3, "a", "null"),
+                                       (4, "d", '""'), (5, "e", '[1.50,"t"]'), (6, "f", "true")]
+
+
+def test_long_json_texts(spark):
+    text = '{"a": ["' + "x" * 300_000 + '", ' + ", ".join(["1.50"] * 50_000) + "]}"
+    row = spark.createDataFrame([(text,)], "d string").select(json_compact("d")).first()
+    assert row[0] == text.replace(" ", "")
+
+
+def test_flow_events_with_repeated_members_count(spark, tmp_path):
+    # made-up events
+    details = '{"flow_progress": {"status": "COMPLETED", "metrics": {"num_output_records": 7}, "x": 1, "x": 2}}'
+    spark.sql("SELECT 'i' AS id, TIMESTAMP'2024-01-01' AS timestamp, 'flow_progress' AS event_type, 'f' AS flow_name, :d AS details",
+              args={"d": details}).write.parquet(f"{tmp_path}/event_log.parquet")
+    row = events.flow_status_summary(spark, str(tmp_path)).first()
+    assert (row.completed, row.output_records) == (1, 7)
+
+
 def test_ranks_have_no_gaps_over_many_partitions(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
