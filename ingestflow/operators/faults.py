@@ -1,8 +1,8 @@
 """Repeatable fault injection for testing pipelines on large tables.
 
 Every draw is a pure function of (seed, fault kind, column, row identity), computed with a 64-bit
-hash on the JVM: the same seed corrupts the same cells whatever the partitioning or row order,
-and no shuffle is needed. Rows that are exact repeats share an identity and so share their draws.
+hash on the JVM: the same seed corrupts the same cells whatever the partitioning or row order. Rows
+that are equal in every column are numbered first, so that each has draws of its own.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SCALE = float(1 << 53)
+COPY = "_copy"
 
 
 def uniform(seed: int, salt: str, ids: Sequence[Column]) -> Column:
@@ -21,6 +22,17 @@ def uniform(seed: int, salt: str, ids: Sequence[Column]) -> Column:
     return F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(_SCALE)
 
 
+def number_copies(df: DataFrame) -> DataFrame:
+    """``df`` with ``_copy``: 1, 2, ... over rows that are equal in every column.
+
+    Equal rows are counted, which map-side aggregation keeps cheap, and written out again, so none of
+    them has to be held or ranked.
+    """
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    counted = df.groupBy(*columns).agg(F.count("*").alias(COPY))
+    return counted.select(*columns, F.explode(F.sequence(F.lit(1), F.col(COPY).cast("int"))).alias(COPY))
+
+
 def _ids(df: DataFrame, id_cols: Sequence[str] | None) -> list[Column]:
     return [F.col(f"`{c}`") for c in (id_cols or df.columns)]
 
@@ -44,15 +56,19 @@ def corrupt(df: DataFrame, nulls: Sequence[str] = (), negatives: Sequence[str] =
 
     With ``flags``, boolean ``_changed_<col>`` and ``_eligible_<col>`` columns per listed column mark
     the changed cells and the cells that could change (non-NULL; for negation also non-zero).
-    Draws use the row as it was before corruption, so they do not depend on the order of faults.
+    Draws use the row as it was before corruption, so they do not depend on the order of faults. Without
+    ``id_cols`` a row is identified by all of its columns and its number among equal rows.
     """
+    names = df.columns
+    if id_cols is None and (nulls or negatives):
+        df, id_cols = number_copies(df), [*names, COPY]
     changes = {}
     for c in nulls:
         changes[c] = ("null", null_flag(df, c, rate, seed, id_cols))
     for c in negatives:
         changes[c] = ("negate", negate_flag(df, c, rate, seed, id_cols))
     out = []
-    for name in df.columns:
+    for name in names:
         col = F.col(f"`{name}`")
         if name in changes:
             kind, flag = changes[name]
@@ -96,7 +112,9 @@ def file_rate(seed: int, file_col: str = "file_metadata.file_path", low: float =
 def corrupt_table(df: DataFrame, profile: Mapping, seed: int = 0, file_col: str = "file_metadata.file_path",
                   flags: bool = False) -> DataFrame:
     """Apply an entity's profile at one rate per file; adds ``_rate`` (and flags when asked)."""
+    ids = df.columns
+    if profile.get("nulls") or profile.get("negatives"):
+        df, ids = number_copies(df), [*ids, COPY]
     with_rate = df.withColumn("_rate", file_rate(seed, file_col))
-    ids = [c for c in df.columns]
     return corrupt(with_rate, profile.get("nulls", ()), profile.get("negatives", ()), F.col("_rate"), seed,
                    id_cols=ids, flags=flags)

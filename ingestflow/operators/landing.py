@@ -10,19 +10,23 @@ from __future__ import annotations
 
 import shutil
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from itertools import groupby, islice
 
 import pandas as pd
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ingestflow.operators.paths import file_name, run_parts, run_time
-from ingestflow.storage import publish, write_text
+from ingestflow.storage import publish, storage_of, write_text
 
 DROP_ROOT = "/data/output/csv/"
 LANDING_ROOT = "/data/landing/"
 MARKER = "data_quality_output/SUCCESS.txt"
+#: Landed files that get their names at the same time.
+PUBLISHERS = 32
 
 
 def file_manifest(listing: DataFrame, drop_root: str = DROP_ROOT) -> DataFrame:
@@ -103,12 +107,6 @@ def mark_finished_runs(status: DataFrame, source_root: str = "", drop_root: str
         mark_run_processed(status.sparkSession, source_root + drop_root, row["run_id"])
 
 
-def storage_of(root: str) -> tuple[FileSystem, str]:
-    """The file system of a folder given by path or URI (local, HDFS, object store), and its path there."""
-    system, base = FileSystem.from_uri(root or "/")
-    return system, base.rstrip("/")
-
-
 def hidden_path(path: str) -> str:
     """Where a file lies while it is being copied; Spark's readers skip such names."""
     folder, _, name = path.rpartition("/")
@@ -141,8 +139,8 @@ def land_files(plan: DataFrame, status_path: str, source_root: str = "", destina
     copied, exists (left alone) or missing.
 
     Executors copy all files at once under hidden names. Then the files appear in run-time order: each
-    gets its run's time, so that later runs win downstream, and its name. That takes two calls a file
-    and no data. After a crash, landing again repeats what hadn't appeared yet.
+    gets its run's time, so that later runs win downstream, and its name. That takes two calls a file and
+    no data, and the files of one run get theirs at the same time. After a crash, landing again repeats what hadn't appeared yet.
     ``source_root`` and ``destination_root`` are put before the listed paths. Sources never change.
     """
     spark = plan.sparkSession
@@ -153,7 +151,13 @@ def land_files(plan: DataFrame, status_path: str, source_root: str = "", destina
     status = spark.read.parquet(status_path)
     copied = (status.where("status = 'copied'").withColumn("time", F.unix_millis("run_time"))
                     .orderBy(F.col("run_time").asc_nulls_last(), "run_id", "source_path"))
-    for row in copied.select("destination_path", "time").toLocalIterator():
+
+    def appear(row) -> None:
         destination = destination_root + row["destination_path"]
         publish(spark, hidden_path(destination), destination, row["time"])
+
+    with ThreadPoolExecutor(PUBLISHERS) as pool:
+        for _, files in groupby(copied.select("run_id", "destination_path", "time").toLocalIterator(), lambda row: row["run_id"]):
+            while some := list(islice(files, 100 * PUBLISHERS)):
+                list(pool.map(appear, some))
     return status

@@ -60,6 +60,10 @@ def typed(field_text: Column, dtype: T.DataType) -> Column:
     return F.when(field_text.rlike(rf"^\s*{written}\s*$"), field_text.try_cast(dtype))
 
 
+#: A number written with more leading zeros than it needs is a code, not a number.
+CODE_FORMAT = r"^[+-]?0\d"
+
+
 def parse_fields(value: Column, columns: Sequence[str]) -> Column:
     """The CSV record in ``value`` as a struct of text fields, by position.
 

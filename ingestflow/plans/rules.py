@@ -181,6 +181,12 @@ def filter_encounters(spark: SparkSession, root: str) -> DataFrame:
     return kept.select(F.col("file_metadata.file_path").alias("file_path"), *spec.column_names)
 
 
+COUNT_STATEMENT = """
+SELECT session.count_table AS table_name, count(*) AS rows, count(DISTINCT file_metadata.file_path) AS files
+FROM IDENTIFIER(session.count_table)
+WHERE file_metadata.file_modification_time >= session.from_time AND file_metadata.file_modification_time < session.to_time"""
+
+
 def entity_count(spark: SparkSession, root: str, table_name: str, from_time: dt.datetime, to_time: dt.datetime) -> DataFrame:
     """Rows and files of one staged table whose file time is in ``[from_time, to_time)``.
 
@@ -204,11 +210,23 @@ def parameterized_entity_count(spark: SparkSession, root: str) -> DataFrame:
     return entity_count(spark, root, "encounters", dt.datetime(2024, 4, 1, tzinfo=utc), dt.datetime(2024, 7, 1, tzinfo=utc))
 
 
-def encounters_quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Staged encounters failing a drop rule, lineage kept and repeats kept."""
-    spec = bundled_spec("encounters")
-    _, rejected = q.quarantine_split(read_table(spark, root, "encounters"), spec.rules)
-    return rejected.select("file_metadata", "ingest_time", *spec.column_names)
+def variable_entity_count(spark: SparkSession, root: str, table_name: str = "encounters",
+                          from_time: str = "2024-04-01T00:00:00Z", to_time: str = "2024-07-01T00:00:00Z") -> DataFrame:
+    """The same count by SQL session variables, as a script run by a scheduler would do it.
+
+    The variables stay in the session: a later ``EXECUTE IMMEDIATE count_statement`` counts another table
+    or window once they are set anew.
+    """
+    if table_name not in STAGED_ENTITIES:
+        raise ValueError(f"unknown staged table {table_name!r}; expected one of {STAGED_ENTITIES}")
+    for name in STAGED_ENTITIES:
+        read_table(spark, root, name).createOrReplaceTempView(name)
+    for declaration in ("count_table STRING", "from_time TIMESTAMP", "to_time TIMESTAMP", "count_statement STRING"):
+        spark.sql(f"DECLARE OR REPLACE VARIABLE {declaration}")
+    spark.sql("SET VARIABLE (count_table, from_time, to_time, count_statement) = ("
+              "SELECT :count_table, CAST(:from_time AS TIMESTAMP), CAST(:to_time AS TIMESTAMP), :count_statement)",
+              args={"count_table": table_name, "from_time": from_time, "to_time": to_time, "count_statement": COUNT_STATEMENT})
+    return spark.sql("EXECUTE IMMEDIATE count_statement")
 
 
 # ---------------------------------------------------------------------------------------------

@@ -164,13 +164,14 @@ def parse_ddl(ddl: str) -> tuple[list[Column], list[Rule]]:
             continue
         name, _, rest = item.partition(" ")
         rest = rest.strip()
-        upper = rest.upper()
+        comment = re.search(r"COMMENT\s+'((?:[^']|'')*)'", rest, re.IGNORECASE)
+        # Quoted text, such as a comment, declares nothing.
+        upper = re.sub(r"'(?:[^']|'')*'", lambda text: " " * len(text[0]), rest).upper()
         cut = len(rest)
         for word in _CLAUSE_WORDS:
             hit = re.search(rf"\b{word}\b", upper)
             if hit:
                 cut = min(cut, hit.start())
-        comment = re.search(r"COMMENT\s+'((?:[^']|'')*)'", rest, re.IGNORECASE)
         columns.append(Column(
             name=name.strip("`"),
             dtype=parse_type(rest[:cut]),

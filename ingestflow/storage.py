@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 #: Names of the tables one staged drop folder holds.
@@ -43,6 +44,12 @@ def workspace(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/ingestflow/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def storage_of(root: str) -> tuple[FileSystem, str]:
+    """The file system of a folder given by path or URI (local, HDFS, object store), and its path there."""
+    system, base = FileSystem.from_uri(root or "/")
+    return system, base.rstrip("/")
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -63,3 +63,27 @@ def test_bad_data_injection_rates_and_copies(spark, sf001, tmp_path):
     copy = spark.read.parquet(f"{out}/patients")
     assert pat.exceptAll(copy).count() == 0 and copy.exceptAll(pat).count() == 0
     assert (tmp_path / "run" / "data_quality_output" / "SUCCESS.txt").exists()
+
+
+def test_equal_rows_change_on_their_own(spark):
+    rows = spark.createDataFrame([("p", 2.0)] * 2000 + [("q", None)], "who string, cost double")
+    bad = faults.corrupt(rows, nulls=["who"], negatives=["cost"], rate=0.3, seed=5)
+    nulled, negated, both = bad.agg(F.expr("count_if(who IS NULL)"), F.expr("count_if(cost < 0)"),
+                                        F.expr("count_if(who IS NULL AND cost < 0)")).first()
+    assert bad.columns == ["who", "cost"] and bad.count() == 2001
+    assert _within(nulled, 2001, 0.3) and _within(negated, 2000, 0.3) and _within(both, 2000, 0.09)
+
+
+def test_drill_tells_what_the_rules_catch(spark, request):
+    for folder in ("sf001", "odd"):
+        rows = {(r.dataset, r.column_name): r for r in jobs.fault_drill(spark, request.getfixturevalue(folder)).collect()}
+        assert len(rows) == 6
+        for r in rows.values():
+            slack = 1 / math.sqrt(r.eligible)
+            assert 0.01 - slack <= r.changed / r.eligible <= 0.05 + slack
+            if r.fault == "null":
+                assert r.action == "drop" and r.failed_after == r.failed_before + r.changed
+            elif r.action:
+                assert abs(r.failed_after - r.failed_before) <= r.changed
+        assert rows["encounters", "payer_coverage"].failed_after is None
+        assert rows["medications", "total_cost"].failed_after > rows["medications", "total_cost"].failed_before

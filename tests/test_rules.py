@@ -16,7 +16,7 @@ CASES = [
     (rules.conditional_functions, rules.CONDITIONAL_FUNCTIONS_SQL),
     (rules.filter_encounters, rules.FILTER_ENCOUNTERS_SQL),
     (rules.parameterized_entity_count, rules.PARAMETERIZED_ENTITY_COUNT_SQL),
-    (rules.encounters_quarantine_rows, rules.ENCOUNTERS_QUARANTINE_SQL),
+    (rules.variable_entity_count, rules.PARAMETERIZED_ENTITY_COUNT_SQL),
 ]
 
 

@@ -81,3 +81,9 @@ def test_spec_may_name_its_header_prefixes():
     spec = spec_from_dict({"name": "t", "ddl": {"schema": "id STRING"}, "header_prefixes": ["ID,"]})
     assert spec.header_prefixes == ("ID,",)
     assert bundled_spec("encounters").header_prefixes == ("Id,", "START,")
+
+
+def test_comments_declare_nothing():
+    columns, _ = parse_ddl("a STRING COMMENT 'not the PRIMARY KEY, it''s NOT NULL', b INT NOT NULL COMMENT 'default'")
+    assert [(c.name, c.not_null, c.primary_key) for c in columns] == [("a", False, False), ("b", True, False)]
+    assert columns[0].comment == "not the PRIMARY KEY, it's NOT NULL"
