@@ -67,23 +67,59 @@ def _domains_of(model: DomainModel, text_col: str) -> Column:
 def _rate(p: Column, steps: list[np.ndarray]) -> Column:
     """A document's rate after the descent's steps so far: each moves it along its domains and
     cuts it off at zero."""
-    rate = F.lit(1.0)
-    for step in steps:
-        moved = rate - sum((F.get(p, F.lit(i)) * float(x) for i, x in enumerate(step)), F.lit(0.0))
-        rate = F.greatest(F.lit(0.0), moved)
-    return rate
+    if not steps:
+        return F.lit(1.0)
+    return F.aggregate(F.lit([[float(x) for x in step] for step in steps]), F.lit(1.0), lambda rate, step: F.greatest(
+        F.lit(0.0), rate - sum((F.get(p, F.lit(i)) * F.get(step, F.lit(i)) for i in range(len(steps[0]))), F.lit(0.0))))
+
+
+def fit_rates(known: DataFrame, overlap: np.ndarray, target: np.ndarray, tolerance: float, max_steps: int) -> list[np.ndarray]:
+    """The steps that lead from rates of 1 to the nonnegative least-squares fit.
+
+    ``known`` has ``n_tokens`` and ``p`` per document, ``overlap`` the summed products of its domains.
+    Step lengths follow Barzilai and Borwein; one that leads further away than the last ten is halved. The
+    fit is done when the targets are met, or when a plain gradient step would hardly change a rate.
+    """
+    p, n = F.col("p"), F.col("n_tokens")
+    plain = 1 / np.linalg.eigvalsh(overlap)[-1]
+    size, now, steps, length = overlap.sum(), overlap.sum(1), [], plain
+    distances = [float(np.sum((now - target) ** 2))]
+    for _ in range(max_steps):
+        if np.abs(now - target).sum() <= tolerance * target.sum():
+            return steps
+        step = length * (now - target)
+        rates = known.select(n, p, _rate(p, steps).alias("old"), _rate(p, [*steps, step]).alias("new"),
+                             _rate(p, [*steps, plain * (now - target)]).alias("plain"))
+        *sums, moved, left = rates.agg(
+            *(F.sum(n * F.col("new") * F.get(p, F.lit(i))) for i in range(len(target))),
+            F.sum(n * (F.col("new") - F.col("old")) ** 2), F.sum(n * (F.col("plain") - F.col("old")) ** 2)).first()
+        if left <= tolerance ** 2 * size:
+            return steps
+        sums = np.array(sums)
+        distance = float(np.sum((sums - target) ** 2))
+        if distance > max(distances[-10:]):
+            length /= 2
+            continue
+        change = float(np.sum((sums - now) ** 2))
+        length = moved / change if change else plain
+        now = sums
+        steps.append(step)
+        distances.append(distance)
+    raise RuntimeError(f"the mix didn't converge in {max_steps} steps")
 
 
 def mix_to_targets(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
                    domain_col: str = "lang", id_col: str = "doc_id", text_col: str = "text", total_tokens: float | None = None,
-                   sample_per_domain: int = 500, tolerance: float = 1e-4, max_steps: int = 40) -> DataFrame:
+                   sample_per_domain: int = 500, tolerance: float = 1e-4, max_steps: int = 1000) -> DataFrame:
     """``docs`` with ``n_tokens``, ``rate`` and ``copies``: how often to train on each document.
 
     A classifier learned from ``labels`` (at most ``sample_per_domain`` documents per domain) gives
     each document a probability for each domain of ``targets``. A document read ``rate`` times adds
     its words to every domain by those. Rates of zero or more are fitted by projected gradient
     descent on the squared distance between the domains' expected words and their targets, starting
-    from 1. A step needs one sum per domain over all documents; these are all the driver sees.
+    from 1, until they no longer change; if ``max_steps`` don't suffice, an error is raised. A step needs
+    a few sums over all documents; these are all the driver sees. Targets within reach take a handful of
+    steps. Others are met as nearly as possible, which can take some hundred.
 
     ``total_tokens`` is the size of the mix in words. Unless given, it is the smallest at which no
     domain must be thinned out, so that every document is used. ``copies`` is ``rate`` rounded up or
@@ -101,8 +137,8 @@ def mix_to_targets(docs: DataFrame, labels: DataFrame, targets: dict[str, float]
         count = F.size(F.split(F.trim(F.coalesce(F.col(text_col), F.lit(""))), r"\s+")).cast("long")
         return docs.withColumns({"n_tokens": count, "rate": F.lit(1.0), "copies": F.lit(1).cast("long")})
     found = _domains_of(DomainModel(list(sample["text"]), list(sample["label"]), domains), text_col)
-    known = scratch.table("domains", docs.select(found.alias("d")).select("d.n_tokens", "d.p")
-                          .where("n_tokens > 0"))
+    named = scratch.table("named", docs.select("*", found.alias("_domains")))
+    known = named.select("_domains.n_tokens", "_domains.p").where("n_tokens > 0")
 
     def totals(weights: list[Column]) -> np.ndarray:
         return np.array([x or 0.0 for x in known.agg(*(F.sum(F.col("n_tokens") * w) for w in weights)).first()])
@@ -113,12 +149,8 @@ def mix_to_targets(docs: DataFrame, labels: DataFrame, targets: dict[str, float]
     weights = np.array([targets[d] for d in domains], float)
     weights /= weights.sum()
     target = weights * (total_tokens or (now / np.maximum(weights, 1e-12)).max())
-    inverse, steps = np.linalg.pinv(overlap), []
-    while np.abs(now - target).sum() > tolerance * target.sum() and len(steps) < max_steps:
-        steps.append(inverse @ (now - target))
-        now = totals([_rate(F.col("p"), steps) * x for x in p])
+    steps = fit_rates(known, overlap, target, tolerance, max_steps) if now.any() else []
     draw = F.pmod(F.xxhash64(F.coalesce(F.col(text_col), F.lit("")), F.lit(7)), F.lit(1 << 20)) / (1 << 20)
     rate = F.when(F.col("_domains.n_tokens") > 0, _rate(F.col("_domains.p"), steps)).otherwise(1.0)
-    named = docs.select("*", found.alias("_domains"))
     return (named.withColumns({"n_tokens": F.col("_domains.n_tokens"), "rate": rate})
             .withColumn("copies", F.floor(F.col("rate") + draw).cast("long")).drop("_domains"))

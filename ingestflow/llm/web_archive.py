@@ -9,28 +9,53 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|template|noscript)\b.*?</\1\s*>", re.S | re.I)
+_HIDDEN = re.compile(r"<!--|<(script|style|template|noscript)\b", re.I)
+_HIDDEN_END = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "template", "noscript")}
+_HIDDEN_END["--"] = re.compile("-->")
+_TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
 _BLOCK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|fieldset|figcaption|"
                     r"figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|option|p|pre|section|table|"
-                    r"td|th|title|tr|ul)\b[^>]*>", re.I)
-_TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
-_LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
-
-
-def _plain(markup: str) -> str:
-    """Visible text, a line per block element."""
-    text = html.unescape(_TAG.sub("", _BLOCK.sub("\n", _HIDDEN.sub(" ", markup))))
-    lines = (" ".join(line.split()) for line in text.split("\n"))
-    return "\n".join(line for line in lines if line)
+                    r"td|th|title|tr|ul)\b", re.I)
+_HREF = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_TITLE_END = re.compile(r"</title\s*>", re.I)
+
+
+def _visible(markup: str) -> str:
+    """The markup without comments, scripts and the like. What never ends is left as it is, and its end
+    is looked for only once."""
+    kept, done, endless = [], 0, set()
+    for start in _HIDDEN.finditer(markup):
+        name = (start[1] or "--").lower()
+        if start.start() < done or name in endless:
+            continue
+        if end := _HIDDEN_END[name].search(markup, start.end()):
+            kept.append(markup[done:start.start()])
+            done = end.end()
+        else:
+            endless.add(name)
+    return " ".join([*kept, markup[done:]])
+
+
+def read_page(markup: str) -> tuple[str, str | None, list[str]]:
+    """Visible text with a line per block element, title, and links of a page, in one pass over its tags."""
+    markup = _visible(markup)
+    title, links, text, done = None, [], [], 0
+    # Behind the last > no tag ends, so none is looked for.
+    for tag in _TAG.finditer(markup, 0, markup.rfind(">") + 1):
+        text += [markup[done:tag.start()], "\n" if _BLOCK.match(tag[0]) else ""]
+        done = tag.end()
+        name = tag[0][1:6].lower()
+        if name == "title" and title is None:
+            end = _TITLE_END.search(markup, done)
+            title = markup[done:end.start()] if end else ""
+        elif link := name[0] == "a" and _HREF.match(markup, tag.start()):
+            links.append(html.unescape("".join(filter(None, link.groups()))))
+    lines = (" ".join(line.split()) for line in html.unescape("".join([*text, markup[done:]])).split("\n"))
+    return ("\n".join(line for line in lines if line), " ".join(html.unescape(title).split()) if title else None, links)
 
 
 def _read_pages(markup: pd.Series) -> pd.DataFrame:
-    titles = (_TITLE.search(m) for m in markup)
-    return pd.DataFrame({
-        "text": [_plain(m) for m in markup],
-        "title": [" ".join(html.unescape(t[1]).split()) if t else None for t in titles],
-        "links": [[html.unescape("".join(x)) for x in _LINK.findall(m)] for m in markup]})
+    return pd.DataFrame([read_page(page) for page in markup], columns=["text", "title", "links"])
 
 
 def _digest(content: Column) -> Column:
@@ -60,17 +85,16 @@ def derive_records(responses: DataFrame) -> DataFrame:
     ignored.
     """
     block = F.regexp_replace(F.coalesce("block", F.lit("")), "^\r?\n", "")
-    cut = F.regexp_instr(block, F.lit("\r?\n\r?\n"))
-    head = F.when(cut > 0, F.substring(block, F.lit(1), cut - 1)).otherwise(block)
-    page = F.when(cut > 0, F.regexp_replace(F.substring(block, cut, F.length(block)), "^\r?\n\r?\n", "")).otherwise("")
-    lines = F.filter(F.slice(F.split("head", "\r?\n"), 2, 1 << 20), lambda line: F.instr(line, ":") > 0)
+    parts = F.split(block, "\r?\n\r?\n", 2)
+    head, page = F.get(parts, F.lit(0)), F.coalesce(F.get(parts, F.lit(1)), F.lit(""))
+    lines = F.filter(F.split("head", "\r?\n"), lambda line, place: (place > 0) & (F.instr(line, ":") > 0))
     source_headers = F.transform(lines, lambda line: F.struct(
         F.lower(F.trim(F.substring_index(line, ":", 1))).alias("name"),
         F.trim(F.regexp_replace(line, "^[^:]*:", "")).alias("value")))
-    read_page = F.pandas_udf(_read_pages, "text string, title string, links array<string>")
+    read_pages = F.pandas_udf(_read_pages, "text string, title string, links array<string>")
     read = (responses.select("record_id", "target_uri", "date", head.alias("head"), page.alias("page"))
             .withColumn("source_headers", source_headers)
-            .withColumn("source_digest", _digest(F.col("page"))).withColumn("read", read_page("page")))
+            .withColumn("source_digest", _digest(F.col("page"))).withColumn("read", read_pages("page")))
 
     def field(name: str, value: Column) -> Column:
         return F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))

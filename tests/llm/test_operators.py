@@ -4,7 +4,9 @@ import collections
 import hashlib
 import itertools
 import math
+import time
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -158,6 +160,23 @@ def test_mix_meets_targets(spark, nothing):
     assert mixing.mix_to_targets(nothing, nothing, {"en": 1}).count() == 0
 
 
+@pytest.mark.parametrize("weights", [[1, 1, 1], [3, 1, 1], [0, 0, 1]])
+def test_rates_are_the_least_squares_fit(spark, weights):
+    """Made-up soft domains; the last two targets are out of reach."""
+    rng = np.random.default_rng(2)
+    p, n = rng.dirichlet([1, 1, 1], 12), rng.integers(1, 500, 12)
+    known = spark.createDataFrame([(int(a), b.tolist()) for a, b in zip(n, p, strict=True)], "n_tokens long, p array<double>").coalesce(1)
+    target = np.array(weights) / sum(weights) * 2 * n.sum()
+    steps = mixing.fit_rates(known, (p * n[:, None]).T @ p, target, 1e-4, 1000)
+    rates = np.array([r[0] for r in known.select(mixing._rate(F.col("p"), steps)).collect()])
+    best = np.ones(12)
+    part = p * n[:, None]
+    for _ in range(100_000):
+        best = np.maximum(0, best - (part @ (best @ part - target)) / n / np.linalg.eigvalsh(part.T @ p)[-1])
+    assert rates.min() >= 0
+    assert np.linalg.norm(rates @ part - target) <= np.linalg.norm(best @ part - target) + 1e-3 * target.sum()
+
+
 def test_classifiers_know_unseen_texts(spark, nothing):
     """Invented texts: shouting counts as bad quality, an invented insult with varied ends as toxic."""
     plain = ["some calm words about river number", "many quiet notes on garden part", "a letter from town"]
@@ -200,3 +219,26 @@ def test_archive_records(spark):
     fields = dict(line.split(": ", 1) for line in head.split("\r\n")[1:])
     assert fields["WARC-Refers-To"] == "<urn:a>"
     assert body.encode()[:int(fields["Content-Length"])].decode() == text.block
+
+
+def test_pages_behind_emoji_and_many_headers(spark):
+    page = "<p>one</p>"
+    heads = ["X-Mood: " + "\U0001F600" * 6, *(f"X-{i}: {i}" for i in range(3000))]
+    block = "HTTP/1.1 200 OK\r\n" + "\r\n".join(heads) + "\r\n\r\n" + page + "\r\n\r\ntwo"
+    got = web_archive.derive_records(spark.createDataFrame([("<urn:a>", None, None, block)], "record_id string, target_uri string, date string, block string"))
+    text = got.where("record_type = 'conversion'").first()
+    assert text.block == "one\ntwo" and len(text.source_headers) == 3001
+    assert text.source_headers[0].value == "\U0001F600" * 6
+    assert text.source_digest == "sha256:" + hashlib.sha256((page + "\r\n\r\ntwo").encode()).hexdigest()
+
+
+@pytest.mark.parametrize("part", ["<a ", "<!--", "<script>", "<title>", "<p", "<a href='", "</script ", "<a href=x>"])
+def test_broken_pages_take_linear_time(part):
+    start = time.monotonic()
+    web_archive.read_page(part * 200_000)
+    assert time.monotonic() - start < 10
+
+
+def test_page_parts():
+    assert web_archive.read_page("<TITLE>A &amp; B</title><!-- <p>no --><script>x='<p>'</script>c<br>d <a class=x href='/n?a&amp;b'>e</a> 1 < 2 <!-- open") == (
+        "A & B\nc\nd e 1 < 2 <!-- open", "A & B", ["/n?a&b"])
