@@ -2,7 +2,8 @@
 go, and what stays is weighed to the languages' target shares.
 
 Every stage takes ``(spark, docs, sf_dir)`` and returns a DataFrame; all but the last return the
-columns of ``docs``. ``run`` writes each stage's result and reads it again for the next.
+columns of ``docs``. A NULL or empty text is a clean document and stays; so do rows that share an id,
+unless the id goes. ``run`` writes each stage's result and reads it again for the next.
 """
 
 from __future__ import annotations
@@ -21,8 +22,9 @@ from ingestflow.storage import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Without the documents that are toxic at a score of 0.7 or more."""
-    return score_toxicity(docs, read_table(spark, sf_dir, "labels")).where("score < 0.7").select(*docs.columns)
+    """Without the documents that are toxic at a score of 0.7 or more. A column ``score`` of theirs stays."""
+    scored = score_toxicity(docs.withColumnsRenamed({"score": "_own_score"}), read_table(spark, sf_dir, "labels")).where("score < 0.7")
+    return scored.drop("score").withColumnsRenamed({"_own_score": "score"}).select(*docs.columns)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
