@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,18 @@ _END = np.uint64(0x5851F42D4C957F2D)
 SHARD_TOKENS = 1_500_000
 #: Weight of the shorter context's estimate, in tokens.
 _PRIOR = 20.0
+#: Tokens that one lane of the traversal reads.
+_LANE = 256
+
+
+class Grams(NamedTuple):
+    """N-grams of a shard's texts. ``keys``: the distinct ones, as ascending hashes. ``ids[k, t]``: the
+    place in ``keys`` of the one of ``k + 1`` tokens that ends at token ``t``, or -1 where the text has
+    fewer tokens before. ``n``: tokens per text."""
+
+    keys: np.ndarray
+    ids: np.ndarray
+    n: np.ndarray
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -31,92 +44,145 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, n
 
 
-def _grams(table: pa.Table, order: int) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
-    """Per length from 1 to ``order``: the hash of the n-gram that ends at each token, and whether
-    it fits in its text. Then the number of tokens per text."""
+def _grams(table: pa.Table, order: int, bits: int) -> Grams:
     parts = [_tokens(piece.column("text")) for batch in table.to_batches() for piece in pieces(batch)]
     tokens, n = (np.concatenate(x) for x in zip(*parts, strict=True))
     place = np.arange(len(tokens)) - np.repeat(np.cumsum(n) - n, n)
-    grams, fits = [mix(tokens)], [np.ones(len(tokens), bool)]
+    gram = mix(tokens)
+    hashes, fits = [gram], [np.ones(len(tokens), bool)]
     for length in range(2, order + 1):
-        before = np.roll(grams[-1], 1)  # the n-gram before, of which this token is the next
-        grams.append(mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens))
+        gram = mix(np.roll(gram, 1) * np.uint64(0x9E3779B97F4A7C15) + tokens)  # the one before, and this token
         fits.append(place >= length - 1)
-    return grams, fits, n
+        hashes.append(gram[fits[-1]])
+    keys, found = np.unique(np.concatenate(hashes) >> np.uint64(64 - bits), return_inverse=True)
+    ids = np.full((order, len(tokens)), -1, np.int32)
+    ids[np.stack(fits)] = found
+    return Grams(keys, ids, n)
 
 
-def _ask(order: int, buckets: int):
-    """A shard's distinct n-grams with their counts in its training texts, cut into ranges of hashes."""
+def _ask(order: int, shards: int, bits: int):
+    """A shard's distinct n-grams with their counts in its training texts, cut into ranges of hashes.
+
+    Ascending hashes are sent as steps from one to the next, which mostly fit in 32 bits.
+    """
     def ask(table: pa.Table) -> pa.Table:
-        grams, fits, n = _grams(table, order)
-        train = np.repeat(table.column("train").to_numpy(zero_copy_only=False), n)
-        keys, at = np.unique(np.concatenate([g[f] for g, f in zip(grams, fits, strict=True)]),
-                             return_inverse=True)
-        counts = np.bincount(at, np.concatenate([train[f] for f in fits]), minlength=len(keys))
-        bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+        keys, ids, n = _grams(table, order, bits)
+        learned = ids[:, np.repeat(table.column("train").to_numpy(zero_copy_only=False), n)]
+        counts = np.bincount(learned[learned >= 0], minlength=len(keys)).astype(np.int32)
+        bucket = ((keys >> np.uint64(bits - 32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
         used, start = np.unique(bucket, return_index=True)
+        steps = np.diff(keys, prepend=keys[:1])
+        steps[start] = 0
         ends = pa.array(np.append(start, len(keys)), pa.int32())
+        low, high = (steps & np.uint64(0xFFFFFFFF)).astype(np.uint32), (steps >> np.uint64(32)).astype(np.int32)
         return pa.table({
             "shard": pa.array(np.full(len(used), table.column("shard")[0].as_py()), pa.int32()),
-            "bucket": pa.array(used, pa.int32()),
-            "keys": pa.ListArray.from_arrays(ends, pa.array(keys.view(np.int64))),
-            "counts": pa.ListArray.from_arrays(ends, pa.array(counts.astype(np.int32)))})
+            "bucket": pa.array(used), "first": pa.array(keys[start].astype(np.int64)),
+            **{name: pa.ListArray.from_arrays(ends, pa.array(values)) for name, values in (
+                ("low", low.view(np.int32)), ("high", high), ("counts", counts))}})
     return ask
 
 
 def _answer(table: pa.Table) -> pa.Table:
     """For every shard's n-grams of one range, in the same order, their counts in all shards."""
-    table = table.combine_chunks()
-    keys, counts = (table.column(name).combine_chunks() for name in ("keys", "counts"))
-    _, at = np.unique(keys.flatten().to_numpy(), return_inverse=True)
-    totals = np.bincount(at, counts.flatten().to_numpy())[at].astype(np.int64)
-    ends = np.concatenate([[0], np.cumsum(keys.value_lengths().to_numpy())])
+    lists = {name: table.column(name).combine_chunks() for name in ("low", "high", "counts")}
+    low, high, counts = (values.flatten().to_numpy() for values in lists.values())
+    length = lists["low"].value_lengths().to_numpy()
+    ends = np.concatenate([[0], np.cumsum(length)])
+    way = np.cumsum((high.astype(np.int64) << 32) + low.view(np.uint32))
+    keys = way + np.repeat(table.column("first").to_numpy() - way[ends[:-1]], length)
+    _, at = np.unique(keys, return_inverse=True)
+    totals = np.bincount(at, counts)[at].astype(np.int64)
     return pa.table({"shard": table.column("shard"), "bucket": table.column("bucket"),
                      "totals": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(totals))})
 
 
-def _score(order: int, n_train: int, n_distinct: int):
-    """Run the texts of a shard through the automaton.
+class Automaton:
+    """A weighted automaton of the n-grams that a shard's texts can meet.
 
-    A state is the longest known context; it has an arc for each word that followed it in training.
-    A word without an arc takes the state's failure arc to the next shorter context, at its price.
-    As the state after each word only depends on the words before, all steps are taken at once.
+    States are the contexts known from training, up to ``order - 1`` tokens long; the empty one is the
+    root. Known n-grams are the arcs: from the context that they begin with, over their last token,
+    to the longest known context that they end with. A state without an arc for a token has a failure
+    arc to the context without its first token. Every arc has a log10 weight.
     """
+
+    def __init__(self, grams: Grams, totals: np.ndarray, n_train: int, n_distinct: int):
+        self.ids, self.order, self.known = grams.ids, len(grams.ids), totals > 0
+        self.shorter = np.zeros(len(totals), np.int32)  # the n-gram without its first token
+        self.failure = np.log10(_PRIOR / (totals + _PRIOR))
+        self.arc = np.log10((totals + 0.1) / (n_train + 0.1 * (n_distinct + 1)))
+        for size in range(1, self.order):
+            at = np.flatnonzero(self.ids[size] >= 0)
+            gram, context, rest = self.ids[size, at], self.ids[size - 1, at - 1], self.ids[size - 1, at]
+            self.shorter[gram] = rest
+            self.arc[gram] = np.log10((totals[gram] + _PRIOR * 10 ** self.arc[rest]) / (totals[context] + _PRIOR))
+
+    def walk(self, n: np.ndarray) -> np.ndarray:
+        """Read texts of ``n`` tokens each from left to right; the log10 probability of every token.
+
+        Many lanes walk side by side. A long text is cut into several: as a state holds at most
+        ``order - 1`` tokens, a lane that reads that many tokens ahead is in the right state.
+        """
+        lanes = -(-n // _LANE)
+        text = np.repeat(np.arange(len(n)), lanes)
+        place = (np.arange(len(text)) - np.repeat(np.cumsum(lanes) - lanes, lanes)) * _LANE
+        ahead = np.minimum(place, self.order - 1)
+        length = np.minimum(n[text] - place, _LANE) + ahead
+        longest = np.argsort(-length, kind="stable")
+        start, ahead, length = ((np.cumsum(n) - n)[text] + place - ahead)[longest], ahead[longest], length[longest]
+        state, size = np.zeros(len(start), np.int32), np.zeros(len(start), np.int32)
+        scores = np.zeros(int(n.sum()))
+        for step in range(length[0]):
+            going = np.searchsorted(-length, -step)
+            at, state, size = start[:going] + step, state[:going], size[:going]
+            score, arc = np.zeros(going), self.ids[size, at]
+            for _ in range(self.order - 1):
+                fails = np.flatnonzero(~self.known[arc] & (size > 0))
+                if not len(fails):
+                    break
+                score[fails] += self.failure[state[fails]]
+                state[fails] = self.shorter[state[fails]]
+                size[fails] -= 1
+                arc[fails] = self.ids[size[fails], at[fails]]
+            score += self.arc[arc]
+            counted = ahead[:going] <= step
+            scores[at[counted]] = score[counted]
+            full = size == self.order - 1
+            state = np.where(full, self.shorter[arc], arc)
+            size = np.where(self.known[arc], size + ~full, 0)
+        return scores
+
+
+def _score(order: int, bits: int, n_train: int, n_distinct: int):
     def score(docs: pa.Table, totals: pa.Table) -> pa.Table:
-        grams, fits, n = _grams(docs, order)
-        keys = np.unique(np.concatenate([g[f] for g, f in zip(grams, fits, strict=True)]))
+        grams = _grams(docs, order, bits)
         totals = totals.sort_by("bucket").column("totals").combine_chunks().flatten().to_numpy()
-        found = [np.where(f, totals[np.minimum(np.searchsorted(keys, g), len(keys) - 1)], 0)
-                 for g, f in zip(grams, fits, strict=True)]
-        base = np.log10((found[0] + 0.1) / (n_train + 0.1 * (n_distinct + 1)))
-        best = base
-        for shorter, longer in zip(found, found[1:], strict=False):
-            context = np.roll(shorter, 1)  # how often the context was followed by any token
-            context[0] = 0
-            context[np.cumsum(n)[:-1]] = 0
-            failure = np.log10(_PRIOR / (context + _PRIOR)) + best
-            arc = np.log10((longer + _PRIOR * 10**best) / (context + _PRIOR))
-            best = np.where(longer > 0, arc, failure)
-        start = np.cumsum(n) - n
+        automaton, start = Automaton(grams, totals, n_train, n_distinct), np.cumsum(grams.n) - grams.n
+        words = grams.ids[0]
         return pa.table({
-            "doc_id": docs.column("id"), "train": docs.column("train"), "n_tokens": pa.array(n),
-            "n_known": pa.array(np.add.reduceat((found[0] > 0).astype(np.int64), start)),
-            "train_tokens": pa.array(np.full(len(n), n_train)),
-            "base_score": pa.array(np.add.reduceat(base, start)),
-            "score": pa.array(np.add.reduceat(best, start))})
+            "doc_id": docs.column("id"), "train": docs.column("train"), "n_tokens": pa.array(grams.n),
+            "n_known": pa.array(np.add.reduceat(automaton.known[words].astype(np.int64), start)),
+            "train_tokens": pa.array(np.full(len(grams.n), n_train)),
+            "base_score": pa.array(np.add.reduceat(automaton.arc[words], start)),
+            "score": pa.array(np.add.reduceat(automaton.walk(grams.n), start))})
     return score
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct tokens with their number in all texts and in those to learn from."""
     for batch in batches:
-        tokens = [_tokens(piece.column("text"))[0] for piece in pieces(batch)]
-        if tokens:
-            token, n = np.unique(np.concatenate(tokens), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(token.view(np.int64)), pa.array(n)], ["token", "n"])
+        parts = [(*_tokens(piece.column("text")), piece.column("train").to_numpy(zero_copy_only=False))
+                 for piece in pieces(batch)]
+        if parts:
+            token, at = np.unique(np.concatenate([tokens for tokens, _, _ in parts]), return_inverse=True)
+            learned = np.concatenate([np.repeat(train, n) for _, n, train in parts])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(token.view(np.int64)), pa.array(np.bincount(at)),
+                 pa.array(np.bincount(at, learned).astype(np.int64))], ["token", "n", "n_train"])
 
 
 def score_by_language_model(docs: DataFrame, train_col: str, id_col: str = "doc_id",
-                            text_col: str = "text", order: int = 2) -> DataFrame:
+                            text_col: str = "text", order: int = 3) -> DataFrame:
     """Per document its log10 probability under an ``order``-gram model of the training documents.
 
     ``train_col`` is TRUE for documents to learn from. Tokens are words in ASCII lower case, then one
@@ -126,7 +192,8 @@ def score_by_language_model(docs: DataFrame, train_col: str, id_col: str = "doc_
     A context's estimate is its counts plus ``_PRIOR`` times that of the next shorter context, so
     the probabilities of all next tokens add up to 1. All n-grams of all training documents count,
     so the model grows with the corpus and no machine holds it whole: documents are dealt into
-    shards, each shard asks for the counts of the n-grams it has, and scores its texts with them.
+    shards, each shard asks for the counts of the n-grams it has, makes them an :class:`Automaton`
+    and reads its texts with that.
 
     A NULL or empty text has only its end. A NULL in ``train_col`` is FALSE. Repeated rows count and
     are scored each. An empty table gives an empty result. Other columns are ignored.
@@ -134,17 +201,20 @@ def score_by_language_model(docs: DataFrame, train_col: str, id_col: str = "doc_
     scratch = Scratch(docs.sparkSession, "language-model")
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
                        F.coalesce(F.col(train_col), F.lit(False)).alias("train"))
-    tokens = docs.where("train").select("text").mapInArrow(_count_tokens, "token long, n long")
-    n_train, n_distinct = (x or 0 for x in tokens.groupBy("token").agg(F.sum("n").alias("n")).agg(
-        F.sum("n"), F.count("*")).first())
-    shards = 1 + n_train // SHARD_TOKENS
+    tokens = docs.select("text", "train").mapInArrow(_count_tokens, "token long, n long, n_train long")
+    n, n_train, n_distinct = (x or 0 for x in tokens.groupBy("token").agg(
+        F.sum("n").alias("n"), F.sum("n_train").alias("n_train")).agg(
+        F.sum("n"), F.sum("n_train"), F.count_if(F.col("n_train") > 0)).first())
+    shards = 1 + n // SHARD_TOKENS
+    bits = min(63, 46 + shards.bit_length())  # hashes grow with the corpus, so clashes stay as rare
     dealt = docs.withColumn("shard", F.pmod(F.xxhash64("id", "text"), F.lit(shards)).cast("int"))
 
     asked = dealt.groupBy("shard").applyInArrow(
-        _ask(order, shards), "shard int, bucket int, keys array<long>, counts array<int>")
+        _ask(order, shards, bits),
+        "shard int, bucket int, first long, low array<int>, high array<int>, counts array<int>")
     totals = scratch.table("totals", asked.groupBy("bucket").applyInArrow(
         _answer, "shard int, bucket int, totals array<long>"))
     return dealt.groupBy("shard").cogroup(totals.groupBy("shard")).applyInArrow(
-        _score(order, n_train, n_distinct),
+        _score(order, bits, n_train, n_distinct),
         "doc_id long, train boolean, n_tokens long, n_known long, train_tokens long, "
         "base_score double, score double")

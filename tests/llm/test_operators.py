@@ -129,24 +129,28 @@ def test_leaks_wherever_words_are_replaced(spark, window, min_overlap, lengths):
     assert {(r.doc_id, r.item_id) for r in got} == {(i, n) for i, (n, _) in enumerate(texts)}
 
 
-def test_language_model(docs, nothing):
+@pytest.mark.parametrize(("order", "shard_tokens"), [(1, 10**6), (2, 10**6), (3, 10**6), (3, 700), (4, 700)])
+def test_language_model(docs, nothing, monkeypatch, order, shard_tokens):
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", shard_tokens)
     rows = docs.withColumn("train", F.col("doc_id") % 3 != 0)
-    counts, follow = collections.Counter(), collections.Counter()
     texts = [[*words(lower(t)), None] for t in TEXTS]
-    for i, w in enumerate(texts):
-        if i % 3:
-            counts.update(w)
-            follow.update(zip(w, w[1:], strict=False))
-    total, distinct = sum(counts.values()), len(counts)
-    for r in language_model.score_by_language_model(rows, "train").collect():
-        base = score = 0
-        for before, w in zip([None, *texts[r.doc_id]], texts[r.doc_id], strict=False):
-            p = (counts[w] + 0.1) / (total + 0.1 * (distinct + 1))
-            base += math.log10(p)
-            context = counts[before] if before else 0
-            score += math.log10((follow[before, w] * (before is not None) + 20 * p) / (context + 20))
-        assert (r.n_tokens, r.train_tokens) == (len(texts[r.doc_id]), total)
-        assert r.base_score == pytest.approx(base) and r.score == pytest.approx(score)
+    counts = collections.Counter(tuple(w[i:i + size]) for k, w in enumerate(texts) if k % 3
+                                 for size in range(1, order + 1) for i in range(len(w) - size + 1))
+    total, distinct = (f(n for gram, n in counts.items() if len(gram) == 1) for f in (sum, lambda n: len(list(n))))
+
+    def chance(gram):
+        if len(gram) == 1:
+            return (counts[gram] + 0.1) / (total + 0.1 * (distinct + 1))
+        return (counts[gram] + 20 * chance(gram[1:])) / (counts[gram[:-1]] + 20)
+
+    found = language_model.score_by_language_model(rows, "train", order=order).collect()
+    assert len(found) == len(texts)
+    for r in found:
+        w = texts[r.doc_id]
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(w), sum(counts[x,] > 0 for x in w), total)
+        assert r.base_score == pytest.approx(sum(math.log10(chance((x,))) for x in w))
+        assert r.score == pytest.approx(sum(
+            math.log10(chance(tuple(w[max(0, i + 1 - order):i + 1]))) for i in range(len(w))))
     assert language_model.score_by_language_model(nothing.withColumn("train", F.lit(True)), "train").count() == 0
 
 
