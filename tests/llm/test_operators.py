@@ -196,6 +196,19 @@ def test_classifiers_know_unseen_texts(spark, nothing):
         assert score(docs, labels.limit(0)).count() == 161
 
 
+def test_quality_reads_words():
+    """Good texts are invented sentences, bad ones lists of signs; scrambled letters make no good text."""
+    nouns, verbs = "river garden town letter mill".split(), "crosses feeds leaves guards reaches".split()
+    good = [f"the {a} {b} the old {c} before winter and then rests. " * 9 for a in nouns for b in verbs for c in nouns]
+    bad = ["".join(f"{a} | {b}### " for b in verbs) * 6 for a in nouns]
+    learned = good[::2] + [quality.scramble(text) for text in good[::2]] + bad
+    model = quality.QualityModel(learned, np.arange(len(learned)) < len(good[::2]))
+    assert (model.score(pa.array(good[1::2])) >= 0.7).mean() > 0.95
+    assert (model.score(pa.array([quality.scramble(text, 5) for text in good[1::2]])) < 0.7).mean() > 0.95
+    assert quality.scramble("a\U0001F600 b") in ("a\U0001F600 b", "\U0001F600a b", "ab \U0001F600", "\U0001F600b a",
+                                               "ba \U0001F600", "b\U0001F600 a")
+
+
 def test_inserted_characters_still_score():
     texts = ["you are a blorkig fool", "calm words on a river", "quiet notes from town", "one blorkig again"] * 30
     model = toxicity.ToxicityModel(texts, [1, 0, 0, 1] * 30)
