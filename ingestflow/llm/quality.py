@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ingestflow.llm.passages import WORD_WIDTH, encode_passages
+from ingestflow.llm.passages import WIDTH, WORD_WIDTH, encode_passages
 from ingestflow.llm.training import descend, labelled_sample, sigmoid
 from ingestflow.llm.words import pieces
 
@@ -39,6 +39,7 @@ class QualityModel:
     def __init__(self, texts: list[str], labels: np.ndarray, width: int = 24, steps: int = 250):
         vectors, text = encode_passages(pa.array(texts, pa.string()), words_too=True)
         self.mean, self.scale = vectors.mean(0), vectors.std(0) + 0.01
+        self.scale[WIDTH:] = 0.1  # alike for all words, so that rare ones don't outweigh the others
         vectors -= self.mean
         vectors /= self.scale
         x, n, y = vectors, len(texts), np.asarray(labels, float)
