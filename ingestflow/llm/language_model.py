@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,19 +17,24 @@ from ingestflow.llm.words import hash_words, mix, pieces
 #: Stands for the end of a text, which is a token of its own.
 _END = np.uint64(0x5851F42D4C957F2D)
 #: Tokens of a shard: what one task holds in memory.
-SHARD_TOKENS = 1_500_000
+SHARD_TOKENS = 1_250_000
 #: Weight of the shorter context's estimate, in tokens.
 _PRIOR = 20.0
 #: Tokens that one lane of the traversal reads.
 _LANE = 256
+#: Bits of a word's hash. Longer n-grams have fewer, as many as keep clashes rare in the whole corpus.
+_WORD_BITS = 61
+#: Distinct tokens that a task counts before it passes them on.
+_COUNTED = 1_000_000
 
 
 class Grams(NamedTuple):
-    """N-grams of a shard's texts. ``keys``: the distinct ones, as ascending hashes. ``ids[k, t]``: the
-    place in ``keys`` of the one of ``k + 1`` tokens that ends at token ``t``, or -1 where the text has
-    fewer tokens before. ``n``: tokens per text."""
+    """N-grams of a shard's texts. ``words`` and ``longer``: the distinct ones, as ascending hashes.
+    ``ids[k, t]``: the place among all of them of the one of ``k + 1`` tokens that ends at token ``t``,
+    or -1 where the text has fewer tokens before. ``n``: tokens per text."""
 
-    keys: np.ndarray
+    words: np.ndarray
+    longer: np.ndarray
     ids: np.ndarray
     n: np.ndarray
 
@@ -49,48 +55,65 @@ def _grams(table: pa.Table, order: int, bits: int) -> Grams:
     tokens, n = (np.concatenate(x) for x in zip(*parts, strict=True))
     place = np.arange(len(tokens)) - np.repeat(np.cumsum(n) - n, n)
     gram = mix(tokens)
-    hashes, fits = [gram], [np.ones(len(tokens), bool)]
+    ids = np.full((order, len(tokens)), -1, np.int32)
+    words, ids[0] = np.unique(gram >> np.uint64(64 - _WORD_BITS), return_inverse=True)
+    hashes = [gram[:0]]
     for length in range(2, order + 1):
         gram = mix(np.roll(gram, 1) * np.uint64(0x9E3779B97F4A7C15) + tokens)  # the one before, and this token
-        fits.append(place >= length - 1)
-        hashes.append(gram[fits[-1]])
-    keys, found = np.unique(np.concatenate(hashes) >> np.uint64(64 - bits), return_inverse=True)
-    ids = np.full((order, len(tokens)), -1, np.int32)
-    ids[np.stack(fits)] = found
-    return Grams(keys, ids, n)
+        hashes.append(gram[place >= length - 1] >> np.uint64(64 - bits))
+    longer, found = np.unique(np.concatenate(hashes), return_inverse=True)
+    ids[1:][place >= np.arange(1, order)[:, None]] = found + len(words)
+    return Grams(words, longer, ids, n)
 
 
-def _ask(order: int, shards: int, bits: int):
-    """A shard's distinct n-grams with their counts in its training texts, cut into ranges of hashes.
+def _pack(keys: np.ndarray, counts: np.ndarray, bits: int, shards: int) -> pa.Table:
+    """Ascending hashes with their counts, cut into ranges, in about four bytes each.
 
-    Ascending hashes are sent as steps from one to the next, which mostly fit in 32 bits.
+    A hash is sent as the step from the one before. The lowest two bits of ``low`` hold counts up to 2;
+    3 stands for the next of ``counts``. Few steps are so long that they need ``high``.
     """
+    bucket = ((keys >> np.uint64(bits - 32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
+    used, start = np.unique(bucket, return_index=True)
+    steps = np.diff(keys, prepend=keys[:1])
+    steps[start] = 0
+    steps = steps << np.uint64(2) | np.minimum(counts, 3).astype(np.uint64)
+    ends, many = np.append(start, len(keys)), counts > 2
+    lists = {"low": (ends, (steps & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)),
+             "high": (ends, (steps >> np.uint64(32)).astype(np.int32)),
+             "counts": (np.append(0, np.cumsum(many))[ends], counts[many].astype(np.int32))}
+    return pa.table({"bucket": pa.array(used), "first": pa.array(keys[start].astype(np.int64)), **{
+        name: pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(values)) for name, (at, values) in lists.items()}})
+
+
+def _unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes and counts of all rows made by :func:`_pack`, and where each row begins, with the end."""
+    low, high, many = (table.column(name).combine_chunks() for name in ("low", "high", "counts"))
+    length = low.value_lengths().to_numpy()
+    ends = np.concatenate([[0], np.cumsum(length)])
+    steps = (high.flatten().to_numpy().astype(np.int64) << 32) + low.flatten().to_numpy().view(np.uint32)
+    counts, way = steps & 3, np.cumsum(steps >> 2)
+    counts[counts == 3] = many.flatten().to_numpy()
+    return way + np.repeat(table.column("first").to_numpy() - way[ends[:-1]], length), counts, ends
+
+
+def _ask(order: int, shards: int, bits: int):
+    """A shard's distinct n-grams with their counts in its training texts; words have buckets of their own."""
     def ask(table: pa.Table) -> pa.Table:
-        keys, ids, n = _grams(table, order, bits)
+        words, longer, ids, n = _grams(table, order, bits)
         learned = ids[:, np.repeat(table.column("train").to_numpy(zero_copy_only=False), n)]
-        counts = np.bincount(learned[learned >= 0], minlength=len(keys)).astype(np.int32)
-        bucket = ((keys >> np.uint64(bits - 32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
-        used, start = np.unique(bucket, return_index=True)
-        steps = np.diff(keys, prepend=keys[:1])
-        steps[start] = 0
-        ends = pa.array(np.append(start, len(keys)), pa.int32())
-        low, high = (steps & np.uint64(0xFFFFFFFF)).astype(np.uint32), (steps >> np.uint64(32)).astype(np.int32)
-        return pa.table({
-            "shard": pa.array(np.full(len(used), table.column("shard")[0].as_py()), pa.int32()),
-            "bucket": pa.array(used), "first": pa.array(keys[start].astype(np.int64)),
-            **{name: pa.ListArray.from_arrays(ends, pa.array(values)) for name, values in (
-                ("low", low.view(np.int32)), ("high", high), ("counts", counts))}})
+        counts = np.bincount(learned[learned >= 0], minlength=len(words) + len(longer))
+        parts = [_pack(words, counts[:len(words)], _WORD_BITS, shards)]
+        if len(longer):
+            part = _pack(longer, counts[len(words):], bits, shards)
+            parts.append(part.set_column(0, "bucket", pc.add(part.column("bucket"), pa.scalar(shards, pa.int32()))))
+        packed = pa.concat_tables(parts)
+        return packed.add_column(0, "shard", pa.array(np.full(len(packed), table.column("shard")[0].as_py()), pa.int32()))
     return ask
 
 
 def _answer(table: pa.Table) -> pa.Table:
     """For every shard's n-grams of one range, in the same order, their counts in all shards."""
-    lists = {name: table.column(name).combine_chunks() for name in ("low", "high", "counts")}
-    low, high, counts = (values.flatten().to_numpy() for values in lists.values())
-    length = lists["low"].value_lengths().to_numpy()
-    ends = np.concatenate([[0], np.cumsum(length)])
-    way = np.cumsum((high.astype(np.int64) << 32) + low.view(np.uint32))
-    keys = way + np.repeat(table.column("first").to_numpy() - way[ends[:-1]], length)
+    keys, counts, ends = _unpack(table)
     _, at = np.unique(keys, return_inverse=True)
     totals = np.bincount(at, counts)[at].astype(np.int64)
     return pa.table({"shard": table.column("shard"), "bucket": table.column("bucket"),
@@ -170,15 +193,22 @@ def _score(order: int, bits: int, n_train: int, n_distinct: int):
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Distinct tokens with their number in all texts and in those to learn from."""
-    for batch in batches:
-        parts = [(*_tokens(piece.column("text")), piece.column("train").to_numpy(zero_copy_only=False))
-                 for piece in pieces(batch)]
-        if parts:
-            token, at = np.unique(np.concatenate([tokens for tokens, _, _ in parts]), return_inverse=True)
-            learned = np.concatenate([np.repeat(train, n) for _, n, train in parts])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(token.view(np.int64)), pa.array(np.bincount(at)),
-                 pa.array(np.bincount(at, learned).astype(np.int64))], ["token", "n", "n_train"])
+    token, n, n_train = np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)
+    for piece in (piece for batch in batches for piece in pieces(batch, size=1 << 23)):
+        tokens, length = _tokens(piece.column("text"))
+        learned = np.repeat(piece.column("train").to_numpy(zero_copy_only=False), length)
+        token, at = np.unique(np.concatenate([token, tokens]), return_inverse=True)
+        n = np.bincount(at, np.concatenate([n, np.ones(len(tokens))]))
+        n_train = np.bincount(at, np.concatenate([n_train, learned]))
+        if len(token) > _COUNTED:
+            yield _counted(token, n, n_train)
+            token, n, n_train = token[:0], n[:0], n_train[:0]
+    yield _counted(token, n, n_train)
+
+
+def _counted(token: np.ndarray, n: np.ndarray, n_train: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(token.view(np.int64)), pa.array(n.astype(np.int64)),
+                                       pa.array(n_train.astype(np.int64))], ["token", "n", "n_train"])
 
 
 def score_by_language_model(docs: DataFrame, train_col: str, id_col: str = "doc_id",
@@ -206,14 +236,14 @@ def score_by_language_model(docs: DataFrame, train_col: str, id_col: str = "doc_
         F.sum("n").alias("n"), F.sum("n_train").alias("n_train")).agg(
         F.sum("n"), F.sum("n_train"), F.count_if(F.col("n_train") > 0)).first())
     shards = 1 + n // SHARD_TOKENS
-    bits = min(63, 46 + shards.bit_length())  # hashes grow with the corpus, so clashes stay as rare
+    bits = min(_WORD_BITS, 43 + shards.bit_length())
     dealt = docs.withColumn("shard", F.pmod(F.xxhash64("id", "text"), F.lit(shards)).cast("int"))
 
     asked = dealt.groupBy("shard").applyInArrow(
         _ask(order, shards, bits),
         "shard int, bucket int, first long, low array<int>, high array<int>, counts array<int>")
     totals = scratch.table("totals", asked.groupBy("bucket").applyInArrow(
-        _answer, "shard int, bucket int, totals array<long>"))
+        _answer, "shard int, bucket int, totals array<long>"), compression="zstd")
     return dealt.groupBy("shard").cogroup(totals.groupBy("shard")).applyInArrow(
         _score(order, bits, n_train, n_distinct),
         "doc_id long, train boolean, n_tokens long, n_known long, train_tokens long, "

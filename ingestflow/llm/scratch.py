@@ -18,8 +18,8 @@ class Scratch:
     def __init__(self, spark: SparkSession, label: str):
         self.spark, self.folder = spark, workspace(spark, label)
 
-    def table(self, name: str, df: DataFrame) -> DataFrame:
-        df.write.parquet(f"{self.folder}/{name}")
+    def table(self, name: str, df: DataFrame, **options: str) -> DataFrame:
+        df.write.options(**options).parquet(f"{self.folder}/{name}")
         return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{name}")
 
     def drop(self, name: str) -> None:
