@@ -24,8 +24,6 @@ _PRIOR = 20.0
 _LANE = 256
 #: Bits of a word's hash. Longer n-grams have fewer, as many as keep clashes rare in the whole corpus.
 _WORD_BITS = 61
-#: Distinct tokens that a task counts before it passes them on.
-_COUNTED = 1_000_000
 
 
 class Grams(NamedTuple):
@@ -111,13 +109,19 @@ def _ask(order: int, shards: int, bits: int):
     return ask
 
 
-def _answer(table: pa.Table) -> pa.Table:
-    """For every shard's n-grams of one range, in the same order, their counts in all shards."""
-    keys, counts, ends = _unpack(table)
-    _, at = np.unique(keys, return_inverse=True)
-    totals = np.bincount(at, counts)[at].astype(np.int64)
-    return pa.table({"shard": table.column("shard"), "bucket": table.column("bucket"),
-                     "totals": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(totals))})
+def _answer(shards: int):
+    """For every shard's n-grams of one range, in the same order, their counts in all shards. One row
+    also tells how many known words the range has."""
+    def answer(table: pa.Table) -> pa.Table:
+        keys, counts, ends = _unpack(table)
+        distinct, at = np.unique(keys, return_inverse=True)
+        totals = np.bincount(at, counts, len(distinct)).astype(np.int64)
+        n_words = np.zeros(len(table), np.int64)
+        if table.column("bucket")[0].as_py() < shards:
+            n_words[0] = np.count_nonzero(totals)
+        return pa.table({"shard": table.column("shard"), "bucket": table.column("bucket"), "n_words": pa.array(n_words),
+                         "totals": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(totals[at]))})
+    return answer
 
 
 class Automaton:
@@ -192,23 +196,11 @@ def _score(order: int, bits: int, n_train: int, n_distinct: int):
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct tokens with their number in all texts and in those to learn from."""
-    token, n, n_train = np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)
-    for piece in (piece for batch in batches for piece in pieces(batch, size=1 << 23)):
-        tokens, length = _tokens(piece.column("text"))
-        learned = np.repeat(piece.column("train").to_numpy(zero_copy_only=False), length)
-        token, at = np.unique(np.concatenate([token, tokens]), return_inverse=True)
-        n = np.bincount(at, np.concatenate([n, np.ones(len(tokens))]))
-        n_train = np.bincount(at, np.concatenate([n_train, learned]))
-        if len(token) > _COUNTED:
-            yield _counted(token, n, n_train)
-            token, n, n_train = token[:0], n[:0], n_train[:0]
-    yield _counted(token, n, n_train)
-
-
-def _counted(token: np.ndarray, n: np.ndarray, n_train: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(token.view(np.int64)), pa.array(n.astype(np.int64)),
-                                       pa.array(n_train.astype(np.int64))], ["token", "n", "n_train"])
+    """How many tokens there are in all texts and in those to learn from."""
+    for piece in (piece for batch in batches for piece in pieces(batch)):
+        n = np.diff(hash_words(piece.column("text")).first) + 1
+        learned = n[piece.column("train").to_numpy(zero_copy_only=False)]
+        yield pa.RecordBatch.from_arrays([pa.array([int(n.sum())]), pa.array([int(learned.sum())])], ["n", "n_train"])
 
 
 def score_by_language_model(docs: DataFrame, train_col: str, id_col: str = "doc_id",
@@ -231,10 +223,8 @@ def score_by_language_model(docs: DataFrame, train_col: str, id_col: str = "doc_
     scratch = Scratch(docs.sparkSession, "language-model")
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
                        F.coalesce(F.col(train_col), F.lit(False)).alias("train"))
-    tokens = docs.select("text", "train").mapInArrow(_count_tokens, "token long, n long, n_train long")
-    n, n_train, n_distinct = (x or 0 for x in tokens.groupBy("token").agg(
-        F.sum("n").alias("n"), F.sum("n_train").alias("n_train")).agg(
-        F.sum("n"), F.sum("n_train"), F.count_if(F.col("n_train") > 0)).first())
+    n, n_train = (x or 0 for x in docs.select("text", "train").mapInArrow(
+        _count_tokens, "n long, n_train long").agg(F.sum("n"), F.sum("n_train")).first())
     shards = 1 + n // SHARD_TOKENS
     bits = min(_WORD_BITS, 43 + shards.bit_length())
     dealt = docs.withColumn("shard", F.pmod(F.xxhash64("id", "text"), F.lit(shards)).cast("int"))
@@ -243,8 +233,9 @@ def score_by_language_model(docs: DataFrame, train_col: str, id_col: str = "doc_
         _ask(order, shards, bits),
         "shard int, bucket int, first long, low array<int>, high array<int>, counts array<int>")
     totals = scratch.table("totals", asked.groupBy("bucket").applyInArrow(
-        _answer, "shard int, bucket int, totals array<long>"), compression="zstd")
-    return dealt.groupBy("shard").cogroup(totals.groupBy("shard")).applyInArrow(
+        _answer(shards), "shard int, bucket int, n_words long, totals array<long>"), compression="zstd")
+    n_distinct = totals.agg(F.sum("n_words")).first()[0] or 0
+    return dealt.groupBy("shard").cogroup(totals.drop("n_words").groupBy("shard")).applyInArrow(
         _score(order, bits, n_train, n_distinct),
         "doc_id long, train boolean, n_tokens long, n_known long, train_tokens long, "
         "base_score double, score double")
