@@ -84,8 +84,7 @@ def _may_link(percent: int) -> Column:
 
 def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int, scratch: Scratch,
               name: str) -> DataFrame:
-    """Those of the distinct ``a, b`` pairs whose texts really are similar."""
-    pairs = scratch.table(f"{name}-pairs", pairs)
+    """Those of the written, distinct ``a, b`` pairs whose texts really are similar."""
     ids = scratch.table(f"{name}-ids", pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
     texts = docs.select("id", "text").join(broadcast_if_small(ids), "id", "left_semi")
 
@@ -130,7 +129,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     4. Every pair is verified once, on the whole texts. So no link between components is missed.
 
     Ids must be integers; a NULL id links with nothing and keeps a NULL component. Rows that share
-    an id link with each other. Other columns are ignored, and an empty table gives an empty result.
+    an id link with each other if they have words, however different they are. Other columns are
+    ignored, and an empty table gives an empty result.
     """
     scratch = Scratch(docs.sparkSession, "similar-texts")
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -141,7 +141,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     same = scratch.table("same", known.groupBy("n", "set_hash").agg(F.min("id").alias("leader")))
     leaders = scratch.table("leaders", known.join(same, ["n", "set_hash"]).where(
-        F.col("id") == F.col("leader")).dropDuplicates(["id"]).drop("leader", "set_hash", "mark"))
+        F.col("id") == F.col("leader")).dropDuplicates(["id", "set_hash"]).drop("leader", "set_hash", "mark"))
     slim = leaders.drop("rare")
     rare = leaders.select("id", "n", F.posexplode("rare").alias("at", "shingle"))
     shared = scratch.table("shared", rare.groupBy("shingle").agg(
@@ -157,11 +157,18 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def allowed(pairs: DataFrame) -> DataFrame:
         both = checked(pairs).select(F.col("a").alias("id_a"), F.col("b").alias("id_b"),
                                      F.col("sa").alias("a"), F.col("sb").alias("b"))
-        return both.where(_may_link(percent)).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+        return both.where(_may_link(percent)).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+
+    # An id with several sets ties their groups together.
+    several = scratch.table("several", known.groupBy("id").agg(
+        F.min("set_hash").alias("low"), F.max("set_hash").alias("high")).where("low < high").select("id"))
+    ties = known.join(broadcast_if_small(several), "id", "left_semi").join(same, ["n", "set_hash"]).select(
+        F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
 
     stars = groups.where(F.col("id") != F.col("first")).select(
         F.greatest("id", "first").alias("a"), F.least("id", "first").alias("b")).distinct()
-    links = _verified(allowed(stars), docs, shingle_words, percent, scratch, "stars")
+    tried = scratch.table("star-pairs", allowed(stars))
+    links = scratch.table("links", _verified(tried, docs, shingle_words, percent, scratch, "stars").unionByName(ties))
     label = components(links, scratch, "star-components")
 
     labelled = scratch.table("labelled", groups.select("shingle", "id", "n", "at").join(
@@ -169,15 +176,16 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     mixed = labelled.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")
                                             ).where(F.col("low") < F.col("high")).select("shingle")
     apart = scratch.table("apart", labelled.join(mixed, "shingle", "left_semi").join(
-        slim.drop("n"), "id"))
+        slim, ["id", "n"]))
     a, b = apart.alias("a"), apart.alias("b")
     least_overlap = F.col("a.n") + F.col("b.n")
     after = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
     rest = (a.join(b, (F.col("a.shingle") == F.col("b.shingle"))
                    & (F.col("a.component") < F.col("b.component"))
                    & (after * (100 + percent) >= percent * least_overlap) & _may_link(percent))
-            .select(F.greatest("a.id", "b.id").alias("a"), F.least("a.id", "b.id").alias("b")).distinct())
-    more = _verified(rest, docs, shingle_words, percent, scratch, "rest")
+            .select(F.greatest("a.id", "b.id").alias("a"), F.least("a.id", "b.id").alias("b")).distinct()
+            .join(tried, ["a", "b"], "left_anti"))
+    more = _verified(scratch.table("rest-pairs", rest), docs, shingle_words, percent, scratch, "rest")
     label = scratch.table("components", components(links.unionByName(more), scratch, "all-components"))
 
     placed = same.join(label, same.leader == label.id, "left").select(

@@ -87,6 +87,31 @@ def test_similar_groups(docs, nothing):
     assert similar_texts.similar_groups(nothing).count() == 0
 
 
+def test_similar_groups_of_an_id_with_two_texts(spark):
+    one, two = (" ".join(f"{x}{i}" for i in range(60)) for x in "ab")
+    rows = [(5, one), (5, two), (5, two), (3, one + " end"), (7, two + " end"), (8, "alone"), (5, None)]
+    got = similar_texts.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got if r.n_shingles) == [
+        (3, 3), (5, 3), (5, 3), (5, 3), (7, 3), (8, 8)]
+    assert [r.component_id for r in got if not r.n_shingles] == [5]
+
+
+def test_similar_groups_compares_no_pair_twice(spark, monkeypatch):
+    # Long texts somewhat below the limit, so that only a comparison of the texts tells them apart.
+    rows = [(n, " ".join(f"{n}x{i}" if i % 50 == n else f"w{i}" for i in range(1500))) for n in range(8)]
+    compared, verified = [], similar_texts._verified
+
+    def recorded(pairs, *others):
+        compared.append({(r.a, r.b) for r in pairs.collect()})
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(similar_texts, "_verified", recorded)
+    got = similar_texts.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.component_id == r.doc_id for r in got)
+    first, second = compared
+    assert first and not first & second
+
+
 @pytest.mark.parametrize("window", [9, 35])
 def test_repeated_spans(docs, nothing, window):
     texts = [words(t) for t in TEXTS]
