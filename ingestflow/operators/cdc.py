@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ingestflow.operators.quality import passes_all
 from ingestflow.specs import TableSpec
+from ingestflow.storage import workspace
 
 #: Columns that carry a row's version once lineage is removed (kept in stored silver tables).
 SEQ_TIME, SEQ_FILE, SEQ_INGEST = "_seq_time", "_seq_file", "_seq_ingest"
@@ -90,27 +91,73 @@ def change_feed(before: DataFrame, after: DataFrame, keys: Sequence[str], column
     return out.filter(F.col("change_type").isNotNull())
 
 
-def newer_before(df: DataFrame, group: str, sequence: str, arrival: str, name: str = "newer_before") -> DataFrame:
-    """Add ``name``: per row f, the rows g of the same ``group`` that arrived strictly earlier
-    (``arrival``) with a strictly later ``sequence`` (how many newer versions a late row follows).
+def _newer_inside(df: DataFrame, keys: Sequence[str], sequence: str, arrival: str, name: str) -> DataFrame:
+    """Add ``name``: rows with the same ``keys``, a strictly smaller ``arrival`` and a strictly larger ``sequence``.
 
-    An exact two-dimensional dominance count without pairing rows: with r the dense rank of the
-    sequence, g outranks f exactly at the highest bit where their ranks differ, where g has a 1 and
-    f a 0 and the higher bits agree. For each bit level a running sum of that bit over earlier
-    arrivals, within the rows sharing the higher bits, counts those g; summing the levels where f
-    has a 0 gives the answer in log2(distinct sequences) window passes.
+    With r the dense rank of the sequence, g outranks f exactly at the highest bit where their ranks
+    differ, where g has a 1 and f a 0 and the higher bits agree. For each bit level a running sum of
+    that bit over earlier arrivals, within the rows sharing the higher bits, counts those g.
     """
-    ranked = (df.withColumn("_r", F.dense_rank().over(Window.partitionBy(group).orderBy(sequence)) - 1)
-                .withColumn("_t", F.unix_micros(F.col(arrival).cast("timestamp"))))
-    top = ranked.agg(F.max("_r")).first()[0]
-    levels = max(1, int(top).bit_length()) if top else 1
-    total = F.lit(0).cast("bigint")
+    ranked = df.withColumn("_r", F.dense_rank().over(Window.partitionBy(*keys).orderBy(sequence)) - 1)
+    levels = int(ranked.agg(F.max("_r")).first()[0] or 0).bit_length()
+    ranked = ranked.withColumn(name, F.lit(0).cast("bigint"))
     for level in range(levels):
         bit = F.shiftright("_r", level).bitwiseAND(1)
-        earlier = (Window.partitionBy(group, F.shiftright("_r", level + 1)).orderBy("_t")
+        earlier = (Window.partitionBy(*keys, F.shiftright("_r", level + 1)).orderBy(arrival)
                          .rangeBetween(Window.unboundedPreceding, -1))
-        ranked = ranked.withColumn(f"_c{level}", F.when(bit == 0, F.coalesce(F.sum(bit).over(earlier), F.lit(0)))
-                                                  .otherwise(0))
-        total = total + F.col(f"_c{level}")
-    out = ranked.withColumn(name, total.cast("bigint"))
-    return out.drop("_r", "_t", *[f"_c{level}" for level in range(levels)])
+        ranked = ranked.withColumn(name, F.col(name) + F.when(bit == 0, F.coalesce(F.sum(bit).over(earlier), F.lit(0)))
+                                                        .otherwise(0))
+    return ranked.drop("_r")
+
+
+def newer_before(df: DataFrame, group: str, sequence: str, arrival: str, name: str = "newer_before",
+                 bounds: int = 200) -> DataFrame:
+    """Add ``name``: per row f, the rows g of the same ``group`` that arrived strictly earlier
+    (``arrival``) with a strictly later ``sequence`` (how many newer versions a late row follows).
+
+    An exact count without pairing rows, and without a task that holds a whole group. Both times are
+    cut into ranges at ``bounds`` quantiles of the group; a bound has a range of its own, so a time
+    that very many rows share lies alone in one. Rows g in an earlier range of arrival and a later
+    range of sequence are counted from a grid of ranges. What remains are rows g in f's own range of
+    arrival, and those in f's own range of sequence that arrived in an earlier range.
+
+    Both columns are timestamps. A row with a NULL in either counts nothing and isn't counted.
+    """
+    folder = workspace(df.sparkSession, "newer-before")
+    timed = df.withColumns({"_s": F.unix_micros(F.col(sequence).cast("timestamp")),
+                            "_t": F.unix_micros(F.col(arrival).cast("timestamp")),
+                            "_spread": F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])})
+    timed.write.parquet(folder)
+    timed = df.sparkSession.read.schema(timed.schema).parquet(folder)
+    known = F.col("_s").isNotNull() & F.col("_t").isNotNull()
+
+    shares = [(i + 1) / (bounds + 1) for i in range(bounds)]
+    cuts = timed.where(known).groupBy(F.col(group).alias("_group")).agg(
+        F.percentile_approx("_s", shares).alias("_s_cuts"), F.percentile_approx("_t", shares).alias("_t_cuts"))
+
+    def place(value: str) -> Column:
+        """Even for the ranges between two bounds, odd for the bounds."""
+        return (2 * F.size(F.filter(f"{value}_cuts", lambda cut: cut < F.col(value)))
+                + F.array_contains(f"{value}_cuts", F.col(value)).cast("int"))
+
+    placed = timed.where(known).join(F.broadcast(cuts), F.col(group).eqNullSafe(F.col("_group"))).withColumns(
+        {"_s_at": place("_s"), "_t_at": place("_t")}).drop("_group", "_s_cuts", "_t_cuts")
+    # Rows on a bound share their time, so none of them is before another: each is alone.
+    placed = placed.withColumns({f"{x}_alone": F.when(F.col(f"{x}_at") % 2 == 1, F.col("_spread")) for x in ("_s", "_t")})
+
+    ranges = F.sequence(F.lit(0), F.lit(2 * bounds))
+    later = Window.partitionBy("_group", "_t_at").orderBy(F.col("_s_at").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("_group", "_s_at").orderBy("_t_at").rowsBetween(Window.unboundedPreceding, -1)
+    grid = (placed.groupBy(F.col(group).alias("_group"), "_t_at", "_s_at").agg(F.count("*").alias("_n"))
+            .groupBy("_group", "_t_at").agg(F.map_from_entries(F.collect_list(F.struct("_s_at", "_n"))).alias("_row"))
+            .select("_group", "_t_at", "_row", F.explode(ranges).alias("_s_at"))
+            .withColumn("_later", F.coalesce(F.sum(F.coalesce(F.col("_row")[F.col("_s_at")], F.lit(0))).over(later), F.lit(0)))
+            .select(F.col("_group"), F.col("_t_at").alias("_t_cell"), F.col("_s_at").alias("_s_cell"),
+                    F.coalesce(F.sum("_later").over(before), F.lit(0)).alias("_apart")))
+
+    counted = _newer_inside(placed, [group, "_t_at", "_t_alone"], "_s", "_t", "_same_t")
+    counted = _newer_inside(counted, [group, "_s_at", "_s_alone"], "_s", "_t_at", "_same_s")
+    counted = counted.join(grid, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_t_at") == F.col("_t_cell"))
+                           & (F.col("_s_at") == F.col("_s_cell")))
+    return (counted.select(*df.columns, (F.col("_apart") + F.col("_same_t") + F.col("_same_s")).alias(name))
+            .unionByName(timed.where(~known).select(*df.columns, F.lit(0).cast("bigint").alias(name))))

@@ -23,7 +23,8 @@ def test_matches_expected_sql(spark, request, folder, job, sql):
     assert_same(job(spark, root), duck(root), sql)
 
 
-def test_late_file_counts_against_brute_force(spark):
+@pytest.mark.parametrize("bounds", [2, 5, 200])
+def test_late_file_counts_against_brute_force(spark, bounds):
     import datetime as dt
     import random
 
@@ -31,10 +32,16 @@ def test_late_file_counts_against_brute_force(spark):
 
     rng = random.Random(7)
     day = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
-    # made-up file lineage: files of two datasets with colliding modification and ingest times
-    files = [(f"d{i % 2}", f"f{i}.csv", day + dt.timedelta(days=rng.randint(0, 9)), day + dt.timedelta(days=rng.randint(0, 9)))
-             for i in range(80)]
-    want = {p: sum(1 for d2, _, m2, i2 in files if d2 == d and i2 < i and m2 > m) for d, p, m, i in files}
+
+    def time():
+        # a third of all files share one time, others collide now and then, and a few have none
+        return rng.choice([day + dt.timedelta(days=4), *[day + dt.timedelta(hours=rng.randint(0, 200))] * 2]) if rng.random() < 0.97 else None
+
+    # made-up file lineage of two datasets
+    files = [(f"d{i % 2}", f"f{i}.csv", time(), time()) for i in range(200)]
+    want = {p: sum(1 for d2, _, m2, i2 in files if d2 == d and None not in (m, i, m2, i2) and i2 < i and m2 > m)
+            for d, p, m, i in files}
     df = spark.createDataFrame(files, "dataset string, path string, mod timestamp, ingest timestamp")
-    got = {r["path"]: r["n"] for r in newer_before(df, "dataset", "mod", "ingest", "n").collect()}
+    got = {r["path"]: r["n"] for r in newer_before(df, "dataset", "mod", "ingest", "n", bounds).collect()}
     assert got == want
+    assert newer_before(df.limit(0), "dataset", "mod", "ingest", "n", bounds).count() == 0
