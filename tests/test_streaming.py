@@ -9,10 +9,11 @@ from pyspark.sql import types as T
 
 from ingestflow.operators.cdc import current_rows
 from ingestflow.operators.quality import ExpectationFailed
+from ingestflow.plans.pipelines import replay_staged, rows_by_batch
 from ingestflow.sources.files import FILE_METADATA, ingest_lines
 from ingestflow.specs import Column, Rule, TableSpec
 from ingestflow.streaming.bronze import read_bronze, refresh_entity
-from ingestflow.streaming.replay import land_arrivals, stream_arrivals, time_key, write_arrivals
+from ingestflow.streaming.replay import LANDINGS, land_arrivals, stream_arrivals, time_key, write_arrivals
 from ingestflow.streaming.upsert import SilverFlow
 
 SPEC = TableSpec(
@@ -138,6 +139,21 @@ def test_an_arrival_of_many_files_is_one_batch(spark, tmp_path):
     assert flow.read_quarantine().count() == 2 and flow.read_events().count() == 3
 
 
+def test_a_long_history_takes_few_refreshes(spark, tmp_path):
+    day = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
+    # made-up rows: thirty arrivals, each with a new visit, one seen before and one that is rejected
+    rows = [(_meta(f"{n:02}.csv", 1 + n * 7 % 30), day + dt.timedelta(days=n), key, patient, n)
+            for n in range(30) for key, patient in ((f"e{n}", "p"), (f"e{n // 2}", "p"), ("e0", None))]
+    df = spark.createDataFrame(rows, SCHEMA)
+    flow = SilverFlow(spark, SPEC, f"{tmp_path}/out")
+    refreshes = list(replay_staged(df, flow, str(tmp_path), time_key(F.col("ingest_time"))))
+    assert len(refreshes) == LANDINGS and flow.batches() == list(range(LANDINGS))
+    assert sorted(flow.read_silver().collect()) == sorted(current_rows(df, SPEC).collect())
+    assert flow.read_quarantine().count() == 30
+    assert len({e["id"] for e in flow.read_events().collect()}) == 30
+    assert {r["batch_id"]: r["stored_rows"] for r in rows_by_batch(flow).collect()} == {0: 1} | dict.fromkeys(range(1, 30), 2)
+
+
 def test_files_of_any_age_are_read(spark, tmp_path):
     land, out = tmp_path / "landing", str(tmp_path / "bronze" / "visits")
     land.mkdir()
