@@ -12,8 +12,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ingestflow.storage import workspace
+
 _SCALE = float(1 << 53)
 COPY = "_copy"
+#: Distinct repeated rows whose hashes are sent to every executor (8 bytes each).
+MOST_REPEATED = 1_000_000
 
 
 def uniform(seed: int, salt: str, ids: Sequence[Column]) -> Column:
@@ -25,10 +29,25 @@ def uniform(seed: int, salt: str, ids: Sequence[Column]) -> Column:
 def number_copies(df: DataFrame) -> DataFrame:
     """``df`` with ``_copy``: 1, 2, ... over rows that are equal in every column.
 
-    Equal rows are counted, which map-side aggregation keeps cheap, and written out again, so none of
-    them has to be held or ranked.
+    Only hashes of rows are shuffled to find those that may have copies; a row whose hash comes once stays
+    where it is. The others are counted, which map-side aggregation keeps cheap, and written out again, so
+    none of them has to be held or ranked. All rows are counted if more than ``MOST_REPEATED`` have copies.
     """
     columns = [F.col(f"`{c}`") for c in df.columns]
+    hashed = df.withColumn("_hash", F.xxhash64(*columns))
+    folder = workspace(df.sparkSession, "repeated-rows")
+    hashed.groupBy("_hash").count().where("count > 1").select("_hash").write.parquet(folder)
+    repeated = df.sparkSession.read.schema("_hash bigint").parquet(folder)
+    if repeated.count() > MOST_REPEATED:
+        return _count_out(df)
+    repeated = F.broadcast(repeated)
+    once = hashed.join(repeated, "_hash", "left_anti").select(*columns, F.lit(1).alias(COPY))
+    return once.unionAll(_count_out(hashed.join(repeated, "_hash", "left_semi").select(*columns)))
+
+
+def _count_out(df: DataFrame) -> DataFrame:
+    """Number the copies of every row by counting equal rows."""
+    columns = [F.col(f"`{c}`") for c in df.columns]
     counted = df.groupBy(*columns).agg(F.count("*").alias(COPY))
     return counted.select(*columns, F.explode(F.sequence(F.lit(1), F.col(COPY).cast("int"))).alias(COPY))
 

@@ -115,7 +115,7 @@ class LayerTables:
     # -- flows -------------------------------------------------------------------------------
     def _start(self, rows: DataFrame, table: str) -> StreamingQuery:
         """Append unseen input to ``table``, each row once, also when a stopped refresh is repeated."""
-        return (rows.writeStream.format("parquet").queryName(table)
+        return (rows.writeStream.format("parquet").option("compression", "zstd").queryName(table)
                 .option("checkpointLocation", f"{table_location(self.spark, table)}/_checkpoint")
                 .trigger(availableNow=True).toTable(table))
 

@@ -52,6 +52,23 @@ def test_negatives_keep_other_columns_and_magnitudes(spark, sf001):
         assert _within(r["negated"], r["eligible"], 0.05)
 
 
+def test_rows_without_copies_stay_where_they_are(spark):
+    rows = spark.range(0, 1000, 1, 5).withColumn("at", F.spark_partition_id())
+    numbered = faults.number_copies(rows)
+    assert numbered.where(F.spark_partition_id() != F.col("at")).count() == 0
+    assert numbered.where("_copy = 1").count() == 1000
+
+
+def test_copies_are_numbered_however_many_rows_have_some(spark, monkeypatch):
+    # made-up rows: one text comes three times, NULL twice
+    rows = spark.createDataFrame([("a",), ("b",), ("a",), (None,), ("a",), (None,)], "name string")
+    expected = {("a", 1), ("a", 2), ("a", 3), ("b", 1), (None, 1), (None, 2)}
+    for most in (faults.MOST_REPEATED, 1):
+        monkeypatch.setattr(faults, "MOST_REPEATED", most)
+        found = [tuple(r) for r in faults.number_copies(rows).collect()]
+        assert len(found) == 6 and set(found) == expected
+
+
 def test_bad_data_injection_rates_and_copies(spark, sf001, tmp_path):
     out = str(tmp_path / "run")
     rep = jobs.bad_data_injection(spark, sf001, out=out).collect()
