@@ -13,7 +13,8 @@ from ingestflow.plans.pipelines import replay_staged, rows_by_batch
 from ingestflow.sources.files import FILE_METADATA, ingest_lines
 from ingestflow.specs import Column, Rule, TableSpec
 from ingestflow.streaming.bronze import read_bronze, refresh_entity
-from ingestflow.streaming.replay import LANDINGS, land_arrivals, stream_arrivals, time_key, write_arrivals
+from ingestflow.streaming.replay import (FILE_ROWS, LANDINGS, land_arrivals, stream_arrivals, time_key, write_arrivals,
+                                         write_batches)
 from ingestflow.streaming.upsert import SilverFlow
 
 SPEC = TableSpec(
@@ -154,6 +155,16 @@ def test_a_long_history_takes_few_refreshes(spark, tmp_path):
     assert {r["batch_id"]: r["stored_rows"] for r in rows_by_batch(flow).collect()} == {0: 1} | dict.fromkeys(range(1, 30), 2)
 
 
+def test_a_large_arrival_of_a_history_is_read_by_many_tasks(spark, tmp_path):
+    rows = spark.range(0, 3 * FILE_ROWS, numPartitions=1)
+    write_batches(rows, f"{tmp_path}/waiting", F.expr("id % 2"), "batch", landings=1)
+    (arrival,) = (tmp_path / "waiting").glob("_arrival=*")
+    back = spark.read.parquet(str(arrival))
+    assert sorted(n for _, n in back.groupBy(F.input_file_name()).count().collect()) == [FILE_ROWS] * 3
+    assert back.agg(F.count("*"), F.sum("id"), F.sum("batch")).first() == (
+        3 * FILE_ROWS, sum(range(3 * FILE_ROWS)), 3 * FILE_ROWS // 2)
+
+
 def test_files_of_any_age_are_read(spark, tmp_path):
     land, out = tmp_path / "landing", str(tmp_path / "bronze" / "visits")
     land.mkdir()
